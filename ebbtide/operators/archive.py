@@ -96,11 +96,10 @@ def flag_rows(live: DataFrame, policy: ArchivePolicy, as_of) -> DataFrame:
         .withColumn("_ebb_top", F.lit(True))
     )
     aged = is_true(older_than(F.col(policy.time_col), cutoff(as_of, policy.age)))
-    return (
-        live.join(kept, policy.key, "left")
-        .withColumn("surplus", in_scope & F.col("_ebb_top").isNull())
-        .withColumn("aged", aged)
-        .drop("_ebb_top")
+    return live.join(kept, policy.key, "left").select(
+        *live.columns,
+        (in_scope & F.col("_ebb_top").isNull()).alias("surplus"),
+        aged.alias("aged"),
     )
 
 
@@ -134,10 +133,9 @@ def archive_move(live: DataFrame, archive: DataFrame, policy: ArchivePolicy, as_
     to_copy = selected.join(archived_ids, key, "left_anti") if dedupe else selected
     moved = to_archive_shape(to_copy, archive.columns, policy, as_of)
     archived_today = archive.filter(F.col(policy.archive_date_col) == run_date(as_of)).select(key)
-    kept = flagged.filter(~hit).drop("surplus", "aged").join(archived_today, key, "left_anti")
-    removed = flagged.filter(hit).drop("surplus", "aged").unionByName(
-        flagged.filter(~hit).drop("surplus", "aged").join(archived_today, key, "left_semi")
-    )
+    rest = flagged.filter(~hit).drop("surplus", "aged")
+    kept = rest.join(archived_today, key, "left_anti").select(*live.columns)
+    removed = selected.unionByName(rest.join(archived_today, key, "left_semi").select(*live.columns))
     return ArchiveResult(moved=moved, live=Split(kept=kept, removed=removed), archive=archive.unionByName(moved))
 
 
@@ -163,8 +161,8 @@ def reconcile_archived(live: DataFrame, archive: DataFrame, key: str, on_date=No
     if max_keys is not None:
         ids = lowest(matched.select(key), key, max_keys)
         matched = semi_join(live, F.broadcast(ids), key)
-        return Split(kept=live.join(F.broadcast(ids), key, "left_anti"), removed=matched)
-    return Split(kept=live.join(arch.select(key), key, "left_anti"), removed=matched)
+        return Split(kept=live.join(F.broadcast(ids), key, "left_anti").select(*live.columns), removed=matched)
+    return Split(kept=live.join(arch.select(key), key, "left_anti").select(*live.columns), removed=matched)
 
 
 def surplus_batch(live: DataFrame, policy: ArchivePolicy, max_groups: int, max_rows: int) -> DataFrame:
@@ -227,8 +225,8 @@ def capped_pass(live: DataFrame, archive: DataFrame, policy: ArchivePolicy, as_o
     archive_after = archive.unionByName(appended)
     today = archive_after.filter(F.col(policy.archive_date_col) == run_date(as_of)).select(key)
     doomed = lowest(semi_join(live.select(key), today, key), key, caps.max_deletes)
-    deleted = live.join(F.broadcast(doomed), key, "left_semi")
-    live_after = live.join(F.broadcast(doomed), key, "left_anti")
+    deleted = live.join(F.broadcast(doomed), key, "left_semi").select(*live.columns)
+    live_after = live.join(F.broadcast(doomed), key, "left_anti").select(*live.columns)
     return PassResult(surplus=s, aged=a, appended=appended, deleted=deleted, live=live_after, archive=archive_after)
 
 

@@ -55,13 +55,13 @@ def semi_join(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFr
     NULL keys never match. Repeated keys on the right do not repeat rows.
     """
     cols = _on(on)
-    return df.join(keys.select(*cols), cols, "left_semi")
+    return df.join(keys.select(*cols), cols, "left_semi").select(*df.columns)
 
 
 def anti_join(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key does not occur in ``keys`` (NULL-unaware)."""
     cols = _on(on)
-    return df.join(keys.select(*cols), cols, "left_anti")
+    return df.join(keys.select(*cols), cols, "left_anti").select(*df.columns)
 
 
 def delete_by_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> Split:
@@ -87,7 +87,7 @@ def null_aware_anti_join(df: DataFrame, keys: DataFrame, on: str, keys_on: str |
     if has_null(keys, right):
         return df.limit(0)
     right_keys = keys.select(F.col(right).alias(on))
-    return df.filter(F.col(on).isNotNull()).join(right_keys, on, "left_anti")
+    return df.filter(F.col(on).isNotNull()).join(right_keys, on, "left_anti").select(*df.columns)
 
 
 def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Column | object]) -> DataFrame:

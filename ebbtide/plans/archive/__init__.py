@@ -149,7 +149,7 @@ def drain(
     for k in range(1, max_passes + 1):
         deleted_keys = state.filter(F.col("kind") == "deleted").select(key)
         appended_keys = state.filter(F.col("kind") == "appended").select(key)
-        live_k = live.join(F.broadcast(deleted_keys), key, "left_anti")
+        live_k = live.join(F.broadcast(deleted_keys), key, "left_anti").select(*live.columns)
         appended_rows = to_archive_shape(live.join(F.broadcast(appended_keys), key, "left_semi"), archive.columns, policy, as_of)
         archive_k = archive.unionByName(appended_rows)
         step = capped_pass(live_k, archive_k, policy, as_of, caps)
