@@ -183,7 +183,7 @@ def surplus_batch(live: DataFrame, policy: ArchivePolicy, max_groups: int, max_r
 
 def aged_head_batch(live: DataFrame, key: str, time_col: str, limit: Column, head: int) -> DataFrame:
     """One capped age sweep: the ``head`` lowest keys first, then those before ``limit``."""
-    return lowest(live.select(key, time_col), key, head).filter(is_true(F.col(time_col).cast("timestamp_ntz") < limit))
+    return lowest(live.select(key, time_col), key, head).filter(F.col(time_col).cast("timestamp_ntz") < limit)
 
 
 class PassResult(NamedTuple):

@@ -13,12 +13,12 @@ splits when a key is skewed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.operators.split import Split, delete_by_keys, has_null, is_true
+from ebbtide.operators.split import Split, delete_by_keys, has_null
 
 
 def derive_keys(
@@ -33,7 +33,7 @@ def derive_keys(
     ``unless_in`` removes keys that occur there with SQL ``NOT IN``
     semantics: one NULL key in ``unless_in`` empties the key set.
     """
-    rows = driving if where is None else driving.filter(is_true(where))
+    rows = driving if where is None else driving.filter(where)
     keys = rows.select(key).filter(F.col(key).isNotNull()).distinct()
     if unless_in is not None:
         other = unless_key or key

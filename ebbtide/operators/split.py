@@ -37,11 +37,11 @@ def is_true(predicate: Column) -> Column:
 def split_where(df: DataFrame, predicate: Column) -> Split:
     """Delete the rows a predicate selects; needs no key.
 
-    A NULL predicate keeps the row. No shuffle: both halves are filters that
-    Catalyst pushes to the scan.
+    A NULL predicate keeps the row. No shuffle: both halves are filters, and
+    the removed half keeps the bare predicate (a filter drops NULL anyway) so
+    Catalyst can push it to the Parquet scan.
     """
-    hit = is_true(predicate)
-    return Split(kept=df.filter(~hit), removed=df.filter(hit))
+    return Split(kept=df.filter(~is_true(predicate)), removed=df.filter(predicate))
 
 
 def delete_returning(split: Split, columns: Sequence[str] | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from ebbtide.operators.archive import (
     surplus_batch as surplus_sweep,
     to_archive_shape,
 )
-from ebbtide.operators.split import Split, is_true, split_where
+from ebbtide.operators.split import Split, split_where
 from ebbtide.plans.common import tables
 from ebbtide.plans.settings import (
     CAPPED_PASS,
@@ -266,4 +266,4 @@ def write_result(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_dir: s
 
 def aged_rows(df: DataFrame, as_of, age: Age = Age(years=1)) -> DataFrame:
     """Rows whose login date is before the date cutoff ``age`` before the run."""
-    return df.filter(is_true(older_than(F.col("login_date"), cutoff(as_of, age))))
+    return df.filter(older_than(F.col("login_date"), cutoff(as_of, age)))

@@ -19,7 +19,7 @@ from ebbtide.operators.ranking import (
     positions,
     recency_rank as rank_recency,
 )
-from ebbtide.operators.split import is_true, semi_join
+from ebbtide.operators.split import semi_join
 from ebbtide.plans.common import tables
 from ebbtide.plans.settings import DEFAULT_AS_OF, FAILED_LOGIN_ARCHIVE_POLICY, LOGIN_NULL_COLUMNS
 from ebbtide.sources.schemas import FAILED_LOGIN_FIELDS, SCHEMAS
@@ -159,7 +159,7 @@ def date_minus_years(spark: SparkSession, root: str, years: int = 1) -> DataFram
 def filter_before(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Failed logins strictly before the date one year before the run date."""
     failed = tables(spark, root)["failed_logins"]
-    return failed.filter(is_true(older_than(F.col("login_date"), cutoff(as_of, FAILED_LOGIN_ARCHIVE_POLICY.age))))
+    return failed.filter(older_than(F.col("login_date"), cutoff(as_of, FAILED_LOGIN_ARCHIVE_POLICY.age)))
 
 
 def project_columns(spark: SparkSession, root: str) -> DataFrame:

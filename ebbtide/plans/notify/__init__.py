@@ -18,7 +18,7 @@ from ebbtide.functions.calendar import cutoff, older_than, timestamp_minus_inter
 from ebbtide.functions.messages import format_affected_rows as affected_rows_message
 from ebbtide.operators.cascade import cascade_purge as cascade, derive_keys, removed_by_key, removed_counts
 from ebbtide.operators.purge import first_batch
-from ebbtide.operators.split import has_null, is_true, null_aware_anti_join as not_in, semi_join as in_keys
+from ebbtide.operators.split import has_null, null_aware_anti_join as not_in, semi_join as in_keys
 from ebbtide.plans.common import tables
 from ebbtide.plans.settings import (
     DEFAULT_AS_OF,
@@ -98,7 +98,7 @@ def purge_notifications_capped_pass(
     """Rows one bounded pass removes per table: 1000 driving details, oldest first, then all their keys' rows."""
     f = _frames(spark, root)
     details, errors = f["notification_details"], f["notification_errors"]
-    eligible = details.filter(is_true(purgeable_detail(as_of, protected)) & F.col(KEY).isNotNull())
+    eligible = details.filter(purgeable_detail(as_of, protected) & F.col(KEY).isNotNull())
     if has_null(errors, KEY):
         eligible = eligible.limit(0)
     else:
@@ -200,19 +200,19 @@ def null_aware_anti_join(spark: SparkSession, root: str) -> DataFrame:
 def filter_not_in_list(spark: SparkSession, root: str, protected: Sequence[str] = PROTECTED_TEMPLATES) -> DataFrame:
     """Details whose template is not protected (exact match); a NULL template does not pass."""
     details = tables(spark, root)["notification_details"]
-    return details.filter(is_true(~F.col("template_name").isin(list(protected))))
+    return details.filter(~F.col("template_name").isin(list(protected)))
 
 
 def filter_conjunction(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, protected: Sequence[str] = PROTECTED_TEMPLATES) -> DataFrame:
     """Details both old enough for the purge and unprotected; a NULL in either test excludes the row."""
     details = tables(spark, root)["notification_details"]
-    return details.filter(is_true(purgeable_detail(as_of, protected)))
+    return details.filter(purgeable_detail(as_of, protected))
 
 
 def filter_at_or_before(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Errors at or before one year before the run instant, time of day kept."""
     errors = tables(spark, root)["notification_errors"]
-    return errors.filter(is_true(older_than(F.col("error_time"), cutoff(as_of, NOTIFICATION_ERROR_AGE, "timestamp"), True)))
+    return errors.filter(older_than(F.col("error_time"), cutoff(as_of, NOTIFICATION_ERROR_AGE, "timestamp"), True))
 
 
 def timestamp_minus_interval(spark: SparkSession, root: str, months: int = 9) -> DataFrame:
