@@ -37,12 +37,18 @@ class Exemption:
     min_id: int | None = None
 
     def predicate(self, c: Column) -> Column:
-        p = F.lit(False)
+        """True for exempt groups; NULL for a NULL group (callers test ``isNotNull`` first)."""
+        parts = []
         if self.ids:
-            p = p | c.isin(list(self.ids))
+            parts.append(c.isin(list(self.ids)))
         if self.min_id is not None:
-            p = p | (c >= F.lit(self.min_id))
-        return is_true(p)
+            parts.append(c >= F.lit(self.min_id))
+        if not parts:
+            return F.lit(False)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out | p
+        return out
 
 
 NO_EXEMPTION = Exemption()

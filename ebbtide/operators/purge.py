@@ -9,6 +9,7 @@ set-based form of a loop that deletes one capped batch per pass.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.calendar import Age, cutoff, older_than
-from ebbtide.operators.ranking import positions
+from ebbtide.operators.ranking import number_in_place, positions
 from ebbtide.operators.split import Split, is_true, split_where
 
 
@@ -79,26 +80,63 @@ def budget_order(df: DataFrame, time_col: str, tie_breakers: Sequence[str] | Non
     return [F.col(time_col).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
 
 
+def head_by_lead(df: DataFrame, lead: str, budget: int, nulls_first: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into a head that holds its first ``budget`` rows by ``lead`` ascending, and the rest.
+
+    When the table is larger than the budget, an approximate percentile of
+    ``lead`` gives a threshold and an exact count confirms that the head
+    reaches the budget (the threshold widens until it does). Only the head
+    then needs sorting, so a small budget over a huge table sorts little.
+    Runs a few aggregate jobs; each returns one number to the driver.
+    """
+    n = df.count()
+    if n <= budget:
+        return df, df.limit(0)
+    c = F.col(lead)
+    frac = budget / n
+    while True:
+        q = min(1.0, frac * 1.1 + 1.0 / n)
+        threshold = df.agg(F.percentile_approx(c, q, 10000)).collect()[0][0]
+        if threshold is None or q >= 1.0:
+            return df, df.limit(0)
+        upto = c <= F.lit(threshold)
+        if nulls_first:
+            upto = upto | c.isNull()
+        else:
+            upto = is_true(upto)
+        if df.filter(upto).count() >= budget:
+            return df.filter(upto), df.filter(~is_true(upto))
+        frac *= 2
+
+
 def label_batches(
     eligible: DataFrame,
     order: Sequence[Column],
     batch: int = 1000,
     max_passes: int = 200,
     batch_col: str = "batch",
+    lead: str | None = None,
+    lead_nulls_first: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Label the first ``batch * max_passes`` eligible rows with their batch.
 
     Returns ``(labelled, beyond)``: labelled rows carry ``batch = ceil(p /
     batch)`` for their position ``p`` under ``order``; ``beyond`` holds the
     eligible rows past the budget. Positions come from a distributed sort,
-    so no single task holds the budget.
+    so no single task holds the budget. When ``order`` starts with
+    ``lead`` ascending, :func:`head_by_lead` first narrows the rows to sort.
     """
     budget = batch * max_passes
+    tail = None
+    if lead is not None:
+        eligible, tail = head_by_lead(eligible, lead, budget, lead_nulls_first)
     pos = positions(eligible, order, "_ebb_pos")
     labelled = pos.filter(F.col("_ebb_pos") <= budget).withColumn(
         batch_col, F.ceil(F.col("_ebb_pos") / F.lit(batch)).cast("int")
     )
     beyond = pos.filter(F.col("_ebb_pos") > budget).drop("_ebb_pos")
+    if tail is not None:
+        beyond = beyond.unionByName(tail)
     return labelled.drop("_ebb_pos"), beyond
 
 
@@ -109,18 +147,66 @@ def budgeted_purge(
     batch: int = 1000,
     max_passes: int = 200,
     batch_col: str = "batch",
+    lead: str | None = None,
 ) -> Split:
     """Remove at most ``batch * max_passes`` eligible rows, oldest first.
 
     ``removed`` carries ``batch_col``; ineligible rows and eligible rows
-    beyond the budget survive.
+    beyond the budget survive. Name the time column as ``lead`` (the first
+    key of ``order``, ascending with NULLs last) to sort only the head.
     """
     hit = is_true(eligible)
-    labelled, beyond = label_batches(df.filter(hit), order, batch, max_passes, batch_col)
+    labelled, beyond = label_batches(df.filter(eligible), order, batch, max_passes, batch_col, lead)
     kept = df.filter(~hit).unionByName(beyond)
     return Split(kept=kept, removed=labelled)
 
 
+def _literal(value, dtype: str) -> Column:
+    """A typed literal; times go through ISO text so no time zone is applied."""
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(value, (_dt.datetime, _dt.date)):
+        return F.lit(value.isoformat()).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
+def drop_first_rows(df: DataFrame, eligible: Column, order_cols: Sequence[str], k: int) -> DataFrame:
+    """``df`` minus, as a bag, the first ``k`` eligible rows by ``order_cols`` ascending, NULLs first.
+
+    ``order_cols`` should list every column, so rows that tie are identical.
+    The batch is found with a bounded top-``k``; its last row is the
+    boundary. Eligible rows after the boundary survive, rows before it go,
+    and of the ``n`` copies equal to the boundary, the ``m`` in the batch go.
+    Nothing is shuffled but the top-``k`` candidates and a few counts.
+    """
+    cols = list(order_cols)
+    el = df.filter(eligible)
+    rest = df.filter(~is_true(eligible))
+    asc = [F.col(c).asc_nulls_first() for c in cols]
+    top = el.select(*cols).orderBy(*asc).limit(k)
+    picked = top.collect() if k <= 10_000 else None
+    if picked is not None:
+        if len(picked) < k:
+            return rest
+        last = picked[-1]
+        m = sum(1 for r in picked if tuple(r) == tuple(last))
+    else:
+        last = top.orderBy(*[F.col(c).desc_nulls_last() for c in cols]).limit(1).collect()
+        if top.count() < k:
+            return rest
+        last = last[0]
+        m = None
+    types = dict(df.dtypes)
+    boundary = F.struct(*[_literal(last[c], types[c]).alias(c) for c in cols])
+    key = F.struct(*[F.col(c) for c in cols])
+    if m is None:
+        m = top.filter(key.eqNullSafe(boundary)).count()
+    after = el.filter(key > boundary)
+    equal = el.filter(key.eqNullSafe(boundary))
+    survivors = number_in_place(equal, "_ebb_copy").filter(F.col("_ebb_copy") > m).drop("_ebb_copy")
+    return rest.unionByName(after).unionByName(survivors)
+
+
 def first_batch(eligible: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` eligible rows in a fixed order (one capped delete)."""
     return eligible.orderBy(*order).limit(k)

@@ -25,7 +25,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,14 +81,16 @@ def top_per_group(
 def _numbering(group_cols: list[str], emit_rows: bool):
     """Per-partition pass over rows sorted by group.
 
-    With ``emit_rows`` it yields every row with its partition id and its
-    1-based place within its group in this partition. Otherwise it yields at
-    most two summary rows: the first and the last group of the partition with
-    their row counts there.
+    Rows carry their partition id in ``_PID`` (``spark_partition_id()``
+    evaluated on the numbered plan itself, which stays right when the result
+    is later unioned with other data). With ``emit_rows`` it yields every
+    row with its 1-based place within its group in this partition.
+    Otherwise it yields at most two summary rows: the first and the last
+    group of the partition with their row counts there.
     """
 
     def run(batches):
-        pid = TaskContext.get().partitionId()
+        pid = None
         prev_key = None  # group of the last row seen
         run_len = 0  # rows of that group seen so far in this partition
         first_key = None
@@ -98,6 +99,8 @@ def _numbering(group_cols: list[str], emit_rows: bool):
             n = len(pdf)
             if n == 0:
                 continue
+            if pid is None:
+                pid = int(pdf[_PID].iloc[0])
             same = np.ones(n, dtype=bool)
             if group_cols:
                 vals = pdf[group_cols].to_numpy()
@@ -122,7 +125,6 @@ def _numbering(group_cols: list[str], emit_rows: bool):
             prev_key = tail
             if emit_rows:
                 out = pdf.copy()
-                out[_PID] = np.int32(pid)
                 out[_LOCAL] = local.astype(np.int64)
                 yield out
         if not emit_rows and prev_key is not None:
@@ -157,12 +159,13 @@ def rank_within_groups(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-
-    rows_schema = T.StructType(
-        list(ranged.schema.fields)
-        + [T.StructField(_PID, T.IntegerType(), False), T.StructField(_LOCAL, T.LongType(), False)]
+    ranged = (
+        df.repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn(_PID, F.spark_partition_id())
     )
+
+    rows_schema = T.StructType(list(ranged.schema.fields) + [T.StructField(_LOCAL, T.LongType(), False)])
     numbered = ranged.mapInPandas(_numbering(group_cols, True), rows_schema)
 
     group_fields = [ranged.schema[c] for c in group_cols]
@@ -180,6 +183,26 @@ def rank_within_groups(
     return ranked.select(*df.columns, value.alias(rank_col))
 
 
+def number_in_place(df: DataFrame, col: str = "row_number") -> DataFrame:
+    """Number rows 1..n in their current partitions, partition by partition, with no shuffle.
+
+    Useful where the order among rows does not matter (for example
+    identical copies of one row): each partition counts its rows once and
+    adds the counts of earlier partitions, at most one offset row per
+    partition.
+    """
+    tagged = df.withColumn(_PID, F.spark_partition_id())
+    rows_schema = T.StructType(list(tagged.schema.fields) + [T.StructField(_LOCAL, T.LongType(), False)])
+    numbered = tagged.mapInPandas(_numbering([], True), rows_schema)
+    edge_schema = T.StructType([T.StructField(_PID, T.IntegerType(), False), T.StructField(_COUNT, T.LongType(), False)])
+    edges = tagged.mapInPandas(_numbering([], False), edge_schema)
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per input partition: a bound fixed by the partition count.
+    offsets = edges.select(_PID, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_BEFORE))
+    out = numbered.join(F.broadcast(offsets), _PID, "left")
+    return out.select(*df.columns, (F.col(_LOCAL) + F.coalesce(F.col(_BEFORE), F.lit(0))).alias(col))
+
+
 def recency_rank(
     df: DataFrame,
     group: str,

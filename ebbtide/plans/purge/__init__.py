@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.calendar import Age, cutoff, date_minus_days as minus_days, date_minus_months as minus_months
-from ebbtide.operators.purge import apply_rule, budget_order, budgeted_purge as budgeted, first_batch, label_batches, ttl_purge as ttl
+from ebbtide.operators.purge import apply_rule, budget_order, budgeted_purge as budgeted, drop_first_rows, first_batch, label_batches, ttl_purge as ttl
 from ebbtide.operators.report import batch_report, split_counts, union_all
-from ebbtide.operators.split import Split, split_where, subtract_batch as bag_minus, update_where
+from ebbtide.operators.split import Split, split_where, update_where
 from ebbtide.plans.common import tables
 from ebbtide.plans.settings import BATCH_ROWS, DEFAULT_AS_OF, MAX_PASSES, TTL_RULES
 from ebbtide.sources.sinks import write_new, write_tables
@@ -103,7 +103,8 @@ def retention_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, batch:
 def budgeted_split(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, batch: int = BATCH_ROWS, max_passes: int = MAX_PASSES) -> Split:
     """Token purge within the nightly budget: removed rows carry their batch."""
     tokens = tables(spark, root)["tokens"]
-    return budgeted(tokens, TTL_RULES["tokens"].predicate(as_of), budget_order(tokens, "lastupdate_date", ["token_id"]), batch, max_passes)
+    order = budget_order(tokens, "lastupdate_date", ["token_id"])
+    return budgeted(tokens, TTL_RULES["tokens"].predicate(as_of), order, batch, max_passes, lead="lastupdate_date")
 
 
 def budgeted_purge(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, batch: int = BATCH_ROWS, max_passes: int = MAX_PASSES) -> DataFrame:
@@ -124,10 +125,9 @@ def subtract_batch(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int =
     Of ``n`` identical rows with ``m`` in the batch, ``n - m`` remain.
     """
     archive = tables(spark, root)["login_archive"]
-    removed = split_where(archive, TTL_RULES["login_archive"].predicate(as_of)).removed
     lead = ["login_date", "login_id", "archive_date"]
-    order = [F.col(c).asc_nulls_first() for c in lead + [c for c in archive.columns if c not in lead]]
-    return bag_minus(archive, first_batch(removed, order, k))
+    order = lead + [c for c in archive.columns if c not in lead]
+    return drop_first_rows(archive, TTL_RULES["login_archive"].predicate(as_of), order, k)
 
 
 def delete_where(spark: SparkSession, root: str, status: int = 2) -> DataFrame:
@@ -192,7 +192,8 @@ def run_statement(
         t[name].createOrReplaceTempView(name)
     matched = spark.sql(f"SELECT * FROM {target} WHERE {where}")
     table = t[target]
-    labelled, _ = label_batches(matched, [F.col(c).asc_nulls_first() for c in table.columns], batch, max_passes, "pass")
+    order = [F.col(c).asc_nulls_first() for c in table.columns]
+    labelled, _ = label_batches(matched, order, batch, max_passes, "pass", lead=table.columns[0], lead_nulls_first=True)
     kept = table.exceptAll(labelled.drop("pass"))
     return Split(kept=kept, removed=labelled)
 

@@ -232,3 +232,51 @@ def test_empty_inputs_keep_schema(spark):
     assert result.moved.columns == archive_of(spark).columns
     ranked = recency_rank(live, "customer_id", "login_date", "login_id")
     assert ranked.count() == 0 and "recency_rank" in ranked.columns
+
+
+def test_drop_first_rows_keeps_identical_copies_outside_batch(spark):
+    from ebbtide.operators.purge import drop_first_rows
+
+    rows = [(1, D(2020, 1, 1, 5, 6, 7, 8), None)] * 3 + [(0, D(2019, 1, 1), "a"), (5, D(2024, 1, 1), "z"), (2, None, "n")]
+    df = spark.createDataFrame(rows, "id int, t timestamp_ntz, s string")
+    eligible = F.col("t") < F.lit("2021-01-01").cast("timestamp_ntz")
+    out = drop_first_rows(df, eligible, ["t", "id", "s"], 3)
+    assert sorted(map(str, out.collect())) == sorted(map(str, [df.collect()[0]] + [r for r in df.collect() if r.id in (5, 2)]))
+    assert out.count() == 3
+    assert drop_first_rows(df, eligible, ["t", "id", "s"], 10).count() == 2
+    assert bag_equal(drop_first_rows(df, F.lit(False), ["t", "id", "s"], 2), df)
+
+
+def bag_equal(a, b):
+    from collections import Counter
+
+    return Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
+
+
+def test_budget_head_prefilter_matches_full_sort(spark):
+    from ebbtide.operators.purge import label_batches
+
+    rows = [(i, D(2020, 1, 1) + dt.timedelta(minutes=(i * 7919) % 5000)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id int, t timestamp_ntz")
+    order = [F.col("t").asc_nulls_last(), F.col("id").asc()]
+    full, _ = label_batches(df, order, batch=100, max_passes=7)
+    fast, rest = label_batches(df, order, batch=100, max_passes=7, lead="t")
+    assert bag_equal(full, fast)
+    assert fast.count() == 700 and rest.count() == 4300
+
+
+def test_rank_stays_right_inside_a_union(spark):
+    from pyspark.sql import Window
+
+    from ebbtide.operators.ranking import rank_within_groups
+
+    rows = [(i, i % 3, D(2024, 1, 1) + dt.timedelta(hours=i % 11)) for i in range(1, 400)]
+    df = logins(spark, rows)
+    order = recency_order("login_date", "login_id")
+    w = Window.partitionBy("customer_id").orderBy(*order)
+    expected = {r.login_id: r.rn for r in df.withColumn("rn", F.row_number().over(w)).collect()}
+    filler = spark.range(-50, 0).select(F.col("id").alias("login_id"), F.lit(99).cast("bigint").alias("customer_id"), F.lit(None).cast("timestamp_ntz").alias("login_date"), F.lit(0).alias("rk"))
+    ranked = rank_within_groups(df, ["customer_id"], order, "rk", 7)
+    both = filler.repartition(5).unionByName(ranked)
+    got = {r.login_id: r.rk for r in both.filter(F.col("login_id") > 0).collect()}
+    assert got == expected
