@@ -191,3 +191,43 @@ def validated_logins(spark: SparkSession, root: str) -> Validated:
 def load_and_validate_logins(spark: SparkSession, root: str) -> DataFrame:
     """Logins whose id is present and unique, read with the declared schema."""
     return validated_logins(spark, root).good
+
+
+def archive_growth_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each login archive holds per archive date, distinct ids, and rows whose id is still live.
+
+    Growth per day shows stalled or repeated runs; ids still live show runs
+    stopped between the archive copy and the live delete.
+    """
+    t = tables(spark, root)
+    parts = []
+    for archive_name, live_name in (("login_archive", "logins"), ("failed_login_archive", "failed_logins")):
+        live_ids = t[live_name].select("login_id").filter(F.col("login_id").isNotNull()).distinct().withColumn("_live", F.lit(True))
+        marked = t[archive_name].select("login_id", "archive_date").join(live_ids, "login_id", "left")
+        parts.append(
+            marked.groupBy("archive_date").agg(
+                F.lit(archive_name).alias("table_name"),
+                F.count(F.lit(1)).cast("bigint").alias("rows"),
+                F.countDistinct("login_id").cast("bigint").alias("distinct_ids"),
+                F.count(F.when(F.col("_live"), 1)).cast("bigint").alias("still_live"),
+            )
+        )
+    out = parts[0].unionByName(parts[1])
+    return out.select("table_name", "archive_date", "rows", "distinct_ids", "still_live")
+
+
+def customer_retention_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per customer: logins, how many the archive job would move as surplus and as aged, and the newest login.
+
+    Shows which customers drive archive volume; NULL customers are left out.
+    """
+    from ebbtide.operators.archive import flag_rows
+    from ebbtide.plans.settings import LOGIN_ARCHIVE_POLICY
+
+    flagged = flag_rows(tables(spark, root)["logins"], LOGIN_ARCHIVE_POLICY, as_of).filter(F.col("customer_id").isNotNull())
+    return flagged.groupBy("customer_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("logins"),
+        F.count(F.when(F.col("surplus"), 1)).cast("bigint").alias("surplus"),
+        F.count(F.when(F.col("aged"), 1)).cast("bigint").alias("aged"),
+        F.max("login_date").alias("newest_login"),
+    )

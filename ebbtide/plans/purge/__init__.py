@@ -225,3 +225,29 @@ def run_retention_script(
     The default statement deletes live logins that already have an archive copy.
     """
     return run_statement(spark, root, target, where).removed
+
+
+def retention_backlog(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, batch: int = BATCH_ROWS, max_passes: int = MAX_PASSES
+) -> DataFrame:
+    """How far behind each TTL purge is: rows due, the oldest due time, and batches and nights to clear them.
+
+    One aggregate per table over the pushed-down eligible rows; a night
+    clears at most ``batch * max_passes`` rows.
+    """
+    t = tables(spark, root)
+    parts = []
+    for name in TTL_TABLES:
+        rule = TTL_RULES[name]
+        due = t[name].filter(rule.predicate(as_of))
+        n = F.count(F.lit(1))
+        parts.append(
+            due.agg(
+                F.lit(name).alias("table_name"),
+                n.cast("bigint").alias("rows_due"),
+                F.min(rule.time_col).cast("timestamp_ntz").alias("oldest_due"),
+                F.ceil(n / F.lit(batch)).cast("bigint").alias("batches_needed"),
+                F.ceil(n / F.lit(batch * max_passes)).cast("bigint").alias("nights_needed"),
+            )
+        )
+    return union_all(parts)
