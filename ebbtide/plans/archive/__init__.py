@@ -8,10 +8,11 @@ the drain loop, previews and the write path build on the same operators.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.functions.calendar import Age, cutoff, older_than
+from ebbtide.functions.calendar import Age, cutoff, older_than, run_date
 from ebbtide.operators.archive import (
     ArchivePolicy,
     ArchiveResult,
@@ -136,31 +137,41 @@ def drain(
 ) -> DataFrame:
     """Repeat capped passes until one deletes nothing or ``max_passes`` ran.
 
-    Returns ``(key, group, time, pass)`` of every deleted live row. The loop
-    state is two key sets, appended and deleted, each bounded by the caps
-    times the passes; they are checkpointed to the shared checkpoint folder
-    after every pass, so lineage stays one pass deep. Live and archive of
-    pass ``k`` are the inputs minus / plus those keys.
+    Returns ``(key, group, time, pass)`` of every deleted live row. The
+    sweeps only need ``(key, group, time)`` of live rows and ``(key,
+    archive date)`` of archive rows, so those narrow projections are
+    persisted once and every pass reads them. The loop state is two key
+    sets, appended and deleted, each bounded by the caps times the passes;
+    they are checkpointed to the shared checkpoint folder after every pass,
+    so lineage stays one pass deep. Live and archive of pass ``k`` are the
+    inputs minus / plus those keys.
     """
     spark = live.sparkSession
     ensure_checkpoint_dir(spark)
-    key = policy.key
+    key, date_col = policy.key, policy.archive_date_col
+    narrow = ArchivePolicy(**{**policy.__dict__, "null_columns": {}})
+    live_n = live.select(key, policy.group, policy.time_col).persist(StorageLevel.MEMORY_AND_DISK)
+    archive_n = archive.select(key, date_col).persist(StorageLevel.MEMORY_AND_DISK)
     state = spark.createDataFrame([], f"{key} bigint, kind string, pass int")
-    for k in range(1, max_passes + 1):
-        deleted_keys = state.filter(F.col("kind") == "deleted").select(key)
-        appended_keys = state.filter(F.col("kind") == "appended").select(key)
-        live_k = live.join(F.broadcast(deleted_keys), key, "left_anti").select(*live.columns)
-        appended_rows = to_archive_shape(live.join(F.broadcast(appended_keys), key, "left_semi"), archive.columns, policy, as_of)
-        archive_k = archive.unionByName(appended_rows)
-        step = capped_pass(live_k, archive_k, policy, as_of, caps)
-        new = step.appended.select(key, F.lit("appended").alias("kind")).unionByName(
-            step.deleted.select(key, F.lit("deleted").alias("kind"))
-        )
-        state = state.unionByName(new.withColumn("pass", F.lit(k))).checkpoint(eager=True)
-        if state.filter((F.col("pass") == k) & (F.col("kind") == "deleted")).limit(1).count() == 0:
-            break
-    deleted = state.filter(F.col("kind") == "deleted").select(key, "pass")
-    return live.join(deleted, key).select(key, policy.group, policy.time_col, F.col("pass").cast("int").alias("pass"))
+    try:
+        for k in range(1, max_passes + 1):
+            deleted_keys = state.filter(F.col("kind") == "deleted").select(key)
+            appended_keys = state.filter(F.col("kind") == "appended").select(key)
+            live_k = live_n.join(F.broadcast(deleted_keys), key, "left_anti").select(*live_n.columns)
+            appended = appended_keys.select(key, run_date(as_of).alias(date_col))
+            archive_k = archive_n.unionByName(appended)
+            step = capped_pass(live_k, archive_k, narrow, as_of, caps)
+            new = step.appended.select(key, F.lit("appended").alias("kind")).unionByName(
+                step.deleted.select(key, F.lit("deleted").alias("kind"))
+            )
+            state = state.unionByName(new.withColumn("pass", F.lit(k))).checkpoint(eager=True)
+            if state.filter((F.col("pass") == k) & (F.col("kind") == "deleted")).limit(1).count() == 0:
+                break
+        deleted = state.filter(F.col("kind") == "deleted").select(key, "pass")
+        return live.join(deleted, key).select(key, policy.group, policy.time_col, F.col("pass").cast("int").alias("pass"))
+    finally:
+        live_n.unpersist()
+        archive_n.unpersist()
 
 
 def archive_drain_to_completion(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, max_passes: int = MAX_PASSES) -> DataFrame:
