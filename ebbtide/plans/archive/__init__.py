@@ -39,7 +39,7 @@ from ebbtide.plans.settings import (
     TTL_RULES,
 )
 from ebbtide.sources.schemas import LOGIN_FIELDS
-from ebbtide.sources.sinks import write_archive_run
+from ebbtide.sources.sinks import write_archive_run, write_survivors
 from ebbtide.streaming.workdir import ensure_checkpoint_dir, work_dir
 
 
@@ -278,3 +278,49 @@ def write_result(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_dir: s
 def aged_rows(df: DataFrame, as_of, age: Age = Age(years=1)) -> DataFrame:
     """Rows whose login date is before the date cutoff ``age`` before the run."""
     return df.filter(older_than(F.col("login_date"), cutoff(as_of, age)))
+
+
+def run_trim_listed_accounts(spark: SparkSession, root: str, dest: str, accounts: Exemption = SERVICE_ACCOUNTS) -> Split:
+    """Trim the listed accounts: write the surviving logins to ``dest``."""
+    t = tables(spark, root)
+    split = trim_split(t["logins"], accounts)
+    write_survivors(split, dest, [t.path("logins")])
+    return split
+
+
+def run_reconcile_archived(spark: SparkSession, root: str, dest: str, as_of=DEFAULT_AS_OF) -> Split:
+    """Delete live logins already archived today: write the surviving logins to ``dest``."""
+    from ebbtide.operators.archive import reconcile_archived as reconcile
+
+    t = tables(spark, root)
+    split = reconcile(t["logins"], t["login_archive"], "login_id", as_of=as_of)
+    write_survivors(split, dest, [t.path("logins"), t.path("login_archive")])
+    return split
+
+
+def run_delete_by_keys(spark: SparkSession, root: str, dest: str) -> Split:
+    """Delete live logins whose id is anywhere in the archive: write the survivors to ``dest``."""
+    from ebbtide.operators.split import delete_by_keys as by_keys
+
+    t = tables(spark, root)
+    split = by_keys(t["logins"], t["login_archive"].filter(F.col("login_id").isNotNull()), "login_id")
+    write_survivors(split, dest, [t.path("logins"), t.path("login_archive")])
+    return split
+
+
+def run_capped_pass(spark: SparkSession, root: str, archive_dest: str, live_dest: str, as_of=DEFAULT_AS_OF) -> None:
+    """One bounded login archive pass: append its rows to ``archive_dest``, then write live logins to ``live_dest``."""
+    t = tables(spark, root)
+    step = capped_pass(t["logins"], t["login_archive"], LOGIN_ARCHIVE_POLICY, as_of, CAPPED_PASS)
+    write_archive_run(step.appended, step.live, archive_dest, live_dest, [t.path("logins"), t.path("login_archive")])
+
+
+def run_archive_then_purge(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, str]:
+    """Archive logins, purge the grown archive, and commit surviving logins and archive rows together."""
+    from ebbtide.sources.sinks import write_tables
+
+    t = tables(spark, root)
+    result = archive_logins_result(spark, root, as_of)
+    purged = split_where(result.archive, TTL_RULES["login_archive"].predicate(as_of))
+    outputs = {"logins": result.live.kept, "login_archive": purged.kept}
+    return write_tables(outputs, run_dir, [t.path("logins"), t.path("login_archive")])

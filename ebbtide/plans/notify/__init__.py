@@ -92,10 +92,8 @@ def run_purge_notification_errors(spark: SparkSession, root: str, run_dir: str,
     return run_cascade(spark, root, errored_keys(spark, root, as_of), run_dir)
 
 
-def purge_notifications_capped_pass(
-    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, protected: Sequence[str] = PROTECTED_TEMPLATES, max_rows: int = 1000
-) -> DataFrame:
-    """Rows one bounded pass removes per table: 1000 driving details, oldest first, then all their keys' rows."""
+def capped_keys(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, protected: Sequence[str] = PROTECTED_TEMPLATES, max_rows: int = 1000) -> DataFrame:
+    """Keys of one bounded pass: those of the first ``max_rows`` eligible details, oldest first."""
     f = _frames(spark, root)
     details, errors = f["notification_details"], f["notification_errors"]
     eligible = details.filter(purgeable_detail(as_of, protected) & F.col(KEY).isNotNull())
@@ -104,8 +102,27 @@ def purge_notifications_capped_pass(
     else:
         eligible = eligible.join(errors.select(KEY), KEY, "left_anti")
     batch = first_batch(eligible.select("detail_id", KEY, "last_updated"), [F.col("last_updated").asc(), F.col("detail_id").asc()], max_rows)
-    keys = batch.select(KEY).distinct()
-    return removed_counts(f, keys, KEY)
+    return batch.select(KEY).distinct()
+
+
+def run_purge_notifications_capped_pass(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, str]:
+    """Run one bounded notification pass: survivors of the three tables, committed together."""
+    return run_cascade(spark, root, capped_keys(spark, root, as_of), run_dir)
+
+
+def run_cascade_purge(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_OF, age: Age = Age(years=1)) -> dict[str, str]:
+    """Run the generic cascade: survivors of the three tables, committed together."""
+    f = _frames(spark, root)
+    old = older_than(F.col("last_updated"), cutoff(as_of, age, "timestamp"), inclusive=True)
+    return run_cascade(spark, root, derive_keys(f["notification_details"], KEY, old), run_dir)
+
+
+def purge_notifications_capped_pass(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, protected: Sequence[str] = PROTECTED_TEMPLATES, max_rows: int = 1000
+) -> DataFrame:
+    """Rows one bounded pass removes per table: 1000 driving details, oldest first, then all their keys' rows."""
+    keys = capped_keys(spark, root, as_of, protected, max_rows)
+    return removed_counts(_frames(spark, root), keys, KEY)
 
 
 def cascade_purge(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, age: Age = Age(years=1)) -> DataFrame:

@@ -16,7 +16,7 @@ from ebbtide.operators.report import batch_report, split_counts, union_all
 from ebbtide.operators.split import Split, split_where, update_where
 from ebbtide.plans.common import tables
 from ebbtide.plans.settings import BATCH_ROWS, DEFAULT_AS_OF, MAX_PASSES, TTL_RULES
-from ebbtide.sources.sinks import write_new, write_tables
+from ebbtide.sources.sinks import write_new, write_survivors, write_tables
 
 TTL_TABLES = tuple(TTL_RULES)
 
@@ -251,3 +251,36 @@ def retention_backlog(
             )
         )
     return union_all(parts)
+
+
+def run_delete_where(spark: SparkSession, root: str, dest: str, status: int = 2) -> Split:
+    """Delete tokens with the given status: write the survivors to ``dest``."""
+    t = tables(spark, root)
+    split = split_where(t["tokens"], F.col("status_id") == status)
+    write_survivors(split, dest, [t.path("tokens")])
+    return split
+
+
+def run_expire_stale_tokens(spark: SparkSession, root: str, dest: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the token table with stale validated tokens marked expired to ``dest``."""
+    t = tables(spark, root)
+    updated = expire_stale_tokens(spark, root, as_of)
+    write_new(updated, dest, [t.path("tokens")])
+    return updated
+
+
+def run_budgeted_purge(spark: SparkSession, root: str, dest: str, as_of=DEFAULT_AS_OF) -> Split:
+    """Purge expired tokens within the nightly budget: write the surviving tokens to ``dest``."""
+    t = tables(spark, root)
+    split = budgeted_split(spark, root, as_of)
+    write_survivors(split, dest, [t.path("tokens")])
+    return split
+
+
+def run_ttl_purge(spark: SparkSession, root: str, dest: str, as_of=DEFAULT_AS_OF) -> Split:
+    """Run the generic transaction-log TTL purge: write the survivors to ``dest``."""
+    t = tables(spark, root)
+    log = t["transaction_log"]
+    split = ttl(log, "creation_date", Age(days=90), as_of, inclusive=True, anchor="timestamp", where=F.col("transaction_type") == "SMS_MT")
+    write_survivors(split, dest, [t.path("transaction_log")])
+    return split

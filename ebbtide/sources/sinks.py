@@ -67,6 +67,11 @@ def write_new(df: DataFrame, path: str, sources: Iterable[str] = ()) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def write_survivors(split, dest: str, sources: Iterable[str]) -> None:
+    """Write the survivors of a :class:`~ebbtide.operators.split.Split` to a new location."""
+    write_new(split.kept, dest, sources)
+
+
 def write_archive_run(
     moved: DataFrame,
     survivors: DataFrame,

@@ -130,3 +130,22 @@ def test_purge_stream_restart_without_loss_or_repeats(spark, scratch_dir):
     kept = run_purge_stream(spark, f"{src}/*", schema, purge, sink, cp, 1)
     expected = df.filter(~F.coalesce(purge, F.lit(False)))
     assert bag(kept.collect()) == bag(expected.collect())
+
+
+def test_run_writers_leave_inputs_and_write_survivors(spark, small_dir, scratch_dir):
+    from ebbtide.plans import archive, notify, purge
+
+    split = purge.run_delete_where(spark, small_dir, f"{scratch_dir}/tokens")
+    assert spark.read.parquet(f"{scratch_dir}/tokens").count() == split.kept.count()
+    updated = purge.run_expire_stale_tokens(spark, small_dir, f"{scratch_dir}/tokens_expired")
+    assert spark.read.parquet(f"{scratch_dir}/tokens_expired").count() == updated.count()
+    trim = archive.run_trim_listed_accounts(spark, small_dir, f"{scratch_dir}/logins_trimmed")
+    assert spark.read.parquet(f"{scratch_dir}/logins_trimmed").count() == trim.kept.count()
+    paths = notify.run_purge_notifications(spark, small_dir, f"{scratch_dir}/notify")
+    assert committed_tables(spark, f"{scratch_dir}/notify") == paths
+    removed = {r.table_name: r.rows_removed for r in notify.chained_delete(spark, small_dir).collect()}
+    for name, path in paths.items():
+        total = spark.read.parquet(f"{small_dir}/{name}.parquet").count()
+        assert spark.read.parquet(path).count() == total - removed[name]
+    with pytest.raises(UnsafeDestination):
+        purge.run_delete_where(spark, small_dir, f"{small_dir}/tokens.parquet")
