@@ -7,10 +7,14 @@ added; cascades: three tables), zero counts included.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ebbtide.functions.calendar import cutoff, older_than
 from ebbtide.operators.archive import archive_move
 from ebbtide.operators.cascade import cascade_purge, derive_keys
 from ebbtide.operators.purge import apply_rule
@@ -26,10 +30,8 @@ from ebbtide.plans.settings import (
     NOTIFICATION_TABLES,
     TTL_RULES,
 )
-from ebbtide.functions.calendar import cutoff, older_than
 from ebbtide.sources.schemas import SCHEMAS
-from ebbtide.sources.sinks import write_tables
-from pyspark.sql import functions as F
+from ebbtide.sources.sinks import assert_safe_destination, count_rows
 
 TTL_JOBS = (
     ("purge_login_archive", "login_archive"),
@@ -49,45 +51,79 @@ class NightlyRun(NamedTuple):
     report: DataFrame
 
 
-def nightly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> NightlyRun:
-    """Plan the whole nightly run lazily."""
-    t = tables(spark, root)
-    state = {name: t[name] for name in SCHEMAS}
-    rows = []
+class Change(NamedTuple):
+    """How one job changes one table: ``append`` adds ``rows``; ``replace`` makes ``rows`` the table."""
 
-    moved = archive_move(state["logins"], state["login_archive"], LOGIN_ARCHIVE_POLICY, as_of)
-    rows += [job_row("archive_logins", "logins", None, moved.live.removed), job_row("archive_logins", "login_archive", moved.moved, None)]
-    state["logins"], state["login_archive"] = moved.live.kept, moved.archive
+    mode: str
+    rows: DataFrame
+    added: DataFrame | None = None
+    removed: DataFrame | None = None
 
-    trim = trim_split(state["logins"])
-    rows.append(job_row("trim_listed_accounts", "logins", None, trim.removed))
-    state["logins"] = trim.kept
 
-    failed = archive_move(state["failed_logins"], state["failed_login_archive"], FAILED_LOGIN_ARCHIVE_POLICY, as_of)
-    rows += [
-        job_row("archive_failed_logins", "failed_logins", None, failed.live.removed),
-        job_row("archive_failed_logins", "failed_login_archive", failed.moved, None),
-    ]
-    state["failed_logins"], state["failed_login_archive"] = failed.live.kept, failed.archive
+def _archive_logins(state, as_of):
+    r = archive_move(state["logins"], state["login_archive"], LOGIN_ARCHIVE_POLICY, as_of)
+    return {"logins": Change("replace", r.live.kept, removed=r.live.removed), "login_archive": Change("append", r.moved, added=r.moved)}
 
-    for job, table in TTL_JOBS:
+
+def _trim(state, as_of):
+    split = trim_split(state["logins"])
+    return {"logins": Change("replace", split.kept, removed=split.removed)}
+
+
+def _archive_failed(state, as_of):
+    r = archive_move(state["failed_logins"], state["failed_login_archive"], FAILED_LOGIN_ARCHIVE_POLICY, as_of)
+    return {
+        "failed_logins": Change("replace", r.live.kept, removed=r.live.removed),
+        "failed_login_archive": Change("append", r.moved, added=r.moved),
+    }
+
+
+def _ttl(table):
+    def step(state, as_of):
         split = apply_rule(state[table], TTL_RULES[table], as_of)
-        rows.append(job_row(job, table, None, split.removed))
-        state[table] = split.kept
+        return {table: Change("replace", split.kept, removed=split.removed)}
+
+    return step
+
+
+def _cascade(keys_of):
+    def step(state, as_of):
+        notif = {n: state[n] for n in NOTIFICATION_TABLES}
+        splits = cascade_purge(notif, keys_of(notif, as_of), KEY)
+        return {n: Change("replace", sp.kept, removed=sp.removed) for n, sp in splits.items()}
+
+    return step
 
-    notif = {n: state[n] for n in NOTIFICATION_TABLES}
-    keys = derive_keys(notif["notification_details"], KEY, purgeable_detail(as_of), notif["notification_errors"])
-    for name, split in cascade_purge(notif, keys, KEY).items():
-        rows.append(job_row("purge_notifications", name, None, split.removed))
-        state[name] = split.kept
 
-    notif = {n: state[n] for n in NOTIFICATION_TABLES}
+def _stale_keys(notif, as_of):
+    return derive_keys(notif["notification_details"], KEY, purgeable_detail(as_of), notif["notification_errors"])
+
+
+def _errored_keys(notif, as_of):
     old = older_than(F.col("error_time"), cutoff(as_of, NOTIFICATION_ERROR_AGE, "timestamp"), inclusive=True)
-    keys = derive_keys(notif["notification_errors"], KEY, old)
-    for name, split in cascade_purge(notif, keys, KEY).items():
-        rows.append(job_row("purge_notification_errors", name, None, split.removed))
-        state[name] = split.kept
+    return derive_keys(notif["notification_errors"], KEY, old)
+
+
+# The jobs in run order.
+JOBS = (
+    ("archive_logins", _archive_logins),
+    ("trim_listed_accounts", _trim),
+    ("archive_failed_logins", _archive_failed),
+    *((job, _ttl(table)) for job, table in TTL_JOBS),
+    ("purge_notifications", _cascade(_stale_keys)),
+    ("purge_notification_errors", _cascade(_errored_keys)),
+)
 
+
+def nightly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> NightlyRun:
+    """Plan the whole nightly run lazily."""
+    t = tables(spark, root)
+    state = {name: t[name] for name in SCHEMAS}
+    rows = []
+    for job, step in JOBS:
+        for table, change in step(state, as_of).items():
+            rows.append(job_row(job, table, change.added, change.removed))
+            state[table] = state[table].unionByName(change.rows) if change.mode == "append" else change.rows
     return NightlyRun(tables=state, report=union_all(rows))
 
 
@@ -96,14 +132,98 @@ def nightly_retention_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
     return nightly(spark, root, as_of).report
 
 
-def run_nightly(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, str]:
-    """Write every table the run leaves, plus its report, under ``run_dir``; then commit.
+_STAGE_SCHEMA = "table_name string, paths array<string>, rows_added bigint, rows_removed bigint"
+
+
+def _read_stage(spark: SparkSession, stage_dir: str) -> list | None:
+    """Rows of a committed stage marker, or ``None`` if no attempt of the stage committed."""
+    try:
+        rows = spark.read.schema(_STAGE_SCHEMA + ", attempt string").json(f"{stage_dir}/attempt-*/_committed").collect()
+    except AnalysisException:
+        return None
+    if not rows:
+        return None
+    first = min(r["attempt"] for r in rows)
+    return [r for r in rows if r["attempt"] == first]
+
+
+def _read_paths(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+
+
+def run_nightly(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_OF, stop_after: int | None = None) -> dict[str, list[str]]:
+    """Run the nightly jobs as durable stages under ``run_dir`` and commit the run.
 
-    Inputs are never written; a rerun after an interruption starts again
-    from them into a fresh ``run_dir``, so nothing is lost or repeated.
+    Each job writes the tables it changes into a fresh attempt folder of its
+    stage, then a stage marker; the next job reads those written tables, so
+    no job recomputes the ones before it. Archive jobs write only the rows
+    they append (the archive is the list of its parts). Counts come from
+    the written tables. Rerunning into the same ``run_dir`` reuses every
+    committed stage and redoes the rest in new attempt folders, so an
+    interrupted run loses and repeats nothing; the inputs are never written.
+    ``stop_after`` ends the run after that many jobs without a final commit.
+    Returns the final locations (lists of parts) of every table and of the
+    report once the run commits.
     """
     t = tables(spark, root)
-    run = nightly(spark, root, as_of)
-    outputs = dict(run.tables)
-    outputs["retention_report"] = run.report
-    return write_tables(outputs, run_dir, [t.path(n) for n in SCHEMAS])
+    base = run_dir.rstrip("/")
+    assert_safe_destination(base, [t.path(n) for n in SCHEMAS])
+    paths = {name: [t.path(name)] for name in SCHEMAS}
+    report = []
+    for index, (job, step) in enumerate(JOBS, start=1):
+        if stop_after is not None and index > stop_after:
+            return {}
+        stage_dir = f"{base}/{index:02d}_{job}"
+        committed = _read_stage(spark, stage_dir)
+        if committed is None:
+            attempt = uuid.uuid4().hex
+            folder = f"{stage_dir}/attempt-{attempt}"
+            state = {name: _read_paths(spark, name, p) for name, p in paths.items()}
+            marker = []
+            for table, change in step(state, as_of).items():
+                before = count_rows(state[table])
+                target = f"{folder}/{table}"
+                change.rows.write.mode("errorifexists").parquet(target)
+                written = count_rows(spark.read.parquet(target))
+                if change.mode == "append":
+                    marker.append((table, paths[table] + [target], written, 0, attempt))
+                else:
+                    marker.append((table, [target], 0, before - written, attempt))
+            spark.createDataFrame(marker, _STAGE_SCHEMA + ", attempt string").coalesce(1).write.json(f"{folder}/_committed")
+            committed = _read_stage(spark, stage_dir)
+        for r in committed:
+            paths[r["table_name"]] = list(r["paths"])
+            report.append((job, r["table_name"], r["rows_added"], r["rows_removed"]))
+    if _read_final(spark, base) is None:
+        attempt = uuid.uuid4().hex
+        folder = f"{base}/commit-{attempt}"
+        report_df = spark.createDataFrame(report, "job string, table_name string, rows_added bigint, rows_removed bigint")
+        report_df.coalesce(1).write.parquet(f"{folder}/retention_report")
+        final = sorted(paths.items()) + [("retention_report", [f"{folder}/retention_report"])]
+        marker = spark.createDataFrame([(n, p, attempt) for n, p in final], "table_name string, paths array<string>, attempt string")
+        marker.coalesce(1).write.json(f"{folder}/_committed")
+    return {r["table_name"]: list(r["paths"]) for r in _read_final(spark, base)}
+
+
+def _read_final(spark: SparkSession, base: str) -> list | None:
+    """Rows of the run's commit marker, or ``None`` before the run commits."""
+    try:
+        rows = spark.read.schema("table_name string, paths array<string>, attempt string").json(f"{base}/commit-*/_committed").collect()
+    except AnalysisException:
+        return None
+    if not rows:
+        return None
+    first = min(r["attempt"] for r in rows)
+    return [r for r in rows if r["attempt"] == first]
+
+
+def nightly_outputs(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
+    """The final tables (and ``retention_report``) of a committed nightly run."""
+    rows = _read_final(spark, run_dir.rstrip("/"))
+    if rows is None:
+        raise ValueError(f"nightly run under {run_dir} has not committed")
+    out = {}
+    for r in rows:
+        parts = list(r["paths"])
+        out[r["table_name"]] = _read_paths(spark, r["table_name"], parts) if r["table_name"] in SCHEMAS else spark.read.parquet(*parts)
+    return out

@@ -149,3 +149,25 @@ def test_run_writers_leave_inputs_and_write_survivors(spark, small_dir, scratch_
         assert spark.read.parquet(path).count() == total - removed[name]
     with pytest.raises(UnsafeDestination):
         purge.run_delete_where(spark, small_dir, f"{small_dir}/tokens.parquet")
+
+
+def test_nightly_stages_resume_without_loss_or_repeats(spark, small_dir, scratch_dir):
+    from ebbtide.plans.nightly import nightly, nightly_outputs, run_nightly
+
+    whole = f"{scratch_dir}/whole"
+    run_nightly(spark, small_dir, whole)
+    resumed = f"{scratch_dir}/resumed"
+    assert run_nightly(spark, small_dir, resumed, stop_after=4) == {}
+    first_stages = sorted(os.listdir(resumed))
+    run_nightly(spark, small_dir, resumed)
+    for stage in first_stages:
+        assert len([d for d in os.listdir(f"{resumed}/{stage}") if d.startswith("attempt-")]) == 1
+    a, b = nightly_outputs(spark, whole), nightly_outputs(spark, resumed)
+    lazy = nightly(spark, small_dir)
+    for name, df in lazy.tables.items():
+        assert bag(a[name].collect()) == bag(df.collect()), name
+        assert bag(b[name].collect()) == bag(df.collect()), name
+    assert bag(a["retention_report"].collect()) == bag(lazy.report.collect())
+    assert bag(b["retention_report"].collect()) == bag(lazy.report.collect())
+    again = run_nightly(spark, small_dir, resumed)
+    assert again == run_nightly(spark, small_dir, resumed)
