@@ -152,8 +152,8 @@ def rank_within_groups(
     ``order`` must be total (end it with a unique key) so the numbering is
     reproducible if a task is retried. Group columns must be non-NULL; filter
     NULL groups out first. An empty ``group_cols`` numbers the whole table.
-    Skew-safe: see the module notes. The result is ``int``-typed when it fits
-    the contract of a per-group rank and ``bigint`` for whole-table positions.
+    Skew-safe: see the module notes. Per-group ranks are ``int``; whole-table
+    positions (no group columns) are ``bigint``.
     """
     group_cols = list(group_cols)
     spark = df.sparkSession
