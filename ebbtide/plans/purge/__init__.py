@@ -7,6 +7,8 @@ rows with their batch, oldest first.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,14 +183,15 @@ def run_statement(
 ) -> Split:
     """A user-supplied delete, ``DELETE FROM target WHERE <where>``, run as budgeted passes.
 
-    The condition is Spark SQL and may read every table under ``root`` by
-    name (they are registered as temporary views). Passes repeat until
+    The condition is Spark SQL and may read any table under ``root`` by
+    name (the tables it names are registered as temporary views). Passes repeat until
     nothing matches or the budget ends; here that is one set-based job in
     which each removed row carries the ``pass`` that would delete it (oldest
     ``batch`` rows by all columns first).
     """
     t = tables(spark, root)
-    for name in _ALL_TABLES:
+    named = {target} | {n for n in _ALL_TABLES if re.search(rf"\b{n}\b", where)}
+    for name in sorted(named):
         t[name].createOrReplaceTempView(name)
     matched = spark.sql(f"SELECT * FROM {target} WHERE {where}")
     table = t[target]
