@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.calendar import Age, cutoff, older_than, run_date
 from ebbtide.operators.ranking import lowest, over_quota_groups, top_per_group
-from ebbtide.operators.split import Split, is_true, semi_join
+from ebbtide.operators.split import Split, is_true, key_set, semi_join
 
 
 @dataclass(frozen=True)
@@ -135,10 +135,10 @@ def archive_move(live: DataFrame, archive: DataFrame, policy: ArchivePolicy, as_
     flagged = flag_rows(live, policy, as_of)
     hit = F.col("surplus") | F.col("aged")
     selected = flagged.filter(hit).drop("surplus", "aged")
-    archived_ids = archive.select(key).filter(F.col(key).isNotNull())
+    archived_ids = key_set(archive, key)
     to_copy = selected.join(archived_ids, key, "left_anti") if dedupe else selected
     moved = to_archive_shape(to_copy, archive.columns, policy, as_of)
-    archived_today = archive.filter(F.col(policy.archive_date_col) == run_date(as_of)).select(key)
+    archived_today = key_set(archive.filter(F.col(policy.archive_date_col) == run_date(as_of)), key)
     rest = flagged.filter(~hit).drop("surplus", "aged")
     kept = rest.join(archived_today, key, "left_anti").select(*live.columns)
     removed = selected.unionByName(rest.join(archived_today, key, "left_semi").select(*live.columns))
@@ -147,7 +147,7 @@ def archive_move(live: DataFrame, archive: DataFrame, policy: ArchivePolicy, as_
 
 def merge_into_archive(archive: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
     """Append candidates whose key is not yet archived; existing rows stay as they are."""
-    new = candidates.join(archive.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
+    new = candidates.join(key_set(archive, key), key, "left_anti")
     return archive.unionByName(new.select(*archive.columns))
 
 
@@ -168,7 +168,7 @@ def reconcile_archived(live: DataFrame, archive: DataFrame, key: str, on_date=No
         ids = lowest(matched.select(key), key, max_keys)
         matched = semi_join(live, F.broadcast(ids), key)
         return Split(kept=live.join(F.broadcast(ids), key, "left_anti").select(*live.columns), removed=matched)
-    return Split(kept=live.join(arch.select(key), key, "left_anti").select(*live.columns), removed=matched)
+    return Split(kept=live.join(key_set(arch, key), key, "left_anti").select(*live.columns), removed=matched)
 
 
 def surplus_batch(live: DataFrame, policy: ArchivePolicy, max_groups: int, max_rows: int) -> DataFrame:
@@ -226,7 +226,7 @@ def capped_pass(live: DataFrame, archive: DataFrame, policy: ArchivePolicy, as_o
     a = aged_head_batch(live, key, policy.time_col, cutoff(as_of, policy.age), caps.head)
     chosen = s.select(key).unionByName(a.select(key)).distinct()
     rows = live.join(F.broadcast(chosen), key, "left_semi")
-    new_rows = rows.join(archive.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
+    new_rows = rows.join(key_set(archive, key), key, "left_anti")
     appended = to_archive_shape(new_rows, archive.columns, policy, as_of)
     archive_after = archive.unionByName(appended)
     today = archive_after.filter(F.col(policy.archive_date_col) == run_date(as_of)).select(key)

@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.operators.split import Split, delete_by_keys, has_null
+from ebbtide.operators.split import Split, delete_by_keys, has_null, key_set
 
 
 def derive_keys(
@@ -39,7 +39,7 @@ def derive_keys(
         other = unless_key or key
         if has_null(unless_in, other):
             return keys.limit(0)
-        keys = keys.join(unless_in.select(F.col(other).alias(key)), key, "left_anti")
+        keys = keys.join(key_set(unless_in.select(F.col(other).alias(key)), key), key, "left_anti")
     return keys
 
 

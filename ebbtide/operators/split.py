@@ -49,19 +49,34 @@ def delete_returning(split: Split, columns: Sequence[str] | None = None) -> Data
     return split.removed if columns is None else split.removed.select(*columns)
 
 
+def key_set(keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Distinct non-NULL keys, the right side of a semi or anti join.
+
+    A key repeated in a large share of rows (copies, a busy parent) would
+    otherwise land in one join task, and the right side of an anti join
+    cannot be split. The distinct collapses repeats map-side, and its hash
+    partitioning on the key already serves the join, so it adds no shuffle.
+    """
+    cols = _on(on)
+    out = keys.select(*cols)
+    for c in cols:
+        out = out.filter(F.col(c).isNotNull())
+    return out.distinct()
+
+
 def semi_join(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``keys`` (SQL ``IN``); each row once.
 
     NULL keys never match. Repeated keys on the right do not repeat rows.
     """
     cols = _on(on)
-    return df.join(keys.select(*cols), cols, "left_semi").select(*df.columns)
+    return df.join(key_set(keys, cols), cols, "left_semi").select(*df.columns)
 
 
 def anti_join(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose key does not occur in ``keys`` (NULL-unaware)."""
     cols = _on(on)
-    return df.join(keys.select(*cols), cols, "left_anti").select(*df.columns)
+    return df.join(key_set(keys, cols), cols, "left_anti").select(*df.columns)
 
 
 def delete_by_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> Split:
@@ -86,7 +101,7 @@ def null_aware_anti_join(df: DataFrame, keys: DataFrame, on: str, keys_on: str |
     right = keys_on or on
     if has_null(keys, right):
         return df.limit(0)
-    right_keys = keys.select(F.col(right).alias(on))
+    right_keys = key_set(keys.select(F.col(right).alias(on)), on)
     return df.filter(F.col(on).isNotNull()).join(right_keys, on, "left_anti").select(*df.columns)
 
 

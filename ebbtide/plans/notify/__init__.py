@@ -18,7 +18,7 @@ from ebbtide.functions.calendar import cutoff, older_than, timestamp_minus_inter
 from ebbtide.functions.messages import format_affected_rows as affected_rows_message
 from ebbtide.operators.cascade import cascade_purge as cascade, derive_keys, removed_by_key, removed_counts
 from ebbtide.operators.purge import first_batch
-from ebbtide.operators.split import has_null, null_aware_anti_join as not_in, semi_join as in_keys
+from ebbtide.operators.split import has_null, key_set, null_aware_anti_join as not_in, semi_join as in_keys
 from ebbtide.plans.common import tables
 from ebbtide.plans.settings import (
     DEFAULT_AS_OF,
@@ -100,7 +100,7 @@ def capped_keys(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, protected:
     if has_null(errors, KEY):
         eligible = eligible.limit(0)
     else:
-        eligible = eligible.join(errors.select(KEY), KEY, "left_anti")
+        eligible = eligible.join(key_set(errors, KEY), KEY, "left_anti")
     batch = first_batch(eligible.select("detail_id", KEY, "last_updated"), [F.col("last_updated").asc(), F.col("detail_id").asc()], max_rows)
     return batch.select(KEY).distinct()
 
@@ -181,7 +181,7 @@ def notification_orphans(spark: SparkSession, root: str) -> DataFrame:
                 F.count(F.lit(1)).cast("bigint").alias("orphan_keys"),
             )
         )
-    children = f["notification_details"].select(KEY).unionByName(f["notification_errors"].select(KEY))
+    children = key_set(f["notification_details"].select(KEY).unionByName(f["notification_errors"].select(KEY)), KEY)
     lonely = requests.filter(F.col(KEY).isNotNull()).join(children, KEY, "left_anti")
     parts.append(
         lonely.agg(
