@@ -116,3 +116,19 @@ def test_split_is_partition_independent(spark, odd_dir):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert r3 == bag(audit.recency_rank(spark, odd_dir).collect())
     assert split_where(logins, F.lit(None).cast("boolean")).kept.count() == logins.count()
+
+
+def test_semi_join_right_side_is_collapsed_before_its_shuffle(spark, mid_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(notify.semi_join(spark, mid_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "HashAggregate(keys=[notification_key" in plan
+    assert plan.count("Exchange hashpartitioning(notification_key") == 2
+
+
+def test_rank_range_partitions_instead_of_one_window_per_group(spark, mid_dir):
+    plan = _plan(audit.recency_rank(spark, mid_dir))
+    assert "rangepartitioning(customer_id" in plan
+    assert "BroadcastExchange" in plan
