@@ -74,7 +74,9 @@ def run_archive_logins(
     """Run the login archive job: append to ``archive_dest``, then write survivors to ``survivors_dest``."""
     t = tables(spark, root)
     result = archive_logins_result(spark, root, as_of, exempt)
-    write_archive_run(result.moved, result.live.kept, archive_dest, survivors_dest, [t.path("logins"), t.path("login_archive")])
+    write_archive_run(
+        result.moved, result.live.kept, archive_dest, survivors_dest, [t.path("logins"), t.path("login_archive")], sort_by="login_date"
+    )
     return result
 
 
@@ -96,7 +98,12 @@ def run_archive_failed_logins(spark: SparkSession, root: str, archive_dest: str,
     t = tables(spark, root)
     result = archive_failed_logins_result(spark, root, as_of)
     write_archive_run(
-        result.moved, result.live.kept, archive_dest, survivors_dest, [t.path("failed_logins"), t.path("failed_login_archive")]
+        result.moved,
+        result.live.kept,
+        archive_dest,
+        survivors_dest,
+        [t.path("failed_logins"), t.path("failed_login_archive")],
+        sort_by="login_date",
     )
     return result
 

@@ -32,7 +32,7 @@ def run_purge(spark: SparkSession, root: str, table: str, dest: str, as_of=DEFAU
     """Purge one TTL table: write its survivors to the new location ``dest``."""
     t = tables(spark, root)
     split = purge_split(spark, root, table, as_of)
-    write_new(split.kept, dest, [t.path(table)])
+    write_new(split.kept, dest, [t.path(table)], sort_by=TTL_RULES[table].time_col)
     return split
 
 

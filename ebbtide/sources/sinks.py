@@ -53,23 +53,31 @@ def assert_safe_destination(dest: str, sources: Iterable[str]) -> None:
             raise UnsafeDestination(f"destination {dest} overlaps input {src}")
 
 
-def append_partitioned(df: DataFrame, path: str, partition_col: str = "archive_date") -> None:
+def _sorted(df: DataFrame, sort_by: str | None) -> DataFrame:
+    # A local sort (no shuffle) makes each file's row groups cover narrow time
+    # ranges, so later age filters skip row groups by their min/max statistics.
+    return df if sort_by is None else df.sortWithinPartitions(sort_by)
+
+
+def append_partitioned(df: DataFrame, path: str, partition_col: str = "archive_date", sort_by: str | None = None) -> None:
     """Append rows to an archive stored partitioned by ``partition_col``.
 
     Existing files are never rewritten; each run adds files under its date.
+    ``sort_by`` orders rows within each written file (for example by the
+    column the archive later expires on).
     """
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
+    _sorted(df, sort_by).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
-def write_new(df: DataFrame, path: str, sources: Iterable[str] = ()) -> None:
+def write_new(df: DataFrame, path: str, sources: Iterable[str] = (), sort_by: str | None = None) -> None:
     """Write ``df`` to a location that must not exist yet and must not overlap an input."""
     assert_safe_destination(path, sources)
-    df.write.mode("errorifexists").parquet(path)
+    _sorted(df, sort_by).write.mode("errorifexists").parquet(path)
 
 
-def write_survivors(split, dest: str, sources: Iterable[str]) -> None:
+def write_survivors(split, dest: str, sources: Iterable[str], sort_by: str | None = None) -> None:
     """Write the survivors of a :class:`~ebbtide.operators.split.Split` to a new location."""
-    write_new(split.kept, dest, sources)
+    write_new(split.kept, dest, sources, sort_by)
 
 
 def write_archive_run(
@@ -79,6 +87,7 @@ def write_archive_run(
     survivors_path: str,
     sources: Iterable[str],
     partition_col: str = "archive_date",
+    sort_by: str | None = None,
 ) -> None:
     """Append moved rows to the archive, then write live survivors to a new location.
 
@@ -88,8 +97,8 @@ def write_archive_run(
     """
     sources = list(sources)
     assert_safe_destination(survivors_path, sources + [archive_path])
-    append_partitioned(moved, archive_path, partition_col)
-    survivors.write.mode("errorifexists").parquet(survivors_path)
+    append_partitioned(moved, archive_path, partition_col, sort_by)
+    _sorted(survivors, sort_by).write.mode("errorifexists").parquet(survivors_path)
 
 
 def write_tables(outputs: Mapping[str, DataFrame], run_dir: str, sources: Iterable[str] = ()) -> dict[str, str]:
