@@ -18,6 +18,7 @@ from ebbtide.operators.report import batch_report, split_counts, union_all
 from ebbtide.operators.split import Split, split_where, update_where
 from ebbtide.plans.common import tables
 from ebbtide.plans.settings import BATCH_ROWS, DEFAULT_AS_OF, MAX_PASSES, TTL_RULES
+from ebbtide.sources.schemas import SCHEMAS
 from ebbtide.sources.sinks import write_new, write_survivors, write_tables
 
 TTL_TABLES = tuple(TTL_RULES)
@@ -190,7 +191,7 @@ def run_statement(
     ``batch`` rows by all columns first).
     """
     t = tables(spark, root)
-    named = {target} | {n for n in _ALL_TABLES if re.search(rf"\b{n}\b", where)}
+    named = {target} | {n for n in SCHEMAS if re.search(rf"\b{n}\b", where)}
     for name in sorted(named):
         t[name].createOrReplaceTempView(name)
     matched = spark.sql(f"SELECT * FROM {target} WHERE {where}")
@@ -201,20 +202,6 @@ def run_statement(
     return Split(kept=kept, removed=labelled)
 
 
-_ALL_TABLES = (
-    "logins",
-    "login_archive",
-    "failed_logins",
-    "failed_login_archive",
-    "recovery_actions",
-    "reservations",
-    "invalid_reservations",
-    "tokens",
-    "transaction_log",
-    "notification_requests",
-    "notification_details",
-    "notification_errors",
-)
 
 
 def run_retention_script(

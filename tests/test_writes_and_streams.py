@@ -171,3 +171,12 @@ def test_nightly_stages_resume_without_loss_or_repeats(spark, small_dir, scratch
     assert bag(b["retention_report"].collect()) == bag(lazy.report.collect())
     again = run_nightly(spark, small_dir, resumed)
     assert again == run_nightly(spark, small_dir, resumed)
+
+
+def test_command_line_nightly_and_preview(spark, small_dir, scratch_dir, capsys):
+    from ebbtide.__main__ import main
+
+    assert main(["preview", "--root", small_dir]) == 0
+    assert main(["nightly", "--root", small_dir, "--run-dir", f"{scratch_dir}/cli"]) == 0
+    out = capsys.readouterr().out
+    assert "archive_logins" in out and "purge_notification_errors" in out
