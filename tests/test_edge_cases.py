@@ -280,3 +280,27 @@ def test_rank_stays_right_inside_a_union(spark):
     both = filler.repartition(5).unionByName(ranked)
     got = {r.login_id: r.rk for r in both.filter(F.col("login_id") > 0).collect()}
     assert got == expected
+
+
+def test_reconcile_cap_applies_after_matching_live_ids(spark):
+    from ebbtide.operators.archive import reconcile_archived
+
+    live = logins(spark, [(i, 1, D(2024, 1, 1)) for i in range(1, 11)])
+    archive = spark.createDataFrame(
+        [(i, dt.date(2024, 2, 29)) for i in (2, 4, 4, 6, 8, 50)] + [(3, dt.date(2024, 2, 28))],
+        "login_id bigint, archive_date date",
+    )
+    split = reconcile_archived(live, archive, "login_id", as_of="2024-02-29 03:00:00", max_keys=3)
+    assert sorted(r.login_id for r in split.removed.collect()) == [2, 4, 6]
+    assert split.kept.count() == 7
+    every = reconcile_archived(live, archive, "login_id")
+    assert sorted(r.login_id for r in every.removed.collect()) == [2, 3, 4, 6, 8]
+
+
+def test_exemption_by_ids_and_floor(spark):
+    df = spark.createDataFrame([(1,), (5,), (7_000_000_000,), (None,)], "c bigint")
+    ex = Exemption(ids=(5,), min_id=7_000_000_000)
+    flags = {r.c: r.x for r in df.select("c", ex.predicate(F.col("c")).alias("x")).collect()}
+    assert flags[1] is False and flags[5] is True and flags[7_000_000_000] is True
+    assert flags[None] is None
+    assert Exemption().predicate(F.col("c")) is not None
