@@ -21,6 +21,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,18 +122,34 @@ class ArchiveResult(NamedTuple):
     moved: DataFrame  # rows appended to the archive
     live: Split  # survivors and rows removed from live
     archive: DataFrame  # the archive after the append
+    cached: tuple = ()  # persisted intermediates; see :func:`release`
 
 
-def archive_move(live: DataFrame, archive: DataFrame, policy: ArchivePolicy, as_of, dedupe: bool = True) -> ArchiveResult:
+def release(result: ArchiveResult) -> None:
+    """Drop the intermediates an archive move persisted."""
+    for df in result.cached:
+        df.unpersist()
+
+
+def archive_move(
+    live: DataFrame, archive: DataFrame, policy: ArchivePolicy, as_of, dedupe: bool = True, materialize: bool = False
+) -> ArchiveResult:
     """Copy surplus and aged rows to the archive once; drop them from live.
 
     ``moved`` holds selected rows not yet in the archive, shaped as archive
     rows. Live loses every selected row plus any row archived today (an
     earlier run that stopped between copy and delete), so a rerun moves
     nothing. ``dedupe=False`` copies selected rows even if already archived.
+    ``materialize=True`` persists the flagged live rows (memory, then disk),
+    so writing both the archive rows and the survivors shuffles the live
+    table once; call :func:`release` after the writes.
     """
     key = policy.key
     flagged = flag_rows(live, policy, as_of)
+    cached = ()
+    if materialize:
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = (flagged,)
     hit = F.col("surplus") | F.col("aged")
     selected = flagged.filter(hit).drop("surplus", "aged")
     archived_ids = key_set(archive, key)
@@ -142,7 +159,7 @@ def archive_move(live: DataFrame, archive: DataFrame, policy: ArchivePolicy, as_
     rest = flagged.filter(~hit).drop("surplus", "aged")
     kept = rest.join(archived_today, key, "left_anti").select(*live.columns)
     removed = selected.unionByName(rest.join(archived_today, key, "left_semi").select(*live.columns))
-    return ArchiveResult(moved=moved, live=Split(kept=kept, removed=removed), archive=archive.unionByName(moved))
+    return ArchiveResult(moved=moved, live=Split(kept=kept, removed=removed), archive=archive.unionByName(moved), cached=cached)
 
 
 def merge_into_archive(archive: DataFrame, candidates: DataFrame, key: str) -> DataFrame:

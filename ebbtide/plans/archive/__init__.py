@@ -22,6 +22,7 @@ from ebbtide.operators.archive import (
     archive_move as move,
     capped_pass,
     flag_rows,
+    release,
     keep_latest,
     merge_into_archive,
     surplus_batch as surplus_sweep,
@@ -48,10 +49,12 @@ def login_policy(exempt: Exemption = SERVICE_ACCOUNTS) -> ArchivePolicy:
     return ArchivePolicy(**{**LOGIN_ARCHIVE_POLICY.__dict__, "exempt": exempt})
 
 
-def archive_logins_result(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, exempt: Exemption = SERVICE_ACCOUNTS) -> ArchiveResult:
+def archive_logins_result(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, exempt: Exemption = SERVICE_ACCOUNTS, materialize: bool = False
+) -> ArchiveResult:
     """Moved rows, live split and archive after the login archive job."""
     t = tables(spark, root)
-    return move(t["logins"], t["login_archive"], login_policy(exempt), as_of)
+    return move(t["logins"], t["login_archive"], login_policy(exempt), as_of, materialize=materialize)
 
 
 def archive_logins(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, exempt: Exemption = SERVICE_ACCOUNTS) -> DataFrame:
@@ -73,16 +76,20 @@ def run_archive_logins(
 ) -> ArchiveResult:
     """Run the login archive job: append to ``archive_dest``, then write survivors to ``survivors_dest``."""
     t = tables(spark, root)
-    result = archive_logins_result(spark, root, as_of, exempt)
-    write_archive_run(
-        result.moved, result.live.kept, archive_dest, survivors_dest, [t.path("logins"), t.path("login_archive")], sort_by="login_date"
-    )
+    result = archive_logins_result(spark, root, as_of, exempt, materialize=True)
+    try:
+        write_archive_run(
+            result.moved, result.live.kept, archive_dest, survivors_dest, [t.path("logins"), t.path("login_archive")], sort_by="login_date"
+        )
+    finally:
+        release(result)
     return result
 
 
-def archive_failed_logins_result(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> ArchiveResult:
+def archive_failed_logins_result(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, materialize: bool = False) -> ArchiveResult:
+    """Moved rows, live split and archive after the failed-login archive job."""
     t = tables(spark, root)
-    return move(t["failed_logins"], t["failed_login_archive"], FAILED_LOGIN_ARCHIVE_POLICY, as_of)
+    return move(t["failed_logins"], t["failed_login_archive"], FAILED_LOGIN_ARCHIVE_POLICY, as_of, materialize=materialize)
 
 
 def archive_failed_logins(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -96,15 +103,18 @@ def archive_failed_logins(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
 def run_archive_failed_logins(spark: SparkSession, root: str, archive_dest: str, survivors_dest: str, as_of=DEFAULT_AS_OF) -> ArchiveResult:
     """Run the failed-login archive job with ordered writes."""
     t = tables(spark, root)
-    result = archive_failed_logins_result(spark, root, as_of)
-    write_archive_run(
-        result.moved,
-        result.live.kept,
-        archive_dest,
-        survivors_dest,
-        [t.path("failed_logins"), t.path("failed_login_archive")],
-        sort_by="login_date",
-    )
+    result = archive_failed_logins_result(spark, root, as_of, materialize=True)
+    try:
+        write_archive_run(
+            result.moved,
+            result.live.kept,
+            archive_dest,
+            survivors_dest,
+            [t.path("failed_logins"), t.path("failed_login_archive")],
+            sort_by="login_date",
+        )
+    finally:
+        release(result)
     return result
 
 

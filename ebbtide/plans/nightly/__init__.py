@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,28 +59,32 @@ class Change(NamedTuple):
     rows: DataFrame
     added: DataFrame | None = None
     removed: DataFrame | None = None
+    cached: tuple = ()
 
 
-def _archive_logins(state, as_of):
-    r = archive_move(state["logins"], state["login_archive"], LOGIN_ARCHIVE_POLICY, as_of)
-    return {"logins": Change("replace", r.live.kept, removed=r.live.removed), "login_archive": Change("append", r.moved, added=r.moved)}
+def _archive_logins(state, as_of, materialize=False):
+    r = archive_move(state["logins"], state["login_archive"], LOGIN_ARCHIVE_POLICY, as_of, materialize=materialize)
+    return {
+        "logins": Change("replace", r.live.kept, removed=r.live.removed, cached=r.cached),
+        "login_archive": Change("append", r.moved, added=r.moved),
+    }
 
 
-def _trim(state, as_of):
+def _trim(state, as_of, materialize=False):
     split = trim_split(state["logins"])
     return {"logins": Change("replace", split.kept, removed=split.removed)}
 
 
-def _archive_failed(state, as_of):
-    r = archive_move(state["failed_logins"], state["failed_login_archive"], FAILED_LOGIN_ARCHIVE_POLICY, as_of)
+def _archive_failed(state, as_of, materialize=False):
+    r = archive_move(state["failed_logins"], state["failed_login_archive"], FAILED_LOGIN_ARCHIVE_POLICY, as_of, materialize=materialize)
     return {
-        "failed_logins": Change("replace", r.live.kept, removed=r.live.removed),
+        "failed_logins": Change("replace", r.live.kept, removed=r.live.removed, cached=r.cached),
         "failed_login_archive": Change("append", r.moved, added=r.moved),
     }
 
 
 def _ttl(table):
-    def step(state, as_of):
+    def step(state, as_of, materialize=False):
         split = apply_rule(state[table], TTL_RULES[table], as_of)
         return {table: Change("replace", split.kept, removed=split.removed)}
 
@@ -87,10 +92,15 @@ def _ttl(table):
 
 
 def _cascade(keys_of):
-    def step(state, as_of):
+    def step(state, as_of, materialize=False):
         notif = {n: state[n] for n in NOTIFICATION_TABLES}
-        splits = cascade_purge(notif, keys_of(notif, as_of), KEY)
-        return {n: Change("replace", sp.kept, removed=sp.removed) for n, sp in splits.items()}
+        keys = keys_of(notif, as_of)
+        cached = ()
+        if materialize:
+            keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
+            cached = (keys,)
+        splits = cascade_purge(notif, keys, KEY)
+        return {n: Change("replace", sp.kept, removed=sp.removed, cached=cached) for n, sp in splits.items()}
 
     return step
 
@@ -180,7 +190,8 @@ def run_nightly(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_O
             folder = f"{stage_dir}/attempt-{attempt}"
             state = {name: _read_paths(spark, name, p) for name, p in paths.items()}
             marker = []
-            for table, change in step(state, as_of).items():
+            changes = step(state, as_of, materialize=True)
+            for table, change in changes.items():
                 before = count_rows(state[table])
                 target = f"{folder}/{table}"
                 change.rows.write.mode("errorifexists").parquet(target)
@@ -189,6 +200,9 @@ def run_nightly(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_O
                     marker.append((table, paths[table] + [target], written, 0, attempt))
                 else:
                     marker.append((table, [target], 0, before - written, attempt))
+            for change in changes.values():
+                for df in change.cached:
+                    df.unpersist()
             spark.createDataFrame(marker, _STAGE_SCHEMA + ", attempt string").coalesce(1).write.json(f"{folder}/_committed")
             committed = _read_stage(spark, stage_dir)
         for r in committed:
