@@ -93,13 +93,14 @@ def head_by_lead(df: DataFrame, lead: str, budget: int, nulls_first: bool = Fals
     if n <= budget:
         return df, df.limit(0)
     c = F.col(lead)
+    lead_type = dict(df.dtypes)[lead]
     frac = budget / n
     while True:
         q = min(1.0, frac * 1.1 + 1.0 / n)
         threshold = df.agg(F.percentile_approx(c, q, 10000)).collect()[0][0]
         if threshold is None or q >= 1.0:
             return df, df.limit(0)
-        upto = c <= F.lit(threshold)
+        upto = c <= _literal(threshold, lead_type)
         if nulls_first:
             upto = upto | c.isNull()
         else:
