@@ -304,3 +304,32 @@ def test_exemption_by_ids_and_floor(spark):
     assert flags[1] is False and flags[5] is True and flags[7_000_000_000] is True
     assert flags[None] is None
     assert Exemption().predicate(F.col("c")) is not None
+
+
+def test_hot_group_spreads_over_range_partitions(spark):
+    from pyspark.sql import Window
+
+    from ebbtide.operators.ranking import rank_within_groups
+
+    # One customer holds a third of all rows.
+    n = 30_000
+    df = spark.range(1, n + 1).select(
+        F.col("id").alias("login_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 1000 + 100).cast("bigint").alias("customer_id"),
+        (F.lit("2024-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), (F.col("id") * 7919) % 50000)).alias("login_date"),
+    )
+    order = recency_order("login_date", "login_id")
+    sort_cols = [F.col("customer_id").asc_nulls_first()] + order
+    layout = (
+        df.repartitionByRange(16, *sort_cols)
+        .filter(F.col("customer_id") == 7)
+        .groupBy(F.spark_partition_id().alias("pid"))
+        .count()
+        .collect()
+    )
+    assert len(layout) >= 4
+    assert max(r["count"] for r in layout) < n // 3 // 2
+    w = Window.partitionBy("customer_id").orderBy(*order)
+    want = {r.login_id: r.rn for r in df.filter("customer_id = 7").withColumn("rn", F.row_number().over(w)).collect()}
+    got = {r.login_id: r.rk for r in rank_within_groups(df, ["customer_id"], order, "rk", 16).filter("customer_id = 7").collect()}
+    assert got == want
