@@ -144,7 +144,7 @@ def archive_failed_logins_capped_pass(spark: SparkSession, root: str, as_of=DEFA
     return capped_pass(t["failed_logins"], t["failed_login_archive"], FAILED_LOGIN_ARCHIVE_POLICY, as_of, caps).deleted
 
 
-def drain(
+def drain_state(
     live: DataFrame,
     archive: DataFrame,
     policy: ArchivePolicy,
@@ -154,7 +154,8 @@ def drain(
 ) -> DataFrame:
     """Repeat capped passes until one deletes nothing or ``max_passes`` ran.
 
-    Returns ``(key, group, time, pass)`` of every deleted live row. The
+    Returns the loop state: one row per key appended to the archive or
+    deleted from live, with ``kind`` and the ``pass`` that did it. The
     sweeps only need ``(key, group, time)`` of live rows and ``(key,
     archive date)`` of archive rows, so those narrow projections are
     persisted once and every pass reads them. The loop state is two key
@@ -184,13 +185,27 @@ def drain(
             state = state.unionByName(new.withColumn("pass", F.lit(k))).checkpoint(eager=True)
             if state.filter((F.col("pass") == k) & (F.col("kind") == "deleted")).limit(1).count() == 0:
                 break
-        deleted = state.filter(F.col("kind") == "deleted").select(key, "pass")
-        return live.join(deleted, key).select(key, policy.group, policy.time_col, F.col("pass").cast("int").alias("pass"))
+        return state
     finally:
         live_n.unpersist()
         archive_n.unpersist()
 
 
+def drain(
+    live: DataFrame,
+    archive: DataFrame,
+    policy: ArchivePolicy,
+    as_of,
+    caps: PassCaps = CAPPED_PASS,
+    max_passes: int = MAX_PASSES,
+) -> DataFrame:
+    """Rows deleted by repeated capped passes: ``(key, group, time, pass)``; see :func:`drain_state`."""
+    key = policy.key
+    state = drain_state(live, archive, policy, as_of, caps, max_passes)
+    deleted = state.filter(F.col("kind") == "deleted").select(key, "pass")
+    return live.join(deleted, key).select(key, policy.group, policy.time_col, F.col("pass").cast("int").alias("pass"))
+
+
 def archive_drain_to_completion(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, max_passes: int = MAX_PASSES) -> DataFrame:
     """Logins deleted by repeated capped archive passes, with the pass that deleted each.
 
@@ -341,3 +356,31 @@ def run_archive_then_purge(spark: SparkSession, root: str, run_dir: str, as_of=D
     purged = split_where(result.archive, TTL_RULES["login_archive"].predicate(as_of))
     outputs = {"logins": result.live.kept, "login_archive": purged.kept}
     return write_tables(outputs, run_dir, [t.path("logins"), t.path("login_archive")])
+
+
+def run_archive_drain(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_OF, max_passes: int = MAX_PASSES) -> dict[str, str]:
+    """Drain the login archive job pass by pass, then commit the final logins and archive rows.
+
+    Writes ``logins`` (live minus every deleted login) and ``login_archive``
+    (the archive plus every appended login, shaped and dated today) under
+    ``run_dir``; both key sets are bounded by the caps, so they are broadcast.
+    """
+    from ebbtide.sources.sinks import write_tables
+
+    t = tables(spark, root)
+    live, archive = t["logins"], t["login_archive"]
+    policy = LOGIN_ARCHIVE_POLICY
+    state = drain_state(live, archive, policy, as_of, CAPPED_PASS, max_passes)
+    deleted = state.filter(F.col("kind") == "deleted").select(policy.key)
+    appended = state.filter(F.col("kind") == "appended").select(policy.key)
+    final_live = live.join(F.broadcast(deleted), policy.key, "left_anti").select(*live.columns)
+    added = to_archive_shape(live.join(F.broadcast(appended), policy.key, "left_semi"), archive.columns, policy, as_of)
+    outputs = {"logins": final_live, "login_archive": archive.unionByName(added)}
+    return write_tables(outputs, run_dir, [t.path("logins"), t.path("login_archive")])
+
+
+def run_failed_capped_pass(spark: SparkSession, root: str, archive_dest: str, live_dest: str, as_of=DEFAULT_AS_OF) -> None:
+    """One bounded failed-login archive pass: append its rows, then write the remaining failed logins."""
+    t = tables(spark, root)
+    step = capped_pass(t["failed_logins"], t["failed_login_archive"], FAILED_LOGIN_ARCHIVE_POLICY, as_of, CAPPED_PASS)
+    write_archive_run(step.appended, step.live, archive_dest, live_dest, [t.path("failed_logins"), t.path("failed_login_archive")])

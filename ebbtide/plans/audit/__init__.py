@@ -231,3 +231,14 @@ def customer_retention_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_
         F.count(F.when(F.col("aged"), 1)).cast("bigint").alias("aged"),
         F.max("login_date").alias("newest_login"),
     )
+
+
+def run_load_and_validate_logins(spark: SparkSession, root: str, good_dest: str, quarantine_dest: str) -> Validated:
+    """Write the clean logins and the quarantined ones (with their reason) to new locations."""
+    from ebbtide.sources.sinks import write_new
+
+    t = tables(spark, root)
+    checked = validated_logins(spark, root)
+    write_new(checked.good, good_dest, [t.path("logins")])
+    write_new(checked.quarantine, quarantine_dest, [t.path("logins")])
+    return checked

@@ -180,3 +180,22 @@ def test_command_line_nightly_and_preview(spark, small_dir, scratch_dir, capsys)
     assert main(["nightly", "--root", small_dir, "--run-dir", f"{scratch_dir}/cli"]) == 0
     out = capsys.readouterr().out
     assert "archive_logins" in out and "purge_notification_errors" in out
+
+
+def test_drain_and_validation_writers(spark, small_dir, scratch_dir):
+    from ebbtide.plans import archive, audit
+
+    paths = archive.run_archive_drain(spark, small_dir, f"{scratch_dir}/drain")
+    deleted = archive.archive_drain_to_completion(spark, small_dir)
+    live = spark.read.parquet(paths["logins"])
+    total = spark.read.parquet(f"{small_dir}/logins.parquet").count()
+    assert live.count() == total - deleted.count()
+    assert live.join(deleted.select("login_id"), "login_id", "left_semi").count() == 0
+    grown = spark.read.parquet(paths["login_archive"])
+    assert grown.join(deleted.select("login_id"), "login_id", "left_semi").select("login_id").distinct().count() == deleted.count()
+    checked = audit.run_load_and_validate_logins(spark, small_dir, f"{scratch_dir}/good", f"{scratch_dir}/bad")
+    assert spark.read.parquet(f"{scratch_dir}/good").count() == checked.good.count() == total
+    assert spark.read.parquet(f"{scratch_dir}/bad").count() == 0
+    archive.run_failed_capped_pass(spark, small_dir, f"{scratch_dir}/farch", f"{scratch_dir}/flive")
+    removed = archive.archive_failed_logins_capped_pass(spark, small_dir).count()
+    assert spark.read.parquet(f"{scratch_dir}/flive").count() == spark.read.parquet(f"{small_dir}/failed_logins.parquet").count() - removed
