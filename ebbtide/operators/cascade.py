@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.operators.split import Split, delete_by_keys, has_null, key_set
+from ebbtide.operators.split import Split, delete_by_keys, key_set, no_nulls
 
 
 def derive_keys(
@@ -37,8 +37,7 @@ def derive_keys(
     keys = rows.select(key).filter(F.col(key).isNotNull()).distinct()
     if unless_in is not None:
         other = unless_key or key
-        if has_null(unless_in, other):
-            return keys.limit(0)
+        keys = keys.filter(no_nulls(unless_in, other))
         keys = keys.join(key_set(unless_in.select(F.col(other).alias(key)), key), key, "left_anti")
     return keys
 

@@ -84,9 +84,13 @@ def delete_by_keys(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> S
     return Split(kept=anti_join(df, keys, on), removed=semi_join(df, keys, on))
 
 
-def has_null(df: DataFrame, column: str) -> bool:
-    """Whether ``column`` holds a NULL; stops at the first one found."""
-    return len(df.filter(F.col(column).isNull()).select(column).limit(1).collect()) > 0
+def no_nulls(df: DataFrame, column: str) -> Column:
+    """True when ``column`` of ``df`` holds no NULL.
+
+    An uncorrelated ``EXISTS`` subquery: Spark runs it once, stopping at the
+    first NULL, and the plan stays lazy.
+    """
+    return ~df.filter(F.col(column).isNull()).exists()
 
 
 def null_aware_anti_join(df: DataFrame, keys: DataFrame, on: str, keys_on: str | None = None) -> DataFrame:
@@ -95,14 +99,12 @@ def null_aware_anti_join(df: DataFrame, keys: DataFrame, on: str, keys_on: str |
     One NULL among ``keys`` rejects every row; rows with a NULL key of their
     own never pass. Spark's native null-aware anti join broadcasts the right
     side whatever its size, so this runs an ordinary ``left_anti`` join and
-    settles the NULL case with a cheap guard query (one row at most comes
-    back to the driver).
+    settles the NULL case with a guard subquery (see :func:`no_nulls`).
     """
     right = keys_on or on
-    if has_null(keys, right):
-        return df.limit(0)
     right_keys = key_set(keys.select(F.col(right).alias(on)), on)
-    return df.filter(F.col(on).isNotNull()).join(right_keys, on, "left_anti").select(*df.columns)
+    guarded = df.filter(F.col(on).isNotNull() & no_nulls(keys, right))
+    return guarded.join(right_keys, on, "left_anti").select(*df.columns)
 
 
 def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Column | object]) -> DataFrame:

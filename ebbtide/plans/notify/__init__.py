@@ -18,7 +18,7 @@ from ebbtide.functions.calendar import cutoff, older_than, timestamp_minus_inter
 from ebbtide.functions.messages import format_affected_rows as affected_rows_message
 from ebbtide.operators.cascade import cascade_purge as cascade, derive_keys, removed_by_key, removed_counts
 from ebbtide.operators.purge import first_batch
-from ebbtide.operators.split import has_null, key_set, null_aware_anti_join as not_in, semi_join as in_keys
+from ebbtide.operators.split import key_set, no_nulls, null_aware_anti_join as not_in, semi_join as in_keys
 from ebbtide.plans.common import tables
 from ebbtide.plans.settings import (
     DEFAULT_AS_OF,
@@ -96,11 +96,8 @@ def capped_keys(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, protected:
     """Keys of one bounded pass: those of the first ``max_rows`` eligible details, oldest first."""
     f = _frames(spark, root)
     details, errors = f["notification_details"], f["notification_errors"]
-    eligible = details.filter(purgeable_detail(as_of, protected) & F.col(KEY).isNotNull())
-    if has_null(errors, KEY):
-        eligible = eligible.limit(0)
-    else:
-        eligible = eligible.join(key_set(errors, KEY), KEY, "left_anti")
+    eligible = details.filter(purgeable_detail(as_of, protected) & F.col(KEY).isNotNull() & no_nulls(errors, KEY))
+    eligible = eligible.join(key_set(errors, KEY), KEY, "left_anti")
     batch = first_batch(eligible.select("detail_id", KEY, "last_updated"), [F.col("last_updated").asc(), F.col("detail_id").asc()], max_rows)
     return batch.select(KEY).distinct()
 
