@@ -132,3 +132,11 @@ def test_rank_range_partitions_instead_of_one_window_per_group(spark, mid_dir):
     plan = _plan(audit.recency_rank(spark, mid_dir))
     assert "rangepartitioning(customer_id" in plan
     assert "BroadcastExchange" in plan
+
+
+def test_rank_branches_share_one_range_shuffle(spark, mid_dir):
+    df = audit.recency_rank(spark, mid_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert "ReusedExchange" in final
