@@ -9,9 +9,13 @@ from pyspark.sql import SparkSession
 from ebbtide.sources.tables import Tables
 
 
-def tables(spark: SparkSession, root: str) -> Tables:
-    """The retention tables stored under ``root``."""
-    return Tables(spark, root)
+def tables(spark: SparkSession, root) -> Tables:
+    """The retention tables under ``root``: a folder of ``{name}.parquet``, or a :class:`Tables` as given.
+
+    Pass ``Tables(spark, folder, pattern="{root}/{name}")`` (for example) when
+    tables are folders, such as an archive partitioned by archive date.
+    """
+    return root if isinstance(root, Tables) else Tables(spark, root)
 
 
 def sql_text(package_file: str, name: str) -> str:

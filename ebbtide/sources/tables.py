@@ -53,13 +53,22 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 @dataclass(frozen=True)
 class Tables:
-    """Named retention tables stored under one root."""
+    """Named retention tables stored under one root.
+
+    A table's location is ``pattern`` filled with the root and the name,
+    unless ``locations`` names it explicitly (for example an archive kept
+    elsewhere as a folder partitioned by archive date).
+    """
 
     spark: SparkSession
     root: str
     pattern: str = "{root}/{name}.parquet"
+    locations: tuple = ()
 
     def path(self, name: str) -> str:
+        explicit = dict(self.locations)
+        if name in explicit:
+            return explicit[name]
         return self.pattern.format(root=self.root.rstrip("/"), name=name)
 
     def read(self, name: str) -> DataFrame:

@@ -199,3 +199,27 @@ def test_drain_and_validation_writers(spark, small_dir, scratch_dir):
     archive.run_failed_capped_pass(spark, small_dir, f"{scratch_dir}/farch", f"{scratch_dir}/flive")
     removed = archive.archive_failed_logins_capped_pass(spark, small_dir).count()
     assert spark.read.parquet(f"{scratch_dir}/flive").count() == spark.read.parquet(f"{small_dir}/failed_logins.parquet").count() - removed
+
+
+def test_two_nightly_archive_runs_on_a_partitioned_archive(spark, small_dir, scratch_dir):
+    from ebbtide.plans.archive import archive_logins_result, run_archive_logins
+    from ebbtide.sources.tables import Tables
+
+    day1 = f"{scratch_dir}/day1"
+    spark.read.parquet(f"{small_dir}/logins.parquet").write.parquet(f"{day1}/logins")
+    archive_dir = f"{scratch_dir}/archive/login_archive"
+    spark.read.parquet(f"{small_dir}/login_archive.parquet").write.partitionBy("archive_date").parquet(archive_dir)
+    tables1 = Tables(spark, day1, locations=(("logins", f"{day1}/logins"), ("login_archive", archive_dir)))
+    first = run_archive_logins(spark, tables1, archive_dir, f"{scratch_dir}/day2/logins")
+    moved = first.moved.count()
+    archive_after = spark.read.parquet(archive_dir)
+    assert archive_after.count() == spark.read.parquet(f"{small_dir}/login_archive.parquet").count() + moved
+    tables2 = Tables(spark, day1, locations=(("logins", f"{scratch_dir}/day2/logins"), ("login_archive", archive_dir)))
+    again = archive_logins_result(spark, tables2)
+    assert again.moved.count() == 0
+    assert again.live.removed.count() == 0
+    nxt = archive_logins_result(spark, tables2, "2026-07-01 03:00:00")
+    ids = nxt.moved.select("login_id")
+    assert ids.count() == ids.distinct().count()
+    assert ids.join(archive_after.select("login_id"), "login_id", "left_semi").count() == 0
+
