@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.calendar import cutoff, older_than
@@ -168,7 +168,7 @@ def run_nightly(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_O
     stage, then a stage marker; the next job reads those written tables, so
     no job recomputes the ones before it. Archive jobs write only the rows
     they append (the archive is the list of its parts). Counts come from
-    the written tables. Rerunning into the same ``run_dir`` reuses every
+    the written tables (observed while writing). Rerunning into the same ``run_dir`` reuses every
     committed stage and redoes the rest in new attempt folders, so an
     interrupted run loses and repeats nothing; the inputs are never written.
     ``stop_after`` ends the run after that many jobs without a final commit.
@@ -194,8 +194,9 @@ def run_nightly(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_O
             for table, change in changes.items():
                 before = count_rows(state[table])
                 target = f"{folder}/{table}"
-                change.rows.write.mode("errorifexists").parquet(target)
-                written = count_rows(spark.read.parquet(target))
+                seen = Observation(f"{job}-{table}-{attempt}")
+                change.rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
+                written = int(seen.get["rows"])
                 if change.mode == "append":
                     marker.append((table, paths[table] + [target], written, 0, attempt))
                 else:
