@@ -25,6 +25,7 @@ from ebbtide.plans.common import tables
 from ebbtide.plans.notify import KEY, purgeable_detail
 from ebbtide.plans.settings import (
     DEFAULT_AS_OF,
+    EXPIRY_COLUMNS,
     FAILED_LOGIN_ARCHIVE_POLICY,
     LOGIN_ARCHIVE_POLICY,
     NOTIFICATION_ERROR_AGE,
@@ -195,7 +196,8 @@ def run_nightly(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_O
                 before = count_rows(state[table])
                 target = f"{folder}/{table}"
                 seen = Observation(f"{job}-{table}-{attempt}")
-                change.rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
+                rows = change.rows.sortWithinPartitions(EXPIRY_COLUMNS[table])
+                rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
                 written = int(seen.get["rows"])
                 if change.mode == "append":
                     marker.append((table, paths[table] + [target], written, 0, attempt))

@@ -22,6 +22,7 @@ from ebbtide.operators.split import key_set, no_nulls, null_aware_anti_join as n
 from ebbtide.plans.common import tables
 from ebbtide.plans.settings import (
     DEFAULT_AS_OF,
+    EXPIRY_COLUMNS,
     NOTIFICATION_DETAIL_AGE,
     NOTIFICATION_ERROR_AGE,
     NOTIFICATION_TABLES,
@@ -77,7 +78,8 @@ def run_cascade(spark: SparkSession, root: str, keys: DataFrame, run_dir: str) -
     keys = keys.persist()
     try:
         splits = cascade(_frames(spark, root), keys, KEY)
-        return write_tables({n: s.kept for n, s in splits.items()}, run_dir, [t.path(n) for n in NOTIFICATION_TABLES])
+        survivors = {n: s.kept for n, s in splits.items()}
+        return write_tables(survivors, run_dir, [t.path(n) for n in NOTIFICATION_TABLES], EXPIRY_COLUMNS)
     finally:
         keys.unpersist()
 

@@ -17,7 +17,7 @@ from ebbtide.operators.purge import apply_rule, budget_order, budgeted_purge as
 from ebbtide.operators.report import batch_report, split_counts, union_all
 from ebbtide.operators.split import Split, split_where, update_where
 from ebbtide.plans.common import tables
-from ebbtide.plans.settings import BATCH_ROWS, DEFAULT_AS_OF, MAX_PASSES, TTL_RULES
+from ebbtide.plans.settings import BATCH_ROWS, DEFAULT_AS_OF, EXPIRY_COLUMNS, MAX_PASSES, TTL_RULES
 from ebbtide.sources.schemas import SCHEMAS
 from ebbtide.sources.sinks import write_new, write_survivors, write_tables
 
@@ -85,7 +85,7 @@ def run_ttl_purge_all(spark: SparkSession, root: str, run_dir: str, as_of=DEFAUL
     """
     t = tables(spark, root)
     survivors = {name: apply_rule(t[name], TTL_RULES[name], as_of).kept for name in TTL_TABLES}
-    return write_tables(survivors, run_dir, [t.path(n) for n in TTL_TABLES])
+    return write_tables(survivors, run_dir, [t.path(n) for n in TTL_TABLES], EXPIRY_COLUMNS)
 
 
 def retention_volume_estimate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -65,3 +65,14 @@ TTL_RULES: dict[str, TtlRule] = {
 NOTIFICATION_DETAIL_AGE = Age(months=9)
 NOTIFICATION_ERROR_AGE = Age(years=1)
 NOTIFICATION_TABLES = ("notification_details", "notification_errors", "notification_requests")
+
+# The column each table is aged by; writers sort rows by it within each file so later age
+# filters can skip row groups by their min/max statistics.
+EXPIRY_COLUMNS = {
+    "logins": "login_date",
+    "failed_logins": "login_date",
+    **{name: rule.time_col for name, rule in TTL_RULES.items()},
+    "notification_details": "last_updated",
+    "notification_errors": "error_time",
+    "notification_requests": "requested_at",
+}

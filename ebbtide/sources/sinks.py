@@ -101,18 +101,25 @@ def write_archive_run(
     _sorted(survivors, sort_by).write.mode("errorifexists").parquet(survivors_path)
 
 
-def write_tables(outputs: Mapping[str, DataFrame], run_dir: str, sources: Iterable[str] = ()) -> dict[str, str]:
+def write_tables(
+    outputs: Mapping[str, DataFrame],
+    run_dir: str,
+    sources: Iterable[str] = (),
+    sort_by: Mapping[str, str] | None = None,
+) -> dict[str, str]:
     """Write several tables under ``run_dir`` and then a commit marker.
 
-    Each table lands in ``{run_dir}/{name}``. The marker is written last, so
-    a run that fails part-way leaves no marker and readers (see
+    Each table lands in ``{run_dir}/{name}``, sorted within its files by
+    ``sort_by[name]`` when given. The marker is written last, so a run that
+    fails part-way leaves no marker and readers (see
     :func:`committed_tables`) ignore it; the inputs stay untouched either way.
     """
     sources = list(sources)
+    order = dict(sort_by or {})
     assert_safe_destination(run_dir, sources)
     paths = {name: f"{run_dir.rstrip('/')}/{name}" for name in outputs}
     for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(paths[name])
+        _sorted(df, order.get(name) if order.get(name) in df.columns else None).write.mode("errorifexists").parquet(paths[name])
     spark = SparkSession.active()
     marker = spark.createDataFrame(sorted(paths.items()), "table_name string, path string")
     marker.coalesce(1).write.mode("errorifexists").json(f"{run_dir.rstrip('/')}/{COMMIT_MARKER}")
