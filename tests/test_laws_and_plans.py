@@ -140,3 +140,23 @@ def test_rank_branches_share_one_range_shuffle(spark, mid_dir):
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "isFinalPlan=true" in final
     assert "ReusedExchange" in final
+
+
+def test_archive_merge_is_repeatable(spark, odd_dir):
+    from ebbtide.operators.archive import flag_rows, merge_into_archive, to_archive_shape
+    from ebbtide.plans.settings import FAILED_LOGIN_ARCHIVE_POLICY
+
+    t = tables(spark, odd_dir)
+    archive = t["failed_login_archive"]
+    flagged = flag_rows(t["failed_logins"], FAILED_LOGIN_ARCHIVE_POLICY, "2026-06-30 03:00:00")
+    candidates = to_archive_shape(flagged.filter("surplus or aged").drop("surplus", "aged"), archive.columns, FAILED_LOGIN_ARCHIVE_POLICY, "2026-06-30 03:00:00")
+    once = merge_into_archive(archive, candidates, "login_id")
+    twice = merge_into_archive(once, candidates, "login_id")
+    assert bag(once.collect()) == bag(twice.collect())
+    assert bag(once.collect()) == bag(archive_upsert_rows(spark, odd_dir))
+
+
+def archive_upsert_rows(spark, root):
+    from ebbtide.plans.archive import archive_upsert
+
+    return archive_upsert(spark, root).collect()
