@@ -242,3 +242,18 @@ def run_load_and_validate_logins(spark: SparkSession, root: str, good_dest: str,
     write_new(checked.good, good_dest, [t.path("logins")])
     write_new(checked.quarantine, quarantine_dest, [t.path("logins")])
     return checked
+
+
+def service_account_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Logins per service account per day, to judge how many rows a trim should keep.
+
+    Service accounts are the customers the archive job exempts. Logins with
+    no date count under a NULL day.
+    """
+    from ebbtide.plans.settings import SERVICE_ACCOUNTS
+
+    logins = tables(spark, root)["logins"]
+    accounts = logins.filter(F.col("customer_id").isNotNull() & SERVICE_ACCOUNTS.predicate(F.col("customer_id")))
+    return accounts.groupBy("customer_id", F.to_date("login_date").alias("login_day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("logins")
+    )

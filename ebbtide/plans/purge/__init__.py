@@ -274,3 +274,39 @@ def run_ttl_purge(spark: SparkSession, root: str, dest: str, as_of=DEFAULT_AS_OF
     split = ttl(log, "creation_date", Age(days=90), as_of, inclusive=True, anchor="timestamp", where=F.col("transaction_type") == "SMS_MT")
     write_survivors(split, dest, [t.path("transaction_log")])
     return split
+
+
+def purge_forecast_week(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, nights: int = 7) -> DataFrame:
+    """Rows each TTL purge removes on each of the next ``nights`` nightly runs.
+
+    Night 1 runs at ``as_of`` and removes everything due then; each later
+    night removes the rows that became due since the night before. One pass
+    per table counts every night at once with conditional counts.
+    """
+    import datetime as _dt
+
+    from ebbtide.functions.calendar import as_of_text
+
+    start = _dt.datetime.fromisoformat(as_of_text(as_of))
+    t = tables(spark, root)
+    parts = []
+    for name in TTL_TABLES:
+        rule = TTL_RULES[name]
+        due = [is_due(rule, start + _dt.timedelta(days=d)) for d in range(nights)]
+        counts = []
+        for d in range(nights):
+            newly = due[d] if d == 0 else due[d] & ~due[d - 1]
+            counts.append(F.count(F.when(newly, 1)).cast("bigint").alias(f"n{d + 1}"))
+        row = t[name].agg(*counts)
+        stack = ", ".join(f"{d + 1}, date'{(start + _dt.timedelta(days=d)).date().isoformat()}', n{d + 1}" for d in range(nights))
+        parts.append(
+            row.selectExpr(f"stack({nights}, {stack}) as (night, run_date, rows_due)").select(
+                F.lit(name).alias("table_name"), F.col("night").cast("int"), "run_date", "rows_due"
+            )
+        )
+    return union_all(parts)
+
+
+def is_due(rule, as_of):
+    """A rule's predicate at ``as_of`` with NULL read as false."""
+    return F.coalesce(rule.predicate(as_of), F.lit(False))
