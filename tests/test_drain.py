@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 
 from ebbtide.plans.archive import archive_drain_to_completion
 
@@ -42,8 +43,9 @@ def simulate(logins: pd.DataFrame, archive: pd.DataFrame, max_passes: int = 200)
     return deleted
 
 
-def test_drain_matches_simulation(spark):
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+@pytest.mark.parametrize("data", ["sf0.001", "sf0.01", "odd"])
+def test_drain_matches_simulation(spark, data):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], data)
     logins = pd.read_parquet(f"{root}/logins.parquet")
     archive = pd.read_parquet(f"{root}/login_archive.parquet")
     want = simulate(logins, archive)
