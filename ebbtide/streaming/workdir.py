@@ -32,14 +32,23 @@ def work_dir(spark: SparkSession, purpose: str, explicit: str | None = None) ->
     root = checkpoint_root(spark)
     if not root:
         raise ValueError("set spark.checkpoint.dir (a shared folder) or pass a work folder explicitly")
-    spark.sparkContext.setCheckpointDir(root)
+    _use_for_checkpoints(spark, root)
     return f"{root.rstrip('/')}/ebbtide/{purpose}-{uuid.uuid4().hex}"
 
 
+def _use_for_checkpoints(spark: SparkSession, root: str) -> None:
+    # Classic sessions take the folder through the SparkContext; remote sessions
+    # have none and read spark.checkpoint.dir from the session conf instead.
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        pass
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` use the session's shared folder."""
     root = checkpoint_root(spark)
     if not root:
         raise ValueError("set spark.checkpoint.dir (a shared folder) to cut lineage between passes")
-    spark.sparkContext.setCheckpointDir(root)
+    _use_for_checkpoints(spark, root)
     return root
