@@ -160,3 +160,15 @@ def archive_upsert_rows(spark, root):
     from ebbtide.plans.archive import archive_upsert
 
     return archive_upsert(spark, root).collect()
+
+
+def test_cascade_key_set_and_guard_are_computed_once(spark, mid_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = notify.purge_notifications(spark, mid_dir)
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ReusedSubquery" in final
+    assert "ReusedExchange" in final
