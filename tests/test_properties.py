@@ -89,3 +89,40 @@ def test_ttl_split_is_whole_and_null_safe(spark, rows, inclusive):
     hit = Counter(r for r in rows if r[0] in (1, 2) and r[1] is not None and (r[1] <= limit if inclusive else r[1] < limit))
     assert Counter(map(tuple, split.removed.collect())) == hit
     assert Counter(map(tuple, split.kept.collect())) + hit == Counter(rows)
+
+
+NOTE_OLD = dt.datetime(2022, 1, 1)
+NOTE_NEW = dt.datetime(2024, 11, 1)
+
+
+@SETTINGS
+@given(
+    details=st.lists(
+        st.tuples(st.sampled_from([None, 1, 2, 3, 4]), st.sampled_from([NOTE_OLD, NOTE_NEW, None]), st.sampled_from(["standard", "protected", None])),
+        max_size=15,
+    ),
+    errors=st.lists(st.sampled_from([None, 1, 2, 3, 4]), max_size=4),
+    requests=st.sets(st.integers(1, 5)),
+)
+def test_notification_keys_match_brute_force(spark, details, errors, requests):
+    from ebbtide.functions.calendar import cutoff, older_than
+    from ebbtide.operators.cascade import derive_keys, removed_counts
+
+    as_of = "2024-11-30 03:00:00"
+    d = spark.createDataFrame(details, "notification_key bigint, last_updated timestamp_ntz, template_name string")
+    e = spark.createDataFrame([(k,) for k in errors], "notification_key bigint")
+    r = spark.createDataFrame([(k,) for k in sorted(requests)], "notification_key bigint")
+    stale = older_than(F.col("last_updated"), cutoff(as_of, Age(months=9), "timestamp"), True) & F.col("template_name").isNotNull() & ~F.col("template_name").isin("protected")
+    got = {row[0] for row in derive_keys(d, "notification_key", stale, e).collect()}
+    limit = dt.datetime(2024, 2, 29, 3)
+    if any(k is None for k in errors):
+        want = set()
+    else:
+        want = {k for k, t, tpl in details if k is not None and t is not None and t <= limit and tpl == "standard"} - set(errors)
+    assert got == want
+    counts = {row.table_name: row.rows_removed for row in removed_counts({"d": d, "e": e, "r": r}, derive_keys(d, "notification_key", stale, e), "notification_key").collect()}
+    assert counts == {
+        "d": sum(1 for k, _, _ in details if k in want),
+        "e": sum(1 for k in errors if k in want),
+        "r": sum(1 for k in requests if k in want),
+    }
