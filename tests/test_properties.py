@@ -126,3 +126,24 @@ def test_notification_keys_match_brute_force(spark, details, errors, requests):
         "e": sum(1 for k in errors if k in want),
         "r": sum(1 for k in requests if k in want),
     }
+
+
+@SETTINGS
+@given(
+    times=st.lists(st.one_of(st.none(), st.integers(0, 30)), min_size=0, max_size=60),
+    batch=st.integers(1, 7),
+    passes=st.integers(1, 4),
+)
+def test_budget_labels_match_brute_force(spark, times, batch, passes):
+    from ebbtide.operators.purge import budget_order, budgeted_purge
+
+    rows = [(i, None if t is None else BASE + dt.timedelta(days=t)) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "id int, t timestamp_ntz")
+    eligible = F.col("t") < F.lit("2022-06-20").cast("timestamp_ntz")
+    split = budgeted_purge(df, eligible, budget_order(df, "t", ["id"]), batch, passes, lead="t")
+    limit = dt.datetime(2022, 6, 20)
+    ordered = sorted((t, i) for i, t in rows if t is not None and t < limit)
+    want = {i: (p // batch) + 1 for p, (_, i) in enumerate(ordered[: batch * passes])}
+    got = {r.id: r.batch for r in split.removed.collect()}
+    assert got == want
+    assert sorted(r.id for r in split.kept.collect()) == sorted(i for i, _ in rows if i not in want)
