@@ -147,3 +147,23 @@ def test_budget_labels_match_brute_force(spark, times, batch, passes):
     got = {r.id: r.batch for r in split.removed.collect()}
     assert got == want
     assert sorted(r.id for r in split.kept.collect()) == sorted(i for i, _ in rows if i not in want)
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from([None, 1, 2]), st.one_of(st.none(), st.integers(0, 5)), st.sampled_from([None, "a", "b"])),
+        max_size=40,
+    ),
+    k=st.integers(1, 12),
+)
+def test_capped_batch_delete_matches_bag_difference(spark, rows, k):
+    from ebbtide.operators.purge import drop_first_rows
+
+    df = spark.createDataFrame(rows, "a int, t int, s string")
+    eligible = F.col("t") < 4
+    cols = ["t", "a", "s"]
+    batch = df.filter(eligible).orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(k)
+    want = Counter(map(tuple, df.exceptAll(batch).collect()))
+    got = Counter(map(tuple, drop_first_rows(df, eligible, cols, k).select("a", "t", "s").collect()))
+    assert got == want
