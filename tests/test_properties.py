@@ -167,3 +167,16 @@ def test_capped_batch_delete_matches_bag_difference(spark, rows, k):
     want = Counter(map(tuple, df.exceptAll(batch).collect()))
     got = Counter(map(tuple, drop_first_rows(df, eligible, cols, k).select("a", "t", "s").collect()))
     assert got == want
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.none(), st.integers(-5, 5)), max_size=80), parts=st.integers(1, 9))
+def test_positions_match_sorted_order(spark, values, parts):
+    from ebbtide.operators.ranking import rank_within_groups
+
+    rows = list(enumerate(values))
+    df = spark.createDataFrame(rows, "id int, v int").repartition(3)
+    order = [F.col("v").desc_nulls_first(), F.col("id").asc()]
+    got = {r.id: r.pos for r in rank_within_groups(df, [], order, "pos", parts).collect()}
+    ranked = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0]))
+    assert got == {i: p for p, (i, _) in enumerate(ranked, start=1)}
