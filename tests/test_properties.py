@@ -180,3 +180,40 @@ def test_positions_match_sorted_order(spark, values, parts):
     got = {r.id: r.pos for r in rank_within_groups(df, [], order, "pos", parts).collect()}
     ranked = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0]))
     assert got == {i: p for p, (i, _) in enumerate(ranked, start=1)}
+
+
+@SETTINGS
+@given(
+    live=st.lists(st.tuples(st.integers(1, 8), st.sampled_from([None, 10, 11])), max_size=6, unique_by=lambda r: r[0]),
+    archived=st.lists(st.tuples(st.integers(1, 12), st.sampled_from([None, 10, 11]), st.integers(0, 2)), max_size=12),
+)
+def test_login_history_matches_brute_force(spark, live, archived):
+    import tempfile
+
+    from ebbtide.plans.audit import login_history_union
+    from ebbtide.sources.schemas import SCHEMAS
+
+    root = tempfile.mkdtemp(prefix="ebbtide-history-")
+    when = dt.datetime(2024, 1, 1)
+
+    def full(rows, schema):
+        df = spark.createDataFrame(rows, ", ".join(f"{n} {t}" for n, t in schema_cols(rows)))
+        return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def schema_cols(rows):
+        return [("login_id", "bigint"), ("customer_id", "bigint"), ("login_date", "timestamp_ntz")] + (
+            [("archive_date", "date")] if rows and len(rows[0]) == 4 else []
+        )
+
+    live_rows = [(i, c, when + dt.timedelta(days=i)) for i, c in live]
+    arch_rows = [(i, c, when + dt.timedelta(days=i + 100 * d), dt.date(2024, 6, 1) + dt.timedelta(days=d)) for i, c, d in archived]
+    full(live_rows, SCHEMAS["logins"]).write.parquet(f"{root}/logins.parquet")
+    arch = spark.createDataFrame(arch_rows, "login_id bigint, customer_id bigint, login_date timestamp_ntz, archive_date date")
+    arch.select(*[F.col(f.name) if f.name in arch.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["login_archive"].fields]).write.parquet(f"{root}/login_archive.parquet")
+    got = {r.login_id: (r.customer_id, r.login_date, r.source) for r in login_history_union(spark, root).collect()}
+    want = {i: (c, t, "live") for i, c, t in live_rows}
+    for i in {r[0] for r in arch_rows} - set(want):
+        copies = [r for r in arch_rows if r[0] == i]
+        best = max(copies, key=lambda r: (r[3], r[1] is not None, r[1] or 0, r[2]))
+        want[i] = (best[1], best[2], "archive")
+    assert got == want
