@@ -172,3 +172,10 @@ def test_cascade_key_set_and_guard_are_computed_once(spark, mid_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "ReusedSubquery" in final
     assert "ReusedExchange" in final
+
+
+def test_forecast_nights_add_up_to_the_last_night(spark, odd_dir):
+    forecast = purge.purge_forecast_week(spark, odd_dir)
+    totals = {r.table_name: r.total for r in forecast.groupBy("table_name").agg(F.sum("rows_due").alias("total")).collect()}
+    for name in TTL_RULES:
+        assert totals[name] == purge.purge_split(spark, odd_dir, name, "2026-07-06 03:00:00").removed.count(), name
