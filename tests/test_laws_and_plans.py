@@ -179,3 +179,14 @@ def test_forecast_nights_add_up_to_the_last_night(spark, odd_dir):
     totals = {r.table_name: r.total for r in forecast.groupBy("table_name").agg(F.sum("rows_due").alias("total")).collect()}
     for name in TTL_RULES:
         assert totals[name] == purge.purge_split(spark, odd_dir, name, "2026-07-06 03:00:00").removed.count(), name
+
+
+def test_report_batches_add_up(spark, odd_dir):
+    report = purge.retention_report(spark, odd_dir).collect()
+    removed = {r.table_name: r.rows_removed for r in purge.ttl_purge_all(spark, odd_dir).collect()}
+    for name, n in removed.items():
+        rows = sorted((r for r in report if r.table_name == name), key=lambda r: r.batch)
+        assert rows[-1].running_total == min(n, 200_000)
+        assert sum(r.rows_removed for r in rows) == min(n, 200_000)
+        assert all(r.rows_removed == 1000 for r in rows[:-1])
+        assert rows[-1].batches == len(rows) or (n == 0 and rows[-1].batch == 0)
