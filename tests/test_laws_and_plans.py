@@ -190,3 +190,14 @@ def test_report_batches_add_up(spark, odd_dir):
         assert sum(r.rows_removed for r in rows) == min(n, 200_000)
         assert all(r.rows_removed == 1000 for r in rows[:-1])
         assert rows[-1].batches == len(rows) or (n == 0 and rows[-1].batch == 0)
+
+
+def test_integrity_counts_agree_with_plain_counts(spark, odd_dir):
+    t = tables(spark, odd_dir)
+    rows = {r.table_name: r for r in audit.archive_integrity_check(spark, odd_dir).collect()}
+    for archive_name in ("login_archive", "failed_login_archive"):
+        archive = t[archive_name]
+        r = rows[archive_name]
+        assert r.archive_rows == archive.count()
+        assert r.identical_extra_rows == archive.count() - archive.distinct().count()
+        assert r.repeated_ids == archive.groupBy("login_id").count().filter("count > 1").count()
