@@ -201,3 +201,10 @@ def test_integrity_counts_agree_with_plain_counts(spark, odd_dir):
         assert r.archive_rows == archive.count()
         assert r.identical_extra_rows == archive.count() - archive.distinct().count()
         assert r.repeated_ids == archive.groupBy("login_id").count().filter("count > 1").count()
+
+
+def test_customer_summary_agrees_with_preview(spark, odd_dir):
+    summary = audit.customer_retention_summary(spark, odd_dir).agg(F.sum("surplus").alias("s"), F.sum("aged").alias("a")).collect()[0]
+    preview = archive.retention_preview(spark, odd_dir).filter(F.col("customer_id").isNotNull())
+    assert summary.s == preview.filter("surplus").count()
+    assert summary.a == preview.filter("aged").count()
