@@ -208,3 +208,8 @@ def test_customer_summary_agrees_with_preview(spark, odd_dir):
     preview = archive.retention_preview(spark, odd_dir).filter(F.col("customer_id").isNotNull())
     assert summary.s == preview.filter("surplus").count()
     assert summary.a == preview.filter("aged").count()
+
+
+def test_service_activity_counts_every_service_login(spark, odd_dir):
+    total = audit.service_account_activity(spark, odd_dir).agg(F.sum("logins")).collect()[0][0] or 0
+    assert total == tables(spark, odd_dir)["logins"].filter(F.col("customer_id") >= 7_000_000_000).count()
