@@ -213,3 +213,9 @@ def test_customer_summary_agrees_with_preview(spark, odd_dir):
 def test_service_activity_counts_every_service_login(spark, odd_dir):
     total = audit.service_account_activity(spark, odd_dir).agg(F.sum("logins")).collect()[0][0] or 0
     assert total == tables(spark, odd_dir)["logins"].filter(F.col("customer_id") >= 7_000_000_000).count()
+
+
+def test_distinct_key_copies_add_up_to_the_archive(spark, odd_dir):
+    copies = audit.distinct_keys(spark, odd_dir)
+    assert copies.agg(F.sum("copies")).collect()[0][0] == tables(spark, odd_dir)["login_archive"].count()
+    assert copies.count() == copies.select("login_id").distinct().count()
