@@ -219,3 +219,10 @@ def test_distinct_key_copies_add_up_to_the_archive(spark, odd_dir):
     copies = audit.distinct_keys(spark, odd_dir)
     assert copies.agg(F.sum("copies")).collect()[0][0] == tables(spark, odd_dir)["login_archive"].count()
     assert copies.count() == copies.select("login_id").distinct().count()
+
+
+def test_union_sweeps_match_preview_flags(spark, odd_dir):
+    sweeps = archive.union_sweeps(spark, odd_dir)
+    preview = archive.retention_preview(spark, odd_dir)
+    assert sweeps.filter("sweep = 'surplus'").count() == preview.filter("surplus").count()
+    assert sweeps.filter("sweep = 'aged'").count() == preview.filter("aged").count()
