@@ -226,3 +226,11 @@ def test_union_sweeps_match_preview_flags(spark, odd_dir):
     preview = archive.retention_preview(spark, odd_dir)
     assert sweeps.filter("sweep = 'surplus'").count() == preview.filter("surplus").count()
     assert sweeps.filter("sweep = 'aged'").count() == preview.filter("aged").count()
+
+
+def test_backlog_rows_due_equal_purge_counts(spark, odd_dir):
+    backlog = {r.table_name: r for r in purge.retention_backlog(spark, odd_dir).collect()}
+    counts = {r.table_name: r.rows_removed for r in purge.ttl_purge_all(spark, odd_dir).collect()}
+    for name, n in counts.items():
+        assert backlog[name].rows_due == n
+        assert backlog[name].batches_needed == -(-n // 1000)
