@@ -117,15 +117,19 @@ def _stretched(min_bytes: int, size: int):
 def _judge(strings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Strings that are repeated, and those still open, each kind of open place with one example of all that it may equal."""
     spark = strings.sparkSession
-    cores = strings.groupBy("core").agg(F.count("*").alias("c")).where("c > 1").select("core")
-    strings.join(cores, "core", "left_semi").write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        # A join whose sides both come straight from a shuffle can split a piece that very many texts share.
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    cores = stored(strings.groupBy("core").agg(F.count("*").alias("c")).where("c > 1").select("core"), "cores")
+    shared = stored(strings.join(cores, "core", "left_semi"), "shared")
     kinds = shared.groupBy("core", "whole").agg(F.count("*").alias("c"), F.min(F.struct("row", "start", "n", "anchor")).alias("one"), F.bool_or("judged").alias("judged"))
-    kinds.write.parquet(f"{folder}/kinds")
-    kinds = spark.read.parquet(f"{folder}/kinds")
+    kinds = stored(kinds, "kinds")
     repeated = shared.where("judged").join(kinds.where("c > 1").select("core", "whole"), ["core", "whole"], "left_semi").select("row", "start", "n")
     unsure = F.col("judged") & (F.col("c") == 1)
-    still = kinds.where(unsure).select("core").distinct()
+    still = stored(kinds.where(unsure).select("core").distinct(), "open")
     return repeated, kinds.join(still, "core", "left_semi").select("one.*", unsure.alias("judged"))
 
 
