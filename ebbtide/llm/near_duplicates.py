@@ -267,7 +267,9 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shing
     found = components(first.union(confirm(apart)), f"{folder}/links")
 
     named = sets.join(found.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    heads = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Written first, so that the join below can split a component with very many members.
+    named.groupBy("component").agg(F.min("doc_id").alias("component_id")).write.parquet(f"{folder}/heads")
+    heads = spark.read.parquet(f"{folder}/heads")
     named = named.join(heads, "component").select("set_id", "component_id")
     out = described.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
