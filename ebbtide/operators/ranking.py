@@ -25,9 +25,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 _PID = "_ebb_pid"
 _LOCAL = "_ebb_local"
@@ -140,6 +142,37 @@ def _numbering(group_cols: list[str], emit_rows: bool):
     return run
 
 
+def _number_rows(group_cols: list[str]):
+    """Append each row's number to Arrow batches; all other columns pass through as they are."""
+    run = _numbering(group_cols, True)
+
+    def numbered(batches):
+        held = []
+
+        def frames():
+            for batch in batches:
+                if batch.num_rows:
+                    held.append(batch)
+                    yield batch.select([*group_cols, _PID]).to_pandas()
+
+        for frame in run(frames()):
+            batch = held.pop()
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(frame[_LOCAL])], names=[*batch.schema.names, _LOCAL])
+
+    return numbered
+
+
+def _count_edges(group_cols: list[str], schema: T.StructType):
+    """Row counts of a partition's first and last group, from the same columns."""
+    run, arrow_schema = _numbering(group_cols, False), to_arrow_schema(schema)
+
+    def counted(batches):
+        for frame in run(batch.select([*group_cols, _PID]).to_pandas() for batch in batches):
+            yield pa.RecordBatch.from_pandas(frame, schema=arrow_schema, preserve_index=False)
+
+    return counted
+
+
 def rank_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -166,14 +199,14 @@ def rank_within_groups(
     )
 
     rows_schema = T.StructType(list(ranged.schema.fields) + [T.StructField(_LOCAL, T.LongType(), False)])
-    numbered = ranged.mapInPandas(_numbering(group_cols, True), rows_schema)
+    numbered = ranged.mapInArrow(_number_rows(group_cols), rows_schema)
 
     group_fields = [ranged.schema[c] for c in group_cols]
     edge_schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in group_fields]
         + [T.StructField(_PID, T.IntegerType(), False), T.StructField(_COUNT, T.LongType(), False)]
     )
-    edges = ranged.mapInPandas(_numbering(group_cols, False), edge_schema)
+    edges = ranged.mapInArrow(_count_edges(group_cols, edge_schema), edge_schema)
     earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = edges.select(*group_cols, _PID, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_BEFORE))
     # At most two offset rows per range partition: a bound fixed by n, not by the data.
@@ -193,9 +226,9 @@ def number_in_place(df: DataFrame, col: str = "row_number") -> DataFrame:
     """
     tagged = df.withColumn(_PID, F.spark_partition_id())
     rows_schema = T.StructType(list(tagged.schema.fields) + [T.StructField(_LOCAL, T.LongType(), False)])
-    numbered = tagged.mapInPandas(_numbering([], True), rows_schema)
+    numbered = tagged.mapInArrow(_number_rows([]), rows_schema)
     edge_schema = T.StructType([T.StructField(_PID, T.IntegerType(), False), T.StructField(_COUNT, T.LongType(), False)])
-    edges = tagged.mapInPandas(_numbering([], False), edge_schema)
+    edges = tagged.mapInArrow(_count_edges([], edge_schema), edge_schema)
     earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     # One row per input partition: a bound fixed by the partition count.
     offsets = edges.select(_PID, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_BEFORE))

@@ -171,8 +171,9 @@ def notification_orphans(spark: SparkSession, root: str) -> DataFrame:
     requests = f["notification_requests"].select(KEY)
     parts = []
     for child in ("notification_details", "notification_errors"):
-        orphans = f[child].filter(F.col(KEY).isNotNull()).join(requests, KEY, "left_anti")
-        per_key = orphans.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
+        # Counted per key before the join, so a request with very many rows is one row in it.
+        counts = f[child].filter(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
+        per_key = counts.join(requests, KEY, "left_anti")
         parts.append(
             per_key.agg(
                 F.lit(child).alias("table_name"),

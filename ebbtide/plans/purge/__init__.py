@@ -20,9 +20,13 @@ from ebbtide.plans.common import tables
 from ebbtide.plans.settings import BATCH_ROWS, DEFAULT_AS_OF, EXPIRY_COLUMNS, MAX_PASSES, TTL_RULES
 from ebbtide.sources.schemas import SCHEMAS
 from ebbtide.sources.sinks import write_new, write_survivors, write_tables
+from ebbtide.streaming.workdir import work_dir
 
 TTL_TABLES = tuple(TTL_RULES)
 
+#: Passes of a run that nothing ends but the data.
+NO_END = 1 << 40
+
 
 def purge_split(spark: SparkSession, root: str, table: str, as_of=DEFAULT_AS_OF) -> Split:
     """Split one TTL table by its rule: survivors and expired rows."""
@@ -94,8 +98,9 @@ def retention_volume_estimate(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
     The count is exact: each rule is a pushed-down filter over two or three
     columns, cheap enough that sampling would save little and cost accuracy.
     """
-    counts = ttl_purge_all(spark, root, as_of)
-    return counts.select("table_name", F.col("rows_removed").cast("double").alias("estimated_rows"))
+    t = tables(spark, root)
+    due = lambda name: t[name].filter(TTL_RULES[name].predicate(as_of))
+    return union_all([due(name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("double").alias("estimated_rows")) for name in TTL_TABLES])
 
 
 def retention_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, batch: int = BATCH_ROWS, max_passes: int = MAX_PASSES) -> DataFrame:
@@ -180,28 +185,47 @@ def run_statement(
     target: str,
     where: str,
     batch: int = BATCH_ROWS,
-    max_passes: int = MAX_PASSES,
+    max_passes: int | None = None,
 ) -> Split:
-    """A user-supplied delete, ``DELETE FROM target WHERE <where>``, run as budgeted passes.
+    """A user-supplied delete, ``DELETE FROM target WHERE <where>``, repeated until nothing matches.
 
     The condition is Spark SQL and may read any table under ``root`` by
-    name (the tables it names are registered as temporary views). Passes repeat until
-    nothing matches or the budget ends; here that is one set-based job in
-    which each removed row carries the ``pass`` that would delete it (oldest
-    ``batch`` rows by all columns first).
+    name (the tables it names are registered as temporary views). A condition
+    that does not read ``target`` is one set-based job in which each removed
+    row carries the ``pass`` that would delete it (the first ``batch`` rows by
+    all columns first). One that reads ``target`` is evaluated again on what
+    each pass leaves, and every pass is written to the shared work folder.
+    ``max_passes`` ends the run early; by default nothing does.
     """
     t = tables(spark, root)
     named = {target} | {n for n in SCHEMAS if re.search(rf"\b{n}\b", where)}
     for name in sorted(named):
         t[name].createOrReplaceTempView(name)
-    matched = spark.sql(f"SELECT * FROM {target} WHERE {where}")
     table = t[target]
+    if re.search(rf"\b{target}\b(?!\s*\.)", where):
+        return _repeat_statement(table, target, where, max_passes)
+    matched = spark.sql(f"SELECT * FROM {target} WHERE {where}")
     order = [F.col(c).asc_nulls_first() for c in table.columns]
-    labelled, _ = label_batches(matched, order, batch, max_passes, "pass", lead=table.columns[0], lead_nulls_first=True)
+    labelled, _ = label_batches(matched, order, batch, NO_END if max_passes is None else max_passes, "pass", lead=table.columns[0], lead_nulls_first=True)
     kept = table.exceptAll(labelled.drop("pass"))
     return Split(kept=kept, removed=labelled)
 
 
+def _repeat_statement(table: DataFrame, target: str, where: str, max_passes: int | None) -> Split:
+    """Delete what matches, again and again, each time from what the last pass left."""
+    spark = table.sparkSession
+    folder, kept, done = work_dir(spark, "statement"), table, 0
+    removed = table.limit(0).withColumn("pass", F.lit(0))
+    while max_passes is None or done < max_passes:
+        kept.createOrReplaceTempView(target)
+        spark.sql(f"SELECT *, {done + 1} AS pass FROM {target} WHERE {where}").write.parquet(f"{folder}/removed/{done}")
+        gone = spark.read.parquet(f"{folder}/removed/{done}")
+        if gone.isEmpty():
+            break
+        kept.exceptAll(gone.drop("pass")).write.parquet(f"{folder}/kept/{done}")
+        kept, done = spark.read.parquet(f"{folder}/kept/{done}"), done + 1
+        removed = spark.read.parquet(*(f"{folder}/removed/{i}" for i in range(done)))
+    return Split(kept=kept, removed=removed)
 
 
 def run_retention_script(

@@ -1,5 +1,5 @@
--- Live logins that already have an archive copy, each with the pass (1000 rows per pass, at most
--- 200 passes, ordered by every column) that deletes it.
+-- Live logins that already have an archive copy, each with the pass (1000 rows per pass,
+-- ordered by every column) that deletes it.
 WITH m AS (SELECT * FROM logins WHERE login_id IN (SELECT login_id FROM login_archive)),
 p AS (
     SELECT *, row_number() OVER (
@@ -12,4 +12,4 @@ p AS (
 SELECT login_id, customer_id, contract_identity, contract_type_id, key_access_value, key_access_type_id,
        ext_system_id, login_date, logout_date, provider_id, login_type_id, api_key,
        CAST(ceil(pos / 1000.0) AS INTEGER) AS pass
-FROM p WHERE pos <= 200000
+FROM p
