@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("nightly", help="run or resume the nightly retention run")
     run.add_argument("--root", required=True, help="folder holding the tables")
     run.add_argument("--run-dir", required=True, help="folder for this run's outputs")
-    run.add_argument("--as-of", default=DEFAULT_AS_OF, help="run instant, YYYY-MM-DD HH:MM:SS")
+    run.add_argument("--as-of", required=True, help="run instant, YYYY-MM-DD HH:MM:SS")
     pre = sub.add_parser("preview", help="show what the jobs would remove, writing nothing")
     pre.add_argument("--root", required=True)
     pre.add_argument("--as-of", default=DEFAULT_AS_OF)

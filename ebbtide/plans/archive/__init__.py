@@ -29,7 +29,7 @@ from ebbtide.operators.archive import (
     to_archive_shape,
 )
 from ebbtide.operators.split import Split, split_where
-from ebbtide.plans.common import tables
+from ebbtide.plans.common import tables, whole_tables
 from ebbtide.plans.settings import (
     CAPPED_PASS,
     DEFAULT_AS_OF,
@@ -75,11 +75,11 @@ def run_archive_logins(
     exempt: Exemption = SERVICE_ACCOUNTS,
 ) -> ArchiveResult:
     """Run the login archive job: append to ``archive_dest``, then write survivors to ``survivors_dest``."""
-    t = tables(spark, root)
-    result = archive_logins_result(spark, root, as_of, exempt, materialize=True)
+    t = whole_tables(spark, root)
+    result = archive_logins_result(spark, t, as_of, exempt, materialize=True)
     try:
         write_archive_run(
-            result.moved, result.live.kept, archive_dest, survivors_dest, [t.path("logins"), t.path("login_archive")], sort_by="login_date"
+            result.moved, result.live.kept, archive_dest, survivors_dest, t.path("logins"), t.path("login_archive"), "login_id", sort_by="login_date"
         )
     finally:
         release(result)
@@ -102,15 +102,17 @@ def archive_failed_logins(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
 
 def run_archive_failed_logins(spark: SparkSession, root: str, archive_dest: str, survivors_dest: str, as_of=DEFAULT_AS_OF) -> ArchiveResult:
     """Run the failed-login archive job with ordered writes."""
-    t = tables(spark, root)
-    result = archive_failed_logins_result(spark, root, as_of, materialize=True)
+    t = whole_tables(spark, root)
+    result = archive_failed_logins_result(spark, t, as_of, materialize=True)
     try:
         write_archive_run(
             result.moved,
             result.live.kept,
             archive_dest,
             survivors_dest,
-            [t.path("failed_logins"), t.path("failed_login_archive")],
+            t.path("failed_logins"),
+            t.path("failed_login_archive"),
+            "login_id",
             sort_by="login_date",
         )
     finally:
@@ -314,7 +316,7 @@ def aged_rows(df: DataFrame, as_of, age: Age = Age(years=1)) -> DataFrame:
 
 def run_trim_listed_accounts(spark: SparkSession, root: str, dest: str, accounts: Exemption = SERVICE_ACCOUNTS) -> Split:
     """Trim the listed accounts: write the surviving logins to ``dest``."""
-    t = tables(spark, root)
+    t = whole_tables(spark, root)
     split = trim_split(t["logins"], accounts)
     write_survivors(split, dest, [t.path("logins")])
     return split
@@ -324,7 +326,7 @@ def run_reconcile_archived(spark: SparkSession, root: str, dest: str, as_of=DEFA
     """Delete live logins already archived today: write the surviving logins to ``dest``."""
     from ebbtide.operators.archive import reconcile_archived as reconcile
 
-    t = tables(spark, root)
+    t = whole_tables(spark, root)
     split = reconcile(t["logins"], t["login_archive"], "login_id", as_of=as_of)
     write_survivors(split, dest, [t.path("logins"), t.path("login_archive")])
     return split
@@ -334,7 +336,7 @@ def run_delete_by_keys(spark: SparkSession, root: str, dest: str) -> Split:
     """Delete live logins whose id is anywhere in the archive: write the survivors to ``dest``."""
     from ebbtide.operators.split import delete_by_keys as by_keys
 
-    t = tables(spark, root)
+    t = whole_tables(spark, root)
     split = by_keys(t["logins"], t["login_archive"].filter(F.col("login_id").isNotNull()), "login_id")
     write_survivors(split, dest, [t.path("logins"), t.path("login_archive")])
     return split
@@ -342,17 +344,17 @@ def run_delete_by_keys(spark: SparkSession, root: str, dest: str) -> Split:
 
 def run_capped_pass(spark: SparkSession, root: str, archive_dest: str, live_dest: str, as_of=DEFAULT_AS_OF) -> None:
     """One bounded login archive pass: append its rows to ``archive_dest``, then write live logins to ``live_dest``."""
-    t = tables(spark, root)
+    t = whole_tables(spark, root)
     step = capped_pass(t["logins"], t["login_archive"], LOGIN_ARCHIVE_POLICY, as_of, CAPPED_PASS)
-    write_archive_run(step.appended, step.live, archive_dest, live_dest, [t.path("logins"), t.path("login_archive")])
+    write_archive_run(step.appended, step.live, archive_dest, live_dest, t.path("logins"), t.path("login_archive"), "login_id")
 
 
 def run_archive_then_purge(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, str]:
     """Archive logins, purge the grown archive, and commit surviving logins and archive rows together."""
     from ebbtide.sources.sinks import write_tables
 
-    t = tables(spark, root)
-    result = archive_logins_result(spark, root, as_of)
+    t = whole_tables(spark, root)
+    result = archive_logins_result(spark, t, as_of)
     purged = split_where(result.archive, TTL_RULES["login_archive"].predicate(as_of))
     outputs = {"logins": result.live.kept, "login_archive": purged.kept}
     return write_tables(outputs, run_dir, [t.path("logins"), t.path("login_archive")])
@@ -367,7 +369,7 @@ def run_archive_drain(spark: SparkSession, root: str, run_dir: str, as_of=DEFAUL
     """
     from ebbtide.sources.sinks import write_tables
 
-    t = tables(spark, root)
+    t = whole_tables(spark, root)
     live, archive = t["logins"], t["login_archive"]
     policy = LOGIN_ARCHIVE_POLICY
     state = drain_state(live, archive, policy, as_of, CAPPED_PASS, max_passes)
@@ -381,6 +383,6 @@ def run_archive_drain(spark: SparkSession, root: str, run_dir: str, as_of=DEFAUL
 
 def run_failed_capped_pass(spark: SparkSession, root: str, archive_dest: str, live_dest: str, as_of=DEFAULT_AS_OF) -> None:
     """One bounded failed-login archive pass: append its rows, then write the remaining failed logins."""
-    t = tables(spark, root)
+    t = whole_tables(spark, root)
     step = capped_pass(t["failed_logins"], t["failed_login_archive"], FAILED_LOGIN_ARCHIVE_POLICY, as_of, CAPPED_PASS)
-    write_archive_run(step.appended, step.live, archive_dest, live_dest, [t.path("failed_logins"), t.path("failed_login_archive")])
+    write_archive_run(step.appended, step.live, archive_dest, live_dest, t.path("failed_logins"), t.path("failed_login_archive"), "login_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,11 @@ def tables(spark: SparkSession, root) -> Tables:
     return root if isinstance(root, Tables) else Tables(spark, root)
 
 
+def whole_tables(spark: SparkSession, root) -> Tables:
+    """As :func:`tables`, for jobs that rewrite a table: reading one with undeclared columns fails, since they would be lost."""
+    return replace(tables(spark, root), whole=True)
+
+
 def sql_text(package_file: str, name: str) -> str:
     """Text of ``name.sql`` stored beside a plan module."""
     return (Path(package_file).parent / f"{name}.sql").read_text()

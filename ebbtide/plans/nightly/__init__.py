@@ -21,7 +21,7 @@ from ebbtide.operators.cascade import cascade_purge, derive_keys
 from ebbtide.operators.purge import apply_rule
 from ebbtide.operators.report import job_row, union_all
 from ebbtide.plans.archive import trim_split
-from ebbtide.plans.common import tables
+from ebbtide.plans.common import tables, whole_tables
 from ebbtide.plans.notify import KEY, purgeable_detail
 from ebbtide.plans.settings import (
     DEFAULT_AS_OF,
@@ -33,7 +33,7 @@ from ebbtide.plans.settings import (
     TTL_RULES,
 )
 from ebbtide.sources.schemas import SCHEMAS
-from ebbtide.sources.sinks import assert_safe_destination, count_rows
+from ebbtide.sources.sinks import assert_safe_destination, count_rows, exists, qualified
 
 TTL_JOBS = (
     ("purge_login_archive", "login_archive"),
@@ -162,6 +162,16 @@ def _read_paths(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
+def _pin_run(spark: SparkSession, base: str, as_of, inputs: list[str]) -> None:
+    """Store a run's instant and inputs when it first starts; refuse to resume it with others."""
+    schema, place = "as_of string, inputs array<string>", f"{base}/_run"
+    stored = spark.read.schema(schema).json(place).collect() if exists(place) else []
+    if not stored:
+        spark.createDataFrame([(str(as_of), inputs)], schema).coalesce(1).write.mode("append").json(place)
+    elif (stored[0]["as_of"], stored[0]["inputs"]) != (str(as_of), inputs):
+        raise ValueError(f"the run under {base} started as of {stored[0]['as_of']} on {stored[0]['inputs']}; resume it with the same")
+
+
 def run_nightly(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_OF, stop_after: int | None = None) -> dict[str, list[str]]:
     """Run the nightly jobs as durable stages under ``run_dir`` and commit the run.
 
@@ -172,13 +182,18 @@ def run_nightly(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_O
     the written tables (observed while writing). Rerunning into the same ``run_dir`` reuses every
     committed stage and redoes the rest in new attempt folders, so an
     interrupted run loses and repeats nothing; the inputs are never written.
+    A run keeps the ``as_of`` and inputs it started with: resuming it with
+    others is refused.
     ``stop_after`` ends the run after that many jobs without a final commit.
     Returns the final locations (lists of parts) of every table and of the
     report once the run commits.
     """
-    t = tables(spark, root)
+    t = whole_tables(spark, root)
     base = run_dir.rstrip("/")
     assert_safe_destination(base, [t.path(n) for n in SCHEMAS])
+    for name in SCHEMAS:
+        t.read(name)  # fails before any write if a table is not as declared
+    _pin_run(spark, base, as_of, [qualified(t.path(n)) for n in SCHEMAS])
     paths = {name: [t.path(name)] for name in SCHEMAS}
     report = []
     for index, (job, step) in enumerate(JOBS, start=1):

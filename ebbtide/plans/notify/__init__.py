@@ -19,7 +19,7 @@ from ebbtide.functions.messages import format_affected_rows as affected_rows_mes
 from ebbtide.operators.cascade import cascade_purge as cascade, derive_keys, removed_by_key, removed_counts
 from ebbtide.operators.purge import first_batch
 from ebbtide.operators.split import key_set, no_nulls, null_aware_anti_join as not_in, semi_join as in_keys
-from ebbtide.plans.common import tables
+from ebbtide.plans.common import tables, whole_tables
 from ebbtide.plans.settings import (
     DEFAULT_AS_OF,
     EXPIRY_COLUMNS,
@@ -74,10 +74,10 @@ def run_cascade(spark: SparkSession, root: str, keys: DataFrame, run_dir: str) -
 
     The key set is materialized once (persisted) and drives every delete.
     """
-    t = tables(spark, root)
+    t = whole_tables(spark, root)
     keys = keys.persist()
     try:
-        splits = cascade(_frames(spark, root), keys, KEY)
+        splits = cascade(_frames(spark, t), keys, KEY)
         survivors = {n: s.kept for n, s in splits.items()}
         return write_tables(survivors, run_dir, [t.path(n) for n in NOTIFICATION_TABLES], EXPIRY_COLUMNS)
     finally:

@@ -16,7 +16,7 @@ from ebbtide.functions.calendar import Age, cutoff, date_minus_days as minus_day
 from ebbtide.operators.purge import apply_rule, budget_order, budgeted_purge as budgeted, drop_first_rows, first_batch, label_batches, ttl_purge as ttl
 from ebbtide.operators.report import batch_report, split_counts, union_all
 from ebbtide.operators.split import Split, split_where, update_where
-from ebbtide.plans.common import tables
+from ebbtide.plans.common import tables, whole_tables
 from ebbtide.plans.settings import BATCH_ROWS, DEFAULT_AS_OF, EXPIRY_COLUMNS, MAX_PASSES, TTL_RULES
 from ebbtide.sources.schemas import SCHEMAS
 from ebbtide.sources.sinks import write_new, write_survivors, write_tables
@@ -35,8 +35,8 @@ def purge_split(spark: SparkSession, root: str, table: str, as_of=DEFAULT_AS_OF)
 
 def run_purge(spark: SparkSession, root: str, table: str, dest: str, as_of=DEFAULT_AS_OF) -> Split:
     """Purge one TTL table: write its survivors to the new location ``dest``."""
-    t = tables(spark, root)
-    split = purge_split(spark, root, table, as_of)
+    t = whole_tables(spark, root)
+    split = purge_split(spark, t, table, as_of)
     write_new(split.kept, dest, [t.path(table)], sort_by=TTL_RULES[table].time_col)
     return split
 
@@ -87,7 +87,7 @@ def run_ttl_purge_all(spark: SparkSession, root: str, run_dir: str, as_of=DEFAUL
 
     A run that fails part-way has no commit marker, so no table switches over.
     """
-    t = tables(spark, root)
+    t = whole_tables(spark, root)
     survivors = {name: apply_rule(t[name], TTL_RULES[name], as_of).kept for name in TTL_TABLES}
     return write_tables(survivors, run_dir, [t.path(n) for n in TTL_TABLES], EXPIRY_COLUMNS)
 
@@ -197,7 +197,7 @@ def run_statement(
     each pass leaves, and every pass is written to the shared work folder.
     ``max_passes`` ends the run early; by default nothing does.
     """
-    t = tables(spark, root)
+    t = whole_tables(spark, root)
     named = {target} | {n for n in SCHEMAS if re.search(rf"\b{n}\b", where)}
     for name in sorted(named):
         t[name].createOrReplaceTempView(name)
@@ -269,7 +269,7 @@ def retention_backlog(
 
 def run_delete_where(spark: SparkSession, root: str, dest: str, status: int = 2) -> Split:
     """Delete tokens with the given status: write the survivors to ``dest``."""
-    t = tables(spark, root)
+    t = whole_tables(spark, root)
     split = split_where(t["tokens"], F.col("status_id") == status)
     write_survivors(split, dest, [t.path("tokens")])
     return split
@@ -277,23 +277,23 @@ def run_delete_where(spark: SparkSession, root: str, dest: str, status: int = 2)
 
 def run_expire_stale_tokens(spark: SparkSession, root: str, dest: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write the token table with stale validated tokens marked expired to ``dest``."""
-    t = tables(spark, root)
-    updated = expire_stale_tokens(spark, root, as_of)
+    t = whole_tables(spark, root)
+    updated = expire_stale_tokens(spark, t, as_of)
     write_new(updated, dest, [t.path("tokens")])
     return updated
 
 
 def run_budgeted_purge(spark: SparkSession, root: str, dest: str, as_of=DEFAULT_AS_OF) -> Split:
     """Purge expired tokens within the nightly budget: write the surviving tokens to ``dest``."""
-    t = tables(spark, root)
-    split = budgeted_split(spark, root, as_of)
+    t = whole_tables(spark, root)
+    split = budgeted_split(spark, t, as_of)
     write_survivors(split, dest, [t.path("tokens")])
     return split
 
 
 def run_ttl_purge(spark: SparkSession, root: str, dest: str, as_of=DEFAULT_AS_OF) -> Split:
     """Run the generic transaction-log TTL purge: write the survivors to ``dest``."""
-    t = tables(spark, root)
+    t = whole_tables(spark, root)
     log = t["transaction_log"]
     split = ttl(log, "creation_date", Age(days=90), as_of, inclusive=True, anchor="timestamp", where=F.col("transaction_type") == "SMS_MT")
     write_survivors(split, dest, [t.path("transaction_log")])

@@ -19,6 +19,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.operators.split import anti_join
+
 COMMIT_MARKER = "_committed"
 
 
@@ -26,23 +28,28 @@ class UnsafeDestination(ValueError):
     """A destination overlaps an input location."""
 
 
-def _norm(path: str) -> str:
-    p = str(path).strip()
-    if p.startswith("file://"):
-        p = p[len("file://") :]
-    elif p.startswith("file:"):
-        p = p[len("file:") :]
-    scheme = ""
-    if "://" in p:
-        scheme, _, rest = p.partition("://")
-        host, _, tail = rest.partition("/")
-        return f"{scheme}://{host}" + posixpath.normpath("/" + tail)
-    return posixpath.normpath(p)
+def _hadoop_path(path: str):
+    spark = SparkSession.active()
+    return spark._jvm.org.apache.hadoop.fs.Path(str(path).strip()), spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def qualified(path: str) -> str:
+    """``path`` with scheme, host and folder spelled out, as the session's file system resolves it."""
+    p, conf = _hadoop_path(path)
+    fs = SparkSession.active()._jvm.org.apache.hadoop.fs.FileSystem
+    uri = p.makeQualified(fs.getDefaultUri(conf), fs.get(conf).getWorkingDirectory()).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{posixpath.normpath(uri.getPath())}"
+
+
+def exists(path: str) -> bool:
+    """Whether a file or folder is stored at ``path``."""
+    p, conf = _hadoop_path(path)
+    return p.getFileSystem(conf).exists(p)
 
 
 def overlaps(a: str, b: str) -> bool:
     """Whether two locations are equal or one lies inside the other."""
-    x, y = _norm(a), _norm(b)
+    x, y = qualified(a), qualified(b)
     return x == y or x.startswith(y.rstrip("/") + "/") or y.startswith(x.rstrip("/") + "/")
 
 
@@ -85,18 +92,30 @@ def write_archive_run(
     survivors: DataFrame,
     archive_path: str,
     survivors_path: str,
-    sources: Iterable[str],
+    live_source: str,
+    archive_source: str,
+    key: str,
     partition_col: str = "archive_date",
     sort_by: str | None = None,
 ) -> None:
     """Append moved rows to the archive, then write live survivors to a new location.
 
-    The survivor destination is checked first, so an unsafe destination
-    fails before the archive changes. Survivors never depend on the rows
-    just appended: they come from the flags computed on the inputs.
+    Both destinations are checked before anything is written: neither may
+    overlap an input (only the archive itself may be appended to in place),
+    and the survivors' location must not exist yet. Rows whose ``key`` is
+    already stored at ``archive_path`` are not appended again, so a run that
+    stopped after the append can be repeated with the same call. Survivors
+    never depend on the rows just appended: they come from the flags computed
+    on the inputs.
     """
-    sources = list(sources)
-    assert_safe_destination(survivors_path, sources + [archive_path])
+    in_place = qualified(archive_path) == qualified(archive_source)
+    assert_safe_destination(archive_path, [live_source] if in_place else [live_source, archive_source])
+    assert_safe_destination(survivors_path, [live_source, archive_source, archive_path])
+    if exists(survivors_path):
+        raise FileExistsError(f"survivors location {survivors_path} already exists")
+    if not in_place and exists(archive_path):
+        stored = moved.sparkSession.read.schema(moved.select(key).schema).parquet(archive_path)
+        moved = anti_join(moved, stored, key)
     append_partitioned(moved, archive_path, partition_col, sort_by)
     _sorted(survivors, sort_by).write.mode("errorifexists").parquet(survivors_path)
 

@@ -7,8 +7,10 @@ first compare it with the file's own schema, so drift fails loudly.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,10 @@ from pyspark.sql import types as T
 from ebbtide.sources.schemas import SCHEMAS
 
 
+#: Footers read at the same time when every file of a load is checked.
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
@@ -51,19 +57,38 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
+def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Raise :class:`SchemaMismatch` unless every file at ``path`` matches ``schema``.
+
+    A folder's schema is that of one of its files, and a column that another
+    file lacks reads as NULL there. Each footer is read by a small Spark job,
+    several at a time. Partition columns are part of the path, not of the file.
+    """
+
+    def check(file: str) -> None:
+        from_path = {part.partition("=")[0] for part in file.split("/") if "=" in part}
+        declared = T.StructType([f for f in schema.fields if f.name not in from_path])
+        check_schema(spark.read.parquet(file).schema, declared, file)
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        list(pool.map(check, map(unquote, spark.read.schema(schema).parquet(path).inputFiles())))
+
+
 @dataclass(frozen=True)
 class Tables:
     """Named retention tables stored under one root.
 
     A table's location is ``pattern`` filled with the root and the name,
     unless ``locations`` names it explicitly (for example an archive kept
-    elsewhere as a folder partitioned by archive date).
+    elsewhere as a folder partitioned by archive date). With ``whole``, a
+    table that stores columns beyond the declared ones is refused.
     """
 
     spark: SparkSession
     root: str
     pattern: str = "{root}/{name}.parquet"
     locations: tuple = ()
+    whole: bool = False
 
     def path(self, name: str) -> str:
         explicit = dict(self.locations)
@@ -76,7 +101,12 @@ class Tables:
         schema = SCHEMAS.get(name)
         if schema is None:
             return self.spark.read.parquet(self.path(name))
-        return read_declared(self.spark, self.path(name), schema)
+        df = read_declared(self.spark, self.path(name), schema)
+        if self.whole:
+            extra = [c for c in self.spark.read.parquet(self.path(name)).columns if c not in df.columns]
+            if extra:
+                raise SchemaMismatch(f"{self.path(name)}: undeclared columns {extra} would be lost")
+        return df
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
@@ -114,7 +144,11 @@ def validate_key(df: DataFrame, key: str, reason_col: str = "reason") -> Validat
 
 
 def load_validated(spark: SparkSession, path: str, schema: T.StructType, key: str) -> Validated:
-    """Read raw files with a declared schema, then split good rows from quarantined ones."""
+    """Read raw files with a declared schema, then split good rows from quarantined ones.
+
+    Every file must hold every declared column, or the load fails.
+    """
+    check_files(spark, path, schema)
     return validate_key(read_declared(spark, path, schema), key)
 
 

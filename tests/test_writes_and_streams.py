@@ -158,7 +158,8 @@ def test_nightly_stages_resume_without_loss_or_repeats(spark, small_dir, scratch
     run_nightly(spark, small_dir, whole)
     resumed = f"{scratch_dir}/resumed"
     assert run_nightly(spark, small_dir, resumed, stop_after=4) == {}
-    first_stages = sorted(os.listdir(resumed))
+    first_stages = sorted(d for d in os.listdir(resumed) if d != "_run")
+    assert len(first_stages) == 4
     run_nightly(spark, small_dir, resumed)
     for stage in first_stages:
         assert len([d for d in os.listdir(f"{resumed}/{stage}") if d.startswith("attempt-")]) == 1
@@ -177,7 +178,9 @@ def test_command_line_nightly_and_preview(spark, small_dir, scratch_dir, capsys)
     from ebbtide.__main__ import main
 
     assert main(["preview", "--root", small_dir]) == 0
-    assert main(["nightly", "--root", small_dir, "--run-dir", f"{scratch_dir}/cli"]) == 0
+    assert main(["nightly", "--root", small_dir, "--run-dir", f"{scratch_dir}/cli", "--as-of", "2026-06-30 03:00:00"]) == 0
+    with pytest.raises(SystemExit):
+        main(["nightly", "--root", small_dir, "--run-dir", f"{scratch_dir}/undated"])
     out = capsys.readouterr().out
     assert "archive_logins" in out and "purge_notification_errors" in out
 
