@@ -132,7 +132,7 @@ def release(result: ArchiveResult) -> None:
 
 
 def archive_move(
-    live: DataFrame, archive: DataFrame, policy: ArchivePolicy, as_of, dedupe: bool = True, materialize: bool = False
+    live: DataFrame, archive: DataFrame, policy: ArchivePolicy, as_of, dedupe: bool = True, materialize: bool = False, flagged: DataFrame | None = None
 ) -> ArchiveResult:
     """Copy surplus and aged rows to the archive once; drop them from live.
 
@@ -142,10 +142,11 @@ def archive_move(
     nothing. ``dedupe=False`` copies selected rows even if already archived.
     ``materialize=True`` persists the flagged live rows (memory, then disk),
     so writing both the archive rows and the survivors shuffles the live
-    table once; call :func:`release` after the writes.
+    table once; call :func:`release` after the writes. A caller that already
+    holds the live rows as :func:`flag_rows` marks them passes them as ``flagged``.
     """
     key = policy.key
-    flagged = flag_rows(live, policy, as_of)
+    flagged = flag_rows(live, policy, as_of) if flagged is None else flagged
     cached = ()
     if materialize:
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
@@ -243,7 +244,9 @@ def capped_pass(live: DataFrame, archive: DataFrame, policy: ArchivePolicy, as_o
     a = aged_head_batch(live, key, policy.time_col, cutoff(as_of, policy.age), caps.head)
     chosen = s.select(key).unionByName(a.select(key)).distinct()
     rows = live.join(F.broadcast(chosen), key, "left_semi")
-    new_rows = rows.join(key_set(archive, key), key, "left_anti")
+    # Only the chosen keys are looked up, so the archive is scanned but not shuffled.
+    archived = archive.select(key).join(F.broadcast(chosen), key, "left_semi").distinct()
+    new_rows = rows.join(F.broadcast(archived), key, "left_anti")
     appended = to_archive_shape(new_rows, archive.columns, policy, as_of)
     archive_after = archive.unionByName(appended)
     today = archive_after.filter(F.col(policy.archive_date_col) == run_date(as_of)).select(key)

@@ -18,6 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.operators.report import union_all
 from ebbtide.operators.split import Split, delete_by_keys, key_set, no_nulls
 
 
@@ -48,15 +49,19 @@ def cascade_purge(tables: Mapping[str, DataFrame], keys: DataFrame, key: str) ->
 
 
 def removed_by_key(tables: Mapping[str, DataFrame], keys: DataFrame, key: str) -> DataFrame:
-    """``(table_name, key, rows_removed)`` for each table and key of ``keys`` with rows there."""
-    parts = []
-    for name, df in tables.items():
-        counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows_removed"))
-        parts.append(counts.join(keys.select(key), key, "left_semi").select(F.lit(name).alias("table_name"), key, "rows_removed"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``(table_name, key, rows_removed)`` for each table and key of ``keys`` with rows there.
+
+    The rows of all tables are counted per key in one aggregate, which then
+    meets ``keys`` once, so the key set is derived once however many tables
+    there are.
+    """
+    marked = union_all([df.select(key, F.lit(i).alias("_of")) for i, df in enumerate(tables.values())])
+    counts = marked.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        *[F.count(F.when(F.col("_of") == i, 1)).alias(f"_n{i}") for i in range(len(tables))]
+    )
+    per_table = F.array(*[F.struct(F.lit(name).alias("table_name"), F.col(f"_n{i}").alias("rows_removed")) for i, name in enumerate(tables)])
+    hit = counts.join(keys.select(key), key, "left_semi").select(key, F.explode(per_table).alias("_t"))
+    return hit.select("_t.table_name", key, "_t.rows_removed").filter("rows_removed > 0")
 
 
 def removed_counts(tables: Mapping[str, DataFrame], keys: DataFrame, key: str) -> DataFrame:

@@ -80,34 +80,29 @@ def budget_order(df: DataFrame, time_col: str, tie_breakers: Sequence[str] | Non
     return [F.col(time_col).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
 
 
+#: Accuracy asked of approximate percentiles; a rank is off by at most one part in so many.
+PERCENTILE_ACCURACY = 10_000
+#: Shares of the rows at which heads may end, each twice the one before.
+HEAD_SHARES = [min(1.0, 2**i / PERCENTILE_ACCURACY) for i in range(1, 15)]
+
+
 def head_by_lead(df: DataFrame, lead: str, budget: int, nulls_first: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into a head that holds its first ``budget`` rows by ``lead`` ascending, and the rest.
 
-    When the table is larger than the budget, an approximate percentile of
-    ``lead`` gives a threshold and an exact count confirms that the head
-    reaches the budget (the threshold widens until it does). Only the head
-    then needs sorting, so a small budget over a huge table sorts little.
-    Runs a few aggregate jobs; each returns one number to the driver.
+    One aggregate over ``lead`` counts the rows and finds approximate
+    percentiles; the head ends at the first that surely lies past the budget.
+    Only the head then needs sorting, so a small budget over a huge table
+    sorts little.
     """
-    n = df.count()
-    if n <= budget:
-        return df, df.limit(0)
-    c = F.col(lead)
-    lead_type = dict(df.dtypes)[lead]
-    frac = budget / n
-    while True:
-        q = min(1.0, frac * 1.1 + 1.0 / n)
-        threshold = df.agg(F.percentile_approx(c, q, 10000)).collect()[0][0]
-        if threshold is None or q >= 1.0:
-            return df, df.limit(0)
-        upto = c <= _literal(threshold, lead_type)
-        if nulls_first:
-            upto = upto | c.isNull()
-        else:
-            upto = is_true(upto)
-        if df.filter(upto).count() >= budget:
-            return df.filter(upto), df.filter(~is_true(upto))
-        frac *= 2
+    # Percentiles of long integers are rounded to doubles, so both sides are compared as such.
+    c = F.col(lead).cast("double") if dict(df.dtypes)[lead] == "bigint" else F.col(lead)
+    rows, ends = df.agg(F.count(lead), F.percentile_approx(c, HEAD_SHARES, PERCENTILE_ACCURACY)).first()
+    needed = budget / max(1, rows) + 2 / PERCENTILE_ACCURACY
+    end = next((e for share, e in zip(HEAD_SHARES, ends or []) if share >= needed), None)
+    upto = c.isNotNull() if end is None else is_true(c <= _literal(end, df.select(c).dtypes[0][1]))
+    if nulls_first or budget > rows:
+        upto = upto | c.isNull()
+    return df.filter(upto), df.filter(~upto)
 
 
 def label_batches(
@@ -178,30 +173,23 @@ def drop_first_rows(df: DataFrame, eligible: Column, order_cols: Sequence[str],
     The batch is found with a bounded top-``k``; its last row is the
     boundary. Eligible rows after the boundary survive, rows before it go,
     and of the ``n`` copies equal to the boundary, the ``m`` in the batch go.
-    Nothing is shuffled but the top-``k`` candidates and a few counts.
+    Nothing is shuffled but the top-``k`` candidates and a few counts; one
+    row, the boundary, reaches the driver.
     """
     cols = list(order_cols)
     el = df.filter(eligible)
     rest = df.filter(~is_true(eligible))
-    asc = [F.col(c).asc_nulls_first() for c in cols]
-    top = el.select(*cols).orderBy(*asc).limit(k)
-    picked = top.collect() if k <= 10_000 else None
-    if picked is not None:
-        if len(picked) < k:
-            return rest
-        last = picked[-1]
-        m = sum(1 for r in picked if tuple(r) == tuple(last))
-    else:
-        last = top.orderBy(*[F.col(c).desc_nulls_last() for c in cols]).limit(1).collect()
-        if top.count() < k:
-            return rest
-        last = last[0]
-        m = None
+    key = F.struct(*[F.col(c) for c in cols])
+    top = el.select(*cols).orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(k)
+    copies = top.groupBy(*cols).agg(F.count(F.lit(1)).alias("_ebb_m"))
+    edge = copies.agg(F.sum("_ebb_m").alias("taken"), F.max(F.struct(key.alias("row"), F.col("_ebb_m").alias("m"))).alias("last")).first()
+    if (edge["taken"] or 0) < k:
+        return rest
+    if k < 1:
+        return df
+    last, m = edge["last"]
     types = dict(df.dtypes)
     boundary = F.struct(*[_literal(last[c], types[c]).alias(c) for c in cols])
-    key = F.struct(*[F.col(c) for c in cols])
-    if m is None:
-        m = top.filter(key.eqNullSafe(boundary)).count()
     after = el.filter(key > boundary)
     equal = el.filter(key.eqNullSafe(boundary))
     survivors = number_in_place(equal, "_ebb_copy").filter(F.col("_ebb_copy") > m).drop("_ebb_copy")

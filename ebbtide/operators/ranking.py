@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ebbtide.streaming.workdir import ensure_checkpoint_dir
+
 _PID = "_ebb_pid"
 _LOCAL = "_ebb_local"
 _COUNT = "_ebb_count"
@@ -197,6 +199,10 @@ def rank_within_groups(
         .sortWithinPartitions(*sort_cols)
         .withColumn(_PID, F.spark_partition_id())
     )
+    if spark.conf.get("spark.sql.exchange.reuse") == "false":
+        # Numbers and offsets must come from one range shuffle; without reuse each would sample its own.
+        ensure_checkpoint_dir(spark)
+        ranged = ranged.checkpoint()
 
     rows_schema = T.StructType(list(ranged.schema.fields) + [T.StructField(_LOCAL, T.LongType(), False)])
     numbered = ranged.mapInArrow(_number_rows(group_cols), rows_schema)

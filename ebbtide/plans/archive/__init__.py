@@ -28,6 +28,7 @@ from ebbtide.operators.archive import (
     surplus_batch as surplus_sweep,
     to_archive_shape,
 )
+from ebbtide.operators.ranking import lowest
 from ebbtide.operators.split import Split, split_where
 from ebbtide.plans.common import tables, whole_tables
 from ebbtide.plans.settings import (
@@ -134,6 +135,11 @@ def trim_listed_accounts(spark: SparkSession, root: str, accounts: Exemption = S
     return trim_split(tables(spark, root)["logins"], accounts).removed
 
 
+def trim_listed_accounts_capped_pass(spark: SparkSession, root: str, accounts: Exemption = SERVICE_ACCOUNTS, max_rows: int = 1000) -> DataFrame:
+    """Logins one bounded trim deletes: the ``max_rows`` lowest ids of those the whole trim would."""
+    return lowest(trim_listed_accounts(spark, root, accounts), "login_id", max_rows)
+
+
 def archive_logins_capped_pass(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, caps: PassCaps = CAPPED_PASS) -> DataFrame:
     """Live logins one bounded archive pass deletes (100 customers, 500 + 500 ids, 1000 deletions)."""
     t = tables(spark, root)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.calendar import cutoff, older_than
-from ebbtide.operators.archive import archive_move
+from ebbtide.operators.archive import archive_move, flag_rows
 from ebbtide.operators.cascade import cascade_purge, derive_keys
 from ebbtide.operators.purge import apply_rule
 from ebbtide.operators.report import job_row, union_all
@@ -34,6 +34,7 @@ from ebbtide.plans.settings import (
 )
 from ebbtide.sources.schemas import SCHEMAS
 from ebbtide.sources.sinks import assert_safe_destination, count_rows, exists, qualified
+from ebbtide.streaming.workdir import ensure_checkpoint_dir
 
 TTL_JOBS = (
     ("purge_login_archive", "login_archive"),
@@ -60,32 +61,27 @@ class Change(NamedTuple):
     rows: DataFrame
     added: DataFrame | None = None
     removed: DataFrame | None = None
-    cached: tuple = ()
 
 
-def _archive_logins(state, as_of, materialize=False):
-    r = archive_move(state["logins"], state["login_archive"], LOGIN_ARCHIVE_POLICY, as_of, materialize=materialize)
-    return {
-        "logins": Change("replace", r.live.kept, removed=r.live.removed, cached=r.cached),
-        "login_archive": Change("append", r.moved, added=r.moved),
-    }
+# Each step takes the tables, the instant and ``hold``, which stores rows that several results share.
 
 
-def _trim(state, as_of, materialize=False):
-    split = trim_split(state["logins"])
-    return {"logins": Change("replace", split.kept, removed=split.removed)}
+def _archive(live, archive, policy):
+    def step(state, as_of, hold):
+        flagged = hold(flag_rows(state[live], policy, as_of))
+        r = archive_move(state[live], state[archive], policy, as_of, flagged=flagged)
+        return {live: Change("replace", r.live.kept, removed=r.live.removed), archive: Change("append", r.moved, added=r.moved)}
+
+    return step
 
 
-def _archive_failed(state, as_of, materialize=False):
-    r = archive_move(state["failed_logins"], state["failed_login_archive"], FAILED_LOGIN_ARCHIVE_POLICY, as_of, materialize=materialize)
-    return {
-        "failed_logins": Change("replace", r.live.kept, removed=r.live.removed, cached=r.cached),
-        "failed_login_archive": Change("append", r.moved, added=r.moved),
-    }
+def _trim(state, as_of, hold):
+    split = trim_split(state["logins"])
+    return {"logins": Change("replace", split.kept, removed=split.removed)}
 
 
 def _ttl(table):
-    def step(state, as_of, materialize=False):
+    def step(state, as_of, hold):
         split = apply_rule(state[table], TTL_RULES[table], as_of)
         return {table: Change("replace", split.kept, removed=split.removed)}
 
@@ -93,15 +89,10 @@ def _ttl(table):
 
 
 def _cascade(keys_of):
-    def step(state, as_of, materialize=False):
+    def step(state, as_of, hold):
         notif = {n: state[n] for n in NOTIFICATION_TABLES}
-        keys = keys_of(notif, as_of)
-        cached = ()
-        if materialize:
-            keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
-            cached = (keys,)
-        splits = cascade_purge(notif, keys, KEY)
-        return {n: Change("replace", sp.kept, removed=sp.removed, cached=cached) for n, sp in splits.items()}
+        splits = cascade_purge(notif, hold(keys_of(notif, as_of)), KEY)
+        return {n: Change("replace", sp.kept, removed=sp.removed) for n, sp in splits.items()}
 
     return step
 
@@ -117,30 +108,53 @@ def _errored_keys(notif, as_of):
 
 # The jobs in run order.
 JOBS = (
-    ("archive_logins", _archive_logins),
+    ("archive_logins", _archive("logins", "login_archive", LOGIN_ARCHIVE_POLICY)),
     ("trim_listed_accounts", _trim),
-    ("archive_failed_logins", _archive_failed),
+    ("archive_failed_logins", _archive("failed_logins", "failed_login_archive", FAILED_LOGIN_ARCHIVE_POLICY)),
     *((job, _ttl(table)) for job, table in TTL_JOBS),
     ("purge_notifications", _cascade(_stale_keys)),
     ("purge_notification_errors", _cascade(_errored_keys)),
 )
 
 
-def nightly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> NightlyRun:
-    """Plan the whole nightly run lazily."""
-    t = tables(spark, root)
-    state = {name: t[name] for name in SCHEMAS}
+def _plan(state: dict[str, DataFrame], as_of, hold) -> NightlyRun:
+    """Chain the jobs, each on the tables that the ones before it left."""
     rows = []
     for job, step in JOBS:
-        for table, change in step(state, as_of).items():
+        for table, change in step(state, as_of, hold).items():
             rows.append(job_row(job, table, change.added, change.removed))
             state[table] = state[table].unionByName(change.rows) if change.mode == "append" else change.rows
     return NightlyRun(tables=state, report=union_all(rows))
 
 
+def nightly(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> NightlyRun:
+    """Plan the whole nightly run lazily."""
+    t = tables(spark, root)
+    return _plan({name: t[name] for name in SCHEMAS}, as_of, lambda df: df)
+
+
+# What the jobs read of the login tables; a report needs no other columns.
+_LIVE_COLUMNS = ["login_id", "customer_id", "login_date"]
+_ARCHIVE_COLUMNS = ["login_id", "login_date", "archive_date"]
+REPORT_COLUMNS = {
+    "logins": _LIVE_COLUMNS,
+    "failed_logins": _LIVE_COLUMNS,
+    "login_archive": _ARCHIVE_COLUMNS,
+    "failed_login_archive": _ARCHIVE_COLUMNS,
+}
+
+
 def nightly_retention_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Rows added and removed per job and table by the nightly run."""
-    return nightly(spark, root, as_of).report
+    """Rows added and removed per job and table by the nightly run.
+
+    The flags of the archive jobs and the key sets of the notification jobs
+    are checkpointed as narrow rows, so the later jobs count from them and no
+    job derives the ones before it again.
+    """
+    t = tables(spark, root)
+    ensure_checkpoint_dir(spark)
+    state = {name: t[name].select(*REPORT_COLUMNS.get(name, t[name].columns)) for name in SCHEMAS}
+    return _plan(state, as_of, lambda df: df.checkpoint()).report
 
 
 _STAGE_SCHEMA = "table_name string, paths array<string>, rows_added bigint, rows_removed bigint"
@@ -206,7 +220,13 @@ def run_nightly(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_O
             folder = f"{stage_dir}/attempt-{attempt}"
             state = {name: _read_paths(spark, name, p) for name, p in paths.items()}
             marker = []
-            changes = step(state, as_of, materialize=True)
+            held = []
+
+            def hold(df):
+                held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+                return df
+
+            changes = step(state, as_of, hold)
             for table, change in changes.items():
                 before = count_rows(state[table])
                 target = f"{folder}/{table}"
@@ -218,9 +238,8 @@ def run_nightly(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_O
                     marker.append((table, paths[table] + [target], written, 0, attempt))
                 else:
                     marker.append((table, [target], 0, before - written, attempt))
-            for change in changes.values():
-                for df in change.cached:
-                    df.unpersist()
+            for df in held:
+                df.unpersist()
             spark.createDataFrame(marker, _STAGE_SCHEMA + ", attempt string").coalesce(1).write.json(f"{folder}/_committed")
             committed = _read_stage(spark, stage_dir)
         for r in committed:

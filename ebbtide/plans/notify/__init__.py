@@ -109,6 +109,24 @@ def run_purge_notifications_capped_pass(spark: SparkSession, root: str, run_dir:
     return run_cascade(spark, root, capped_keys(spark, root, as_of), run_dir)
 
 
+def capped_error_keys(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, max_rows: int = 1000) -> DataFrame:
+    """Keys of one bounded error-driven pass: those of the first ``max_rows`` old errors, oldest first."""
+    errors = tables(spark, root)["notification_errors"]
+    old = older_than(F.col("error_time"), cutoff(as_of, NOTIFICATION_ERROR_AGE, "timestamp"), inclusive=True)
+    eligible = errors.filter(old & F.col(KEY).isNotNull()).select(KEY, "error_time")
+    return first_batch(eligible, [F.col("error_time").asc(), F.col(KEY).asc()], max_rows).select(KEY).distinct()
+
+
+def purge_notification_errors_capped_pass(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, max_rows: int = 1000) -> DataFrame:
+    """Rows one bounded error-driven pass removes per table: 1000 driving errors, oldest first, then all their keys' rows."""
+    return removed_counts(_frames(spark, root), capped_error_keys(spark, root, as_of, max_rows), KEY)
+
+
+def run_purge_notification_errors_capped_pass(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, str]:
+    """Run one bounded error-driven pass: survivors of the three tables, committed together."""
+    return run_cascade(spark, root, capped_error_keys(spark, root, as_of), run_dir)
+
+
 def run_cascade_purge(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_OF, age: Age = Age(years=1)) -> dict[str, str]:
     """Run the generic cascade: survivors of the three tables, committed together."""
     f = _frames(spark, root)

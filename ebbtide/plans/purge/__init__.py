@@ -190,7 +190,7 @@ def run_statement(
     """A user-supplied delete, ``DELETE FROM target WHERE <where>``, repeated until nothing matches.
 
     The condition is Spark SQL and may read any table under ``root`` by
-    name (the tables it names are registered as temporary views). A condition
+    name; the caller's own temporary views are neither read nor changed. A condition
     that does not read ``target`` is one set-based job in which each removed
     row carries the ``pass`` that would delete it (the first ``batch`` rows by
     all columns first). One that reads ``target`` is evaluated again on what
@@ -199,26 +199,32 @@ def run_statement(
     """
     t = whole_tables(spark, root)
     named = {target} | {n for n in SCHEMAS if re.search(rf"\b{n}\b", where)}
-    for name in sorted(named):
-        t[name].createOrReplaceTempView(name)
-    table = t[target]
+    frames = {name: t[name] for name in sorted(named)}
+    table = frames[target]
     if re.search(rf"\b{target}\b(?!\s*\.)", where):
-        return _repeat_statement(table, target, where, max_passes)
-    matched = spark.sql(f"SELECT * FROM {target} WHERE {where}")
+        return _repeat_statement(frames, target, where, max_passes)
+    matched = _matching(frames, target, where)
     order = [F.col(c).asc_nulls_first() for c in table.columns]
     labelled, _ = label_batches(matched, order, batch, NO_END if max_passes is None else max_passes, "pass", lead=table.columns[0], lead_nulls_first=True)
     kept = table.exceptAll(labelled.drop("pass"))
     return Split(kept=kept, removed=labelled)
 
 
-def _repeat_statement(table: DataFrame, target: str, where: str, max_passes: int | None) -> Split:
+def _matching(frames: dict[str, DataFrame], target: str, where: str) -> DataFrame:
+    """Rows of ``target`` that meet a condition which may name any of ``frames``."""
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
+    condition = where.replace("{", "{{").replace("}", "}}")
+    return frames[target].sparkSession.sql(f"WITH {named} SELECT * FROM {target} WHERE {condition}", **frames)
+
+
+def _repeat_statement(frames: dict[str, DataFrame], target: str, where: str, max_passes: int | None) -> Split:
     """Delete what matches, again and again, each time from what the last pass left."""
+    table = frames[target]
     spark = table.sparkSession
     folder, kept, done = work_dir(spark, "statement"), table, 0
     removed = table.limit(0).withColumn("pass", F.lit(0))
     while max_passes is None or done < max_passes:
-        kept.createOrReplaceTempView(target)
-        spark.sql(f"SELECT *, {done + 1} AS pass FROM {target} WHERE {where}").write.parquet(f"{folder}/removed/{done}")
+        _matching(frames | {target: kept}, target, where).withColumn("pass", F.lit(done + 1)).write.parquet(f"{folder}/removed/{done}")
         gone = spark.read.parquet(f"{folder}/removed/{done}")
         if gone.isEmpty():
             break

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ebbtide.operators.purge import apply_rule
@@ -162,16 +163,16 @@ def archive_upsert_rows(spark, root):
     return archive_upsert(spark, root).collect()
 
 
-def test_cascade_key_set_and_guard_are_computed_once(spark, mid_dir):
+@pytest.mark.parametrize("query", [notify.purge_notifications, notify.chained_delete])
+def test_cascade_key_set_and_guard_are_computed_once(spark, mid_dir, query):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = notify.purge_notifications(spark, mid_dir)
-        df.collect()
-        final = df._jdf.queryExecution().executedPlan().toString()
+        plan = query(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "ReusedSubquery" in final
-    assert "ReusedExchange" in final
+    # The key set is the only anti join; it meets the counts of all tables in the only semi join.
+    assert plan.count("LeftAnti") == 1
+    assert plan.count("LeftSemi") == 1
 
 
 def test_forecast_nights_add_up_to_the_last_night(spark, odd_dir):
