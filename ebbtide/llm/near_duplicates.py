@@ -5,7 +5,9 @@ For the rest, every tree of the forest sorts all documents by a MinHash
 signature of its own; neighbours with a long common prefix are candidates. How
 long it must be depends on how crowded the region is: small regions compare all
 their members at the shallowest level, crowded ones go deeper, and where even
-the full depth leaves a crowd, each member meets its nearest neighbours.
+the full depth leaves a crowd, each member meets its nearest neighbours. That
+joins crowds of copies quickly but leaves pairs out, so all members of crowded
+regions are also joined on their rarest shingles, which misses no pair.
 Candidates whose signatures are far apart are dropped; all others are confirmed
 on the full sets, unless confirmed links already join their documents.
 """
@@ -34,6 +36,8 @@ NEAREST = 2
 SLACK = 4.0
 #: Bytes that stand for one shingle when sets are compared.
 SHINGLE_BYTES = 5
+#: Counters that share the work of estimating how frequent each shingle is.
+COUNTERS = 1 << 22
 
 _rng = np.random.default_rng(90)
 _FACTORS = (_rng.integers(0, 2**31, TREES * DEEP, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -95,10 +99,11 @@ def _described(size: int):
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among rows sorted by tree and label.
+    """Candidate pairs among rows sorted by tree and label; members of crowded regions are also paired with themselves.
 
     A region is a run of rows that agree in the tree's first values. It is held
-    in memory only as far as it can still be compared in full.
+    in memory only as far as it can still be compared in full. One that may go
+    on outside these rows counts as crowded.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
     width = 4 * DEEP
@@ -122,11 +127,16 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pairs(rows[begin:end], ids[begin:end], depth + 1, out)
 
     held: list[tuple[np.ndarray, np.ndarray]] = []
+    came_on = True
 
-    def flush(rows: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        out: list[np.ndarray] = [np.zeros((2, 0), np.int64)]
+    def flush(rows: np.ndarray, ids: np.ndarray, goes_on: bool) -> pa.RecordBatch:
         cut = np.flatnonzero((rows[1:, : SHALLOW + 1] != rows[:-1, : SHALLOW + 1]).any(axis=1)) + 1
         begins, ends = np.concatenate(([0], cut)), np.append(cut, len(ids))
+        crowded = ends - begins > REGION
+        crowded[0] |= came_on
+        crowded[-1] |= goes_on
+        members = ids[np.repeat(crowded, ends - begins)]
+        out = [np.stack([members, members])]
         for k in np.flatnonzero(ends - begins > 1):
             pairs(rows[begins[k] : ends[k], 1:], ids[begins[k] : ends[k]], SHALLOW, out)
         a, b = np.concatenate(out, axis=1)
@@ -144,14 +154,15 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = (rows[:, : SHALLOW + 1] == rows[-1, : SHALLOW + 1]).all(axis=1)
         begin = int(np.argmax(same))
         if len(ids) - begin > 20_000:
-            yield flush(rows, ids)
-            held = [(rows[-NEAREST:], ids[-NEAREST:])]
+            yield flush(rows, ids, True)
+            held, came_on = [(rows[-NEAREST:], ids[-NEAREST:])], True
         else:
             if begin:
-                yield flush(rows[:begin], ids[:begin])
+                yield flush(rows[:begin], ids[:begin], False)
+                came_on = False
             held = [(rows[begin:], ids[begin:])]
     if held:
-        yield flush(*held[0])
+        yield flush(*held[0], True)
 
 
 def _close(least: float):
@@ -169,15 +180,81 @@ def _close(least: float):
     return close
 
 
+def _unpacked(shingles: pa.Scalar) -> np.ndarray:
+    """A packed set's shingles as numbers."""
+    narrow = np.frombuffer(shingles.as_buffer(), np.uint8).reshape(-1, SHINGLE_BYTES)
+    return np.pad(narrow, ((0, 0), (0, 8 - SHINGLE_BYTES))).view(np.uint64).ravel()
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of these sets fall to each counter."""
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for shingles in batch.column(0):
+            np.add.at(total, _unpacked(shingles) % np.uint64(COUNTERS), 1)
+    used = np.flatnonzero(total)
+    for lo in range(0, len(used), 100_000):
+        part = used[lo : lo + 100_000]
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], names=["counter", "n"])
+
+
+def _rarest(limit: int, frequency: np.ndarray):
+    """Each set's first shingles, rare ones first, as far as a set that is ``limit`` percent alike must share one of them."""
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 1000):
+                part = batch.slice(lo, 1000)
+                firsts, sizes = [np.zeros(0, np.uint64)], []
+                for shingles in part.column(2):
+                    found = _unpacked(shingles)
+                    found = np.sort(frequency[found % np.uint64(COUNTERS)] << np.uint64(8 * SHINGLE_BYTES) | found)
+                    firsts.append(found[: len(found) - -(-limit * len(found) // 100) + 1])
+                    sizes.append(len(found))
+                lengths = np.array([len(f) for f in firsts[1:]])
+                place = np.concatenate([np.arange(n) for n in lengths])
+                ids, of = (np.repeat(part.column(i).to_numpy(), lengths) for i in (0, 1))
+                columns = [np.concatenate(firsts).view(np.int64), ids, of, np.repeat(np.array(sizes), lengths), place]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "set_id", "of", "n", "place"])
+
+    return rarest
+
+
+def _crowd_pairs(crowd: DataFrame, limit: int, folder: str) -> DataFrame:
+    """All pairs of sets in different components (``of``) that can be ``limit`` percent alike.
+
+    Shingles are put in one order, rare ones first. Two sets that are alike
+    enough have their first common shingle so early in both that what follows
+    can still hold the overlap they need. Text that a crowd shares comes late
+    in that order, so members of a crowd only meet over what is their own.
+    """
+    spark = crowd.sparkSession
+    counts = crowd.select("shingles").mapInArrow(_counted, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    frequency = np.ones(COUNTERS, np.uint64)
+    frequency[counts["counter"].to_numpy()] = np.minimum(counts["n"].to_numpy(), 2 ** (63 - 8 * SHINGLE_BYTES) - 1)
+    crowd.select("set_id", "of", "shingles").mapInArrow(_rarest(limit, frequency), "shingle bigint, set_id bigint, of bigint, n bigint, place bigint").write.parquet(f"{folder}/rarest")
+    rarest = spark.read.parquet(f"{folder}/rarest")
+
+    # Most shingles stand in one component only and meet nothing.
+    met = rarest.groupBy("shingle").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("shingle")
+    rarest.join(met, "shingle", "left_semi").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    side = lambda name: shared.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("set_id", "of", "n", "place")))
+    # The smaller set needs more than this of its own shingles in common, so fewer of them can come first.
+    small = side("a").where(f"(n_a - place_a) * {100 + limit} >= {2 * limit} * n_a")
+    ordered = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("set_id_a") < F.col("set_id_b")))
+    enough = F.expr(f"(least(n_a - place_a, n_b - place_b)) * {100 + limit} >= {limit} * (n_a + n_b)")
+    pairs = small.join(side("b"), "shingle").where(ordered & (F.col("of_a") != F.col("of_b")) & enough)
+    return pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
+
+
 def _confirmed(limit: int):
     """Pairs whose sets have ``limit`` percent of their union in common."""
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint8).reshape(-1, SHINGLE_BYTES) for s in (x, y))
-                x, y = (np.pad(s, ((0, 0), (0, 8 - SHINGLE_BYTES))).view(np.uint64).ravel() for s in (x, y))
-                both = np.concatenate([x, y])
+                both = np.concatenate([_unpacked(x), _unpacked(y)])
                 both.sort(kind="stable")
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * common >= limit * (len(both) - common))
@@ -220,7 +297,7 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shing
 
     Two texts of exactly 80 percent likeness share the first four values of a
     tree with probability 0.41, so 24 trees miss them three times in a million;
-    likelier pairs are missed less often.
+    likelier pairs are missed less often. This holds in crowds too.
     """
     spark = docs.sparkSession
     folder = folder or work_dir(spark, "near-duplicates")
@@ -243,11 +320,16 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shing
 
     side = lambda name: signs.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * limit
-    near = candidates.join(side("a"), "a").join(side("b"), "b").where(sized).select("a", "b", "sketch_a", "sketch_b")
-    near.mapInArrow(_close(limit / 100), "a bigint, b bigint, likeness double").write.parquet(f"{folder}/near")
-    near = spark.read.parquet(f"{folder}/near")
 
-    wanted = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct().join(sets, "set_id").select("doc_id").distinct()
+    def likely(pairs: DataFrame) -> DataFrame:
+        sketched = pairs.join(side("a"), "a").join(side("b"), "b").where(sized).select("a", "b", "sketch_a", "sketch_b")
+        return sketched.mapInArrow(_close(limit / 100), "a bigint, b bigint, likeness double")
+
+    likely(candidates).write.parquet(f"{folder}/near")
+    met = spark.read.parquet(f"{folder}/near")
+    near, crowded = met.where("a != b"), met.where("a = b").select(F.col("a").alias("set_id"))
+
+    wanted = met.select(F.col("a").alias("set_id")).union(met.select("b")).distinct().join(sets, "set_id").select("doc_id").distinct()
     texts = rows.join(wanted, "doc_id", "left_semi").select("text")
     texts.mapInArrow(_packed(shingle_words), "set_id bigint, shingles binary").where("set_id is not null").write.parquet(f"{folder}/shingles")
     shingles = spark.read.parquet(f"{folder}/shingles").dropDuplicates(["set_id"])
@@ -264,6 +346,8 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shing
     part = lambda name: joined.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
     apart = near.join(best, ["a", "b"], "left_anti").join(part("a"), "a", "left").join(part("b"), "b", "left")
     apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    crowd = shingles.join(crowded, "set_id", "left_semi").join(part("set_id"), "set_id", "left").withColumn("of", F.coalesce("of_set_id", "set_id"))
+    apart = apart.union(likely(_crowd_pairs(crowd, limit, folder)).select("a", "b")).distinct()
     found = components(first.union(confirm(apart)), f"{folder}/links")
 
     named = sets.join(found.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

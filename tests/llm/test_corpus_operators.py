@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ebbtide.llm import mixing, near_duplicates, repeats, warc
 from ebbtide.llm.components import components
+from tests.llm.conftest import prose
 
 
 def shingles(text: str | None, size: int) -> frozenset:
@@ -35,6 +37,22 @@ def test_groups_match_all_pairs(docs, rows, size):
     assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)] * 2
 
 
+def test_pairs_inside_a_template_crowd_are_found(spark):
+    """Made-up documents share a template that makes them 78 percent alike; some have a partner of just over 80 percent."""
+    rng = random.Random(8)
+    template, rows = prose(rng, 300).split(), []
+    for i in range(1500):
+        own = [f"own{i}x{k}" for k in range(42)]
+        rows.append((i, " ".join(template + own)))
+        if i < 150:
+            rows.append((10_000 + i, " ".join(template + own[:5] + [f"other{i}x{k}" for k in range(37)])))
+    sets = {i: shingles(t, 5) for i, t in rows}
+    alike = lambda i, j: 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])
+    assert all(alike(i, 10_000 + i) for i in range(150)) and not any(alike(0, i) for i in range(1, 1500))
+    found = {r.doc_id: r.component_id for r in near_duplicates.group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {i: i % 10_000 for i, _ in rows}
+
+
 def test_one_document_of_each_group_stays(docs, no_docs):
     left = near_duplicates.keep_one(docs)
     ids = Counter(r.doc_id for r in left.collect())
