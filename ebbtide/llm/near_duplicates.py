@@ -33,7 +33,7 @@ REGION = 8
 #: Neighbours each member of a crowded region meets.
 NEAREST = 2
 #: Standard errors by which an estimated similarity may miss the limit before the pair is dropped.
-SLACK = 4.0
+SLACK = 6.0
 #: Bytes that stand for one shingle when sets are compared.
 SHINGLE_BYTES = 5
 #: Counters that share the work of estimating how frequent each shingle is.
@@ -297,7 +297,8 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shing
 
     Two texts of exactly 80 percent likeness share the first four values of a
     tree with probability 0.41, so 24 trees miss them three times in a million;
-    likelier pairs are missed less often. This holds in crowds too.
+    likelier pairs are missed less often. This holds in crowds too, and the
+    sketches, which drop two such pairs in a hundred million, don't change it.
     """
     spark = docs.sparkSession
     folder = folder or work_dir(spark, "near-duplicates")

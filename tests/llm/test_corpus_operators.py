@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +55,14 @@ def test_pairs_inside_a_template_crowd_are_found(spark):
     assert found == {i: i % 10_000 for i, _ in rows}
 
 
+def test_sketches_drop_fewer_pairs_than_the_forest_misses():
+    n = near_duplicates.TREES * near_duplicates.DEEP
+    # Likenesses at which less than one in a million pairs of 80 percent shows up or less.
+    least = next(k for k in range(n) if sum(math.comb(n, i) * 0.8**i * 0.2 ** (n - i) for i in range(k + 1)) > 1e-6)
+    pair = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([2]), pa.array([bytes(n)]), pa.array([bytes(least) + b"x" * (n - least)])], names=["a", "b", "x", "y"])
+    assert [len(b) for b in near_duplicates._close(0.8)(iter([pair]))] == [1]
+
+
 def test_one_document_of_each_group_stays(docs, no_docs):
     left = near_duplicates.keep_one(docs)
     ids = Counter(r.doc_id for r in left.collect())
