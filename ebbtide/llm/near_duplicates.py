@@ -91,8 +91,8 @@ def _described(size: int):
                 signs.append(signature(shingles).astype(">u4").tobytes() if len(shingles) else None)
             sketches = [s and s[3::4] for s in signs]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(names, pa.int64()), pa.array(signs, pa.binary()), pa.array(sketches, pa.binary())],
-                names=["doc_id", "n_shingles", "set_id", "signature", "sketch"],
+                [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(names, pa.int64()), pa.array(signs, pa.binary()), pa.array(sketches, pa.binary())],
+                names=["doc_id", "text_hash", "n_shingles", "set_id", "signature", "sketch"],
             )
 
     return described
@@ -282,9 +282,10 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sh
 
     Rows that repeat both id and text count as one. Rows with a null id stay.
     """
-    gone = group(docs, id_col, text_col, shingle_words, limit).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    left = docs.join(gone, F.col(id_col).cast("bigint") == F.col("_gone"), "left_anti")
-    return left.withColumn("_text", F.xxhash64(text_col)).dropDuplicates([id_col, "_text"]).drop("_text")
+    gone = _grouped(docs, id_col, text_col, shingle_words, limit).where("not kept").select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_gone_text")).distinct()
+    named = docs.withColumn("_text", F.xxhash64(F.col(text_col).cast("string")))
+    left = named.join(gone, (F.col(id_col).cast("bigint") == F.col("_gone")) & (F.col("_text") == F.col("_gone_text")), "left_anti")
+    return left.dropDuplicates([id_col, "_text"]).drop("_text")
 
 
 def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, limit: int = 80, folder: str | None = None) -> DataFrame:
@@ -300,10 +301,16 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shing
     likelier pairs are missed less often. This holds in crowds too, and the
     sketches, which drop two such pairs in a hundred million, don't change it.
     """
+    return _grouped(docs, id_col, text_col, shingle_words, limit, folder).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, limit: int, folder: str | None = None) -> DataFrame:
+    """The groups, with a hash of each row's text."""
     spark = docs.sparkSession
     folder = folder or work_dir(spark, "near-duplicates")
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    rows.mapInArrow(_described(shingle_words), "doc_id bigint, n_shingles bigint, set_id bigint, signature binary, sketch binary").write.parquet(f"{folder}/described")
+    hashed = rows.withColumn("text_hash", F.xxhash64("text"))
+    hashed.mapInArrow(_described(shingle_words), "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, signature binary, sketch binary").write.parquet(f"{folder}/described")
     described = spark.read.parquet(f"{folder}/described")
 
     # Equal sets count as one; its smallest document stands for all.
@@ -356,6 +363,6 @@ def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shing
     named.groupBy("component").agg(F.min("doc_id").alias("component_id")).write.parquet(f"{folder}/heads")
     heads = spark.read.parquet(f"{folder}/heads")
     named = named.join(heads, "component").select("set_id", "component_id")
-    out = described.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
+    out = described.select("doc_id", "text_hash", "n_shingles", "set_id").join(named, "set_id", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    return out.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

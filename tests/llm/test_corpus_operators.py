@@ -71,6 +71,13 @@ def test_one_document_of_each_group_stays(docs, no_docs):
     assert near_duplicates.keep_one(no_docs).count() == 0
 
 
+def test_a_shared_id_removes_no_other_text(spark):
+    rng = random.Random(2)
+    copied, unique = prose(rng, 80), prose(rng, 80)
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, unique)], "doc_id bigint, text string")
+    assert {tuple(r) for r in near_duplicates.keep_one(docs).collect()} == {(1, copied), (2, unique)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(200, 300)] + [(7, 7)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
