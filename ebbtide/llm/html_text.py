@@ -2,15 +2,19 @@
 
 Markup is stripped so that every block element gives one line. The text lengths
 of a few neighbouring lines are summed into blocks; where the sums surge the
-main text begins, and where they dive to nothing it ends. Elements that never
-hold main text leave a gap of empty lines, which forces a dive at both sides.
+main text begins, and where they dive to nothing it ends. Menus, footers and the
+ends of articles leave a gap of empty lines, which forces a dive. Elements that
+only look like adverts, forms or comments are left out, unless they hold what
+would be the page's main text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 #: Lines summed into a block.
 BLOCK_LINES = 3
-#: Text length at which a block counts as a surge where no article is marked.
+#: Text length at which a block counts as a surge.
 SURGE = 80
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
@@ -27,9 +31,11 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<
 _RAW = {"script", "style", "textarea", "title", "xmp", "noembed", "noframes"}
 #: Elements without main text.
 _APART = {
-    "head", "nav", "aside", "footer", "form", "noscript", "template", "iframe", "object", "svg", "canvas",
+    "head", "nav", "aside", "footer", "noscript", "template", "iframe", "object", "svg", "canvas",
     "button", "select", "dialog", "menu", "audio", "video", "map",
 }
+#: Those of them that text flows around.
+_BESIDE = _APART - {"head", "nav", "footer", "menu"}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
@@ -48,65 +54,127 @@ _SIDE_WORDS = {
 }
 
 
-def _apart(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element and all it holds is no main text."""
-    if name in _APART or (name == "header" and not in_article):
+def _doubtful(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element looks as if it held no main text; names count as a whole, so ``no-sidebar`` is no sidebar."""
+    if name == "form" or (name == "header" and not in_article):
         return True
     if name in ("html", "body", "main", "article") or not attributes:
         return False
-    return any(_SIDE_WORDS & set(re.split(r"[^a-z]+", "".join(m).lower())) for m in _MARKED.findall(attributes))
+    names = " ".join("".join(m) for m in _MARKED.findall(attributes)).lower().split()
+    return any(_SIDE_WORDS.issuperset(re.split(r"[-_]+", n)) for n in names)
 
 
-def lines(page: str) -> tuple[list[str], list[bool]]:
-    """The page's text by block elements, gaps as empty lines, and which lines stand in an article."""
-    out: list[str] = []
-    marked: list[bool] = []
+@dataclass
+class Page:
+    """A page's text by block elements, gaps as empty lines."""
+
+    lines: list[str] = field(default_factory=list)
+    #: The article (or main element) each line stands in, counted from 1; 0: none.
+    articles: list[int] = field(default_factory=list)
+    #: First line, line after the last, and number of articles begun before, of each doubtful element.
+    doubtful: list[list[int]] = field(default_factory=list)
+
+
+def parse(page: str) -> Page:
+    """Cut a page into lines; elements end where HTML ends them, with or without an end tag."""
+    out = Page()
     text: list[str] = []
-    articles = depth = 0
-    skipped, at = "", 0
+    # Open elements with what they began: an article, a doubtful element (by its place in the list), or a part without text.
+    opened: list[tuple[str, str, int]] = []
+    count: Counter[str] = Counter()
+    within = begun = at = 0
 
     def close(gap: int = 0) -> None:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if line:
-            out.append(line)
-            marked.append(articles > 0)
-        out.extend([""] * gap)
-        marked.extend([articles > 0] * gap)
+        new = [line] * bool(line) + [""] * gap
+        out.lines.extend(new)
+        out.articles.extend([begun if within else 0] * len(new))
+
+    def end(name: str, through: set[str] | None = None) -> None:
+        """End the innermost element of a name and all in it, if only elements of ``through`` stand between."""
+        nonlocal within
+        if not count[name]:
+            return
+        k = len(opened) - 1
+        while opened[k][0] != name:
+            if through is not None and opened[k][0] not in through:
+                return
+            k -= 1
+        while len(opened) > k:
+            last, kind, place = opened.pop()
+            count[last] -= 1
+            if kind:
+                count[kind] -= 1
+                close(0 if kind == "?doubtful" else BLOCK_LINES)
+            if kind == "?doubtful":
+                out.doubtful[place][1] = len(out.lines)
+            elif kind == "?article":
+                within -= 1
 
     while found := _TOKEN.search(page, at):
-        if not skipped:
+        if not count["?apart"]:
             text.append(page[at : found.start()])
         at = found.end()
-        if found[0].startswith("<![CDATA["):
-            continue
         if not found[2]:
             continue
         name, ends = found[2].lower(), bool(found[1])
         if name in _RAW and not ends:
-            end = re.compile(rf"</{name}[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            stop = re.compile(rf"</{name}[^>]*>", re.I).search(page, at)
+            at = stop.end() if stop else len(page)
+            continue
+        if name == "br" and not count["?apart"]:
+            text.append(" ")
+        elif name not in _INLINE and not count["?apart"]:
+            close()
+        if ends:
+            end(name, _INLINE if name in _INLINE else None)
             continue
-        if skipped:
-            if name == skipped and name not in _EMPTY:
-                depth += -1 if ends else 1
-                if not depth:
-                    skipped = ""
+        if name not in _INLINE:
+            end("p", _INLINE)
+        if name == "li":
+            end("li", _INLINE | {"p", "div", "address"})
+        if name in _EMPTY:
             continue
-        if not ends and name not in _EMPTY and _apart(name, found[3], articles > 0):
-            close(BLOCK_LINES)
-            skipped, depth = name, 1
+        kind = ""
+        if count["?apart"]:
+            pass
+        elif name in _APART:
+            close(0 if name in _BESIDE else BLOCK_LINES)
+            kind = "?apart"
         elif name in ("article", "main"):
+            close(BLOCK_LINES)
+            kind, begun, within = "?article", begun + (not within), within + 1
+        elif _doubtful(name, found[3], within > 0):
             close()
-            articles = max(0, articles + (-1 if ends else 1))
-        elif name == "br":
-            text.append(" ")
-        elif name not in _INLINE:
-            close()
-    if not skipped:
+            kind = "?doubtful"
+            out.doubtful.append([len(out.lines), -1, begun])
+        opened.append((name, kind, len(out.doubtful) - 1))
+        count[name] += 1
+        if kind:
+            count[kind] += 1
+    if not count["?apart"]:
         text.append(page[at:])
     close()
-    return out, marked
+    return out
+
+
+def _without_doubtful(page: Page) -> tuple[list[str], np.ndarray]:
+    """The lines and their articles, without doubtful elements that the page's main text can do without."""
+    lengths, articles = np.array([len(line) for line in page.lines], np.int64), np.array(page.articles, np.int64)
+    marked = np.where(articles > 0, lengths, 0)
+    weights = marked if marked.any() else lengths
+    before = np.concatenate(([0], np.cumsum(weights)))
+    keep, done = np.ones(len(lengths), bool), 0
+    for begin, end, begun in page.doubtful:
+        end = len(lengths) if end < 0 else end
+        if begin < done:
+            continue
+        held = before[end] - before[begin]
+        new = marked[begin:end][articles[begin:end] > begun].sum()
+        if 2 * new <= marked.sum() and not (held >= SURGE and before[-1] - held < max(SURGE, held / 4)) or not held:
+            keep[begin:end], done = False, end
+    return [line for line, k in zip(page.lines, keep, strict=True) if k], articles[keep]
 
 
 def main_text(page: str | None) -> str:
@@ -119,9 +187,9 @@ def main_text(page: str | None) -> str:
     """
     if not page:
         return ""
-    found, marked = lines(page)
-    if any(m and line for line, m in zip(found, marked, strict=True)):
-        found, surge = [line if m else "" for line, m in zip(found, marked, strict=True)], 1
+    found, articles = _without_doubtful(parse(page))
+    if any(m and line for line, m in zip(found, articles, strict=True)):
+        found, surge = [line if m else "" for line, m in zip(found, articles, strict=True)], 1
     else:
         surge = SURGE
     lengths = np.array([len(line) for line in found] + [0] * BLOCK_LINES)

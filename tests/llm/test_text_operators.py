@@ -129,6 +129,23 @@ def test_main_text():
     assert [html_text.main_text(p) for p in (None, "", "<nav>x</nav>", "just text", "<p>a < b")] == ["", "", "", "just text", "a < b"]
 
 
+LONG = "A long paragraph of the main text. " * 8
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f'<div class="content no-sidebar"><article>{LONG}</article></div>', LONG),
+        (f"<form><div><p>{LONG}</p></div></form>", LONG),
+        (f'<article><div class="widget">{LONG}</div></article>', LONG),
+        (f'<p class="ad">Buy<p>{LONG}<ul><li class="ad">Buy<li>{LONG}</ul>', f"{LONG}\n{LONG}"),
+        (f'<div class="ad">{LONG}</div><article>Brief.</article>', "Brief."),
+    ],
+)
+def test_wrappers_and_missing_end_tags_lose_no_main_text(page, text):
+    assert html_text.main_text(page) == text.replace(" \n", "\n").strip()
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_arrow_slices_keep_their_texts():
     from ebbtide.llm import textbytes as tb
