@@ -180,26 +180,26 @@ def _without_doubtful(page: Page) -> tuple[list[str], np.ndarray]:
 def main_text(page: str | None) -> str:
     """The main text of a page, one line per block; empty if it has none.
 
-    A marked article (or main element) is where the text is sought; its lines
-    all belong to it, however short. Without one, a stretch between surge and
-    dive is kept if one of its blocks reaches ``SURGE`` characters, or if no
-    stretch does.
+    It runs from the first stretch with a surge to the end of the last one, with
+    all short stretches between. A marked article (or main element) is evidence:
+    all of it counts as a surge if a part of it surges, or if articles hold half
+    of the page's text. A page without any surge is kept whole.
     """
     if not page:
         return ""
     found, articles = _without_doubtful(parse(page))
-    if any(m and line for line, m in zip(found, articles, strict=True)):
-        found, surge = [line if m else "" for line, m in zip(found, articles, strict=True)], 1
-    else:
-        surge = SURGE
     lengths = np.array([len(line) for line in found] + [0] * BLOCK_LINES)
     total = np.concatenate(([0], np.cumsum(lengths)))
     blocks = total[BLOCK_LINES:] - total[:-BLOCK_LINES]
     filled = np.concatenate(([False], blocks > 0, [False]))
     edges = np.flatnonzero(filled[1:] != filled[:-1])
-    stretches = list(zip(edges[::2], edges[1::2], strict=True))
-    high = [s for s in stretches if blocks[s[0] : s[1]].max() >= surge]
-    return "\n".join(line for begin, end in high or stretches for line in found[begin : end + BLOCK_LINES - 1] if line)
+    # A block that begins in a gap reaches into the stretch after it, so a stretch belongs to the article of its last line.
+    stretches = [(begin, end, articles[end - 1], blocks[begin:end].max() >= SURGE) for begin, end in zip(edges[::2], edges[1::2], strict=True)]
+    trusted = {article for _, _, article, surge in stretches if article and surge}
+    if 2 * lengths[: len(found)][articles > 0].sum() >= total[-1]:
+        trusted |= set(articles[articles > 0].tolist())
+    high = [s for s in stretches if s[3] or s[2] in trusted] or stretches
+    return "\n".join(line for line in found[high[0][0] : high[-1][1]] if line) if high else ""
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -146,6 +146,18 @@ def test_wrappers_and_missing_end_tags_lose_no_main_text(page, text):
     assert html_text.main_text(page) == text.replace(" \n", "\n").strip()
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<article>Teaser</article><div><p>{LONG}</p></div>", LONG),
+        (f'<p>{LONG}</p><div class="ad">Buy</div><p>Short end.</p><footer>Us</footer>', f"{LONG}\nShort end."),
+        (f"<p>{LONG}</p><nav>Menu</nav><p>Short.</p><nav>Menu</nav><p>{LONG}</p>", f"{LONG}\nShort.\n{LONG}"),
+    ],
+)
+def test_surge_and_dive_are_sought_on_the_whole_page(page, text):
+    assert html_text.main_text(page) == text.replace(" \n", "\n").strip()
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_arrow_slices_keep_their_texts():
     from ebbtide.llm import textbytes as tb
