@@ -198,10 +198,10 @@ def run_statement(
     ``max_passes`` ends the run early; by default nothing does.
     """
     t = whole_tables(spark, root)
-    named = {target} | {n for n in SCHEMAS if re.search(rf"\b{n}\b", where)}
+    named = {target} | {n for n in SCHEMAS if re.search(rf"\b{n}\b", where, re.IGNORECASE)}
     frames = {name: t[name] for name in sorted(named)}
     table = frames[target]
-    if re.search(rf"\b{target}\b(?!\s*\.)", where):
+    if re.search(rf"\b{target}\b(?!\s*\.)", where, re.IGNORECASE):
         return _repeat_statement(frames, target, where, max_passes)
     matched = _matching(frames, target, where)
     order = [F.col(c).asc_nulls_first() for c in table.columns]

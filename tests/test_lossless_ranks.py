@@ -26,3 +26,9 @@ def test_statement_that_reads_its_target_repeats_until_nothing_matches(spark, sm
     total = spark.read.parquet(f"{small_dir}/logins.parquet").count()
     assert split.kept.count() == 0 and split.removed.count() == total
     assert split.removed.agg(F.max("pass")).first()[0] == -(-total // 300)
+
+
+def test_statements_name_their_table_in_any_case(spark, small_dir):
+    lowest = "login_id IN (SELECT login_id FROM LOGINS ORDER BY login_id LIMIT 10)"
+    removed = purge.run_statement(spark, small_dir, "logins", lowest, max_passes=2).removed
+    assert removed.agg(F.max("pass")).first()[0] == 2
