@@ -99,7 +99,7 @@ def schedule(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source"
     blocks = blocks.select("*", epochs).withColumn("dice", F.xxhash64("block", "epoch"))
     blocks = blocks.withColumn("before", F.expr("sum(block_tokens) over (partition by source, epoch order by dice, block) - block_tokens"))
     blocks = blocks.withColumn("allowed", F.least(F.lit(1.0), F.col("passes") - F.col("epoch")) * F.col("source_tokens") - F.col("before"))
-    blocks = blocks.where("allowed > 0 or (source_tokens = 0 and epoch = 0)").select(F.col("source").alias("of"), F.col("block").alias("in_block"), "epoch", "before", "allowed", (F.col("allowed") < F.col("block_tokens")).alias("cut"))
+    blocks = blocks.where("allowed > 0 or (allowed = 0 and block_tokens = 0 and epoch = 0)").select(F.col("source").alias("of"), F.col("block").alias("in_block"), "epoch", "before", "allowed", (F.col("allowed") < F.col("block_tokens")).alias("cut"))
     drawn = placed.join(blocks, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in_block")))
     # Only the block in which a budget ends is counted out document by document.
     ended = drawn.where("cut").withColumn("inside", F.expr("sum(tokens) over (partition by source, epoch, block order by xxhash64(unit, epoch), unit) - tokens")).where("inside < allowed").drop("inside")

@@ -151,6 +151,12 @@ def test_every_row_is_drawn(docs, no_docs):
     assert mixing.schedule(no_docs).count() == 0
 
 
+def test_documents_without_words_are_drawn_from_blocks_of_their_own(spark):
+    rows = [(100 * s + i, f"s{s}", "" if i else "word " * 5000) for s in range(8) for i in range(20)]
+    drawn = mixing.schedule(spark.createDataFrame(rows, "doc_id bigint, source string, text string"), block_tokens=1000)
+    assert {r.doc_id for r in drawn.collect()} == {i for i, _, _ in rows}
+
+
 def test_pipeline_stages_on_small_tables(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     out = corpus_pipeline.run(spark, small_dir)
