@@ -1,7 +1,8 @@
 """Each operator applied to the stored tables: functions of ``(spark, root)``.
 
 ``root`` holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-``labels.parquet`` (doc_id, quality) and ``pages.parquet`` (page_id, url, html).
+``labels.parquet`` (doc_id, quality, toxic), ``benchmark.parquet`` (item_id, text)
+and ``pages.parquet`` (page_id, url, html).
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.llm import bpe, fingerprints, html_text, language, mixing, near_duplicates, quality, repeats, rules, warc
+from ebbtide.llm import bpe, contamination, filter_audit, fingerprints, html_text, language, mixing, near_duplicates, quality, repeats, rules, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +75,17 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def cut_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses when strings of 400 bytes that occur elsewhere are cut out."""
     return repeats.summarize(_table(spark, root, "documents"))
+
+
+def find_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """The words of every document that lie in passages of benchmark items, and the items they come from."""
+    found = contamination.find(_table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "benchmark"))
+    n_hit = F.size("hit").cast("bigint")
+    return found.select(
+        "row.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated")
+    )
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove per language, in every order in which they could run."""
+    return filter_audit.audit(filter_audit.failure_masks(_table(spark, root, "documents")), _table(spark, root, "labels"))
