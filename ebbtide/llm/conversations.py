@@ -38,6 +38,9 @@ KEEP, REROLE, DELETE, INSERT, TRUNCATED = 0, 1, 2, 5, 5
 FAULTS = ("", "blank", "duplicate", "truncated")
 ROLE_INITIALS = "sua?"
 
+#: Stands for a missing turn number; such turns come first.
+NO_NUMBER = -(2**63)
+
 #: Where the next turn leads, by its role's initial: from the beginning, a system, a user and an assistant turn.
 NEXT = ({"s": 1, "u": 2}, {"u": 2}, {"a": 3}, {"u": 2})
 #: A conversation may end before its first turn and after an assistant's.
@@ -246,7 +249,9 @@ def repair(turns: DataFrame, folder: str | None = None) -> Repair:
     spark = turns.sparkSession
     folder = folder or work_dir(spark, "conversations")
     value = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(" ")).alias(name)
-    rows = turns.where("conv_id is not null").select(F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn").cast("bigint").alias("turn"), value("role"), value("text"))
+    # Turns without a number get the lowest one, so that joins on it need no special case.
+    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(NO_NUMBER)).alias("turn")
+    rows = turns.where("conv_id is not null").select(F.col("conv_id").cast("bigint").alias("conv_id"), number, value("role"), value("text"))
     rows = rows.withColumn("key", F.xxhash64("role", "text"))
     said = F.rtrim(F.translate("text", "\t\n\x0b\f\r", "     "))
     fault = F.when(said == "", 1).when(F.substring(said, -1, 1).isin(".", "!", "?"), 0).otherwise(3)
@@ -255,10 +260,9 @@ def repair(turns: DataFrame, folder: str | None = None) -> Repair:
     narrow = rows.groupBy("conv_id", "turn", "key").agg(F.count("*").alias("copies"), F.first(role + fault).alias("code"))
 
     # The first turn of each role and text stays; it is found by its number too, so no busy text meets all its copies.
-    first = narrow.groupBy("conv_id", "key").agg(F.min(F.struct("turn")).alias("first")).select(F.col("conv_id").alias("c"), F.col("key").alias("k"), F.col("first.turn").alias("t"))
-    same = (F.col("conv_id") == F.col("c")) & (F.col("key") == F.col("k")) & F.col("turn").eqNullSafe(F.col("t"))
-    again = F.col("c").isNull() & (F.col("code") % 4 != 1)
-    coded = narrow.join(first, same, "left").withColumn("code", F.when(again, F.col("code") - F.col("code") % 4 + 2).otherwise(F.col("code")).cast("int"))
+    first = narrow.groupBy("conv_id", "key").agg(F.min("turn").alias("turn")).withColumn("is_first", F.lit(True))
+    again = F.col("is_first").isNull() & (F.col("code") % 4 != 1)
+    coded = narrow.join(first, ["conv_id", "turn", "key"], "left").withColumn("code", F.when(again, F.col("code") - F.col("code") % 4 + 2).otherwise(F.col("code")).cast("int"))
     ordered = coded.select("conv_id", "turn", "key", "copies", "code").repartitionByRange("conv_id", "turn", "key").sortWithinPartitions("conv_id", "turn", "key")
     ordered.mapInArrow(
         _chunks, "conv_id bigint, place bigint, codes binary, costs binary, before binary, turns array<bigint>, keys array<bigint>, copies array<bigint>"
@@ -283,15 +287,15 @@ def repair(turns: DataFrame, folder: str | None = None) -> Repair:
     legal = F.array(*(F.lit(10 * ROLE_INITIALS.index(a) + ROLE_INITIALS.index(b)) for a, b in ("su", "ua", "au")))
     seams = F.expr("transform(slice(parts, 2, size(parts)), (p, i) -> 10 * parts[i].last_role + p.first_role)")
     illegal = F.col("illegal") + F.size(F.filter(seams, lambda pair: ~F.array_contains(legal, pair)))
-    numbers = rows.groupBy("conv_id").agg(F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps"))
+    turn = F.nullif(F.col("turn"), F.lit(NO_NUMBER))
+    numbers = rows.groupBy("conv_id").agg(F.coalesce(F.max(turn) - F.min(turn) + 1 - F.count_distinct(turn), F.lit(0)).alias("gaps"))
     audits = totals.join(numbers, "conv_id").select(
         "conv_id", "gaps", "blank", "duplicate", "truncated", illegal.alias("illegal"), "cost", F.array_join(F.transform("parts", lambda p: p["audit"]), "").alias("audit")
     )
 
     kept = traced.select("conv_id", "place", F.posexplode("repaired").alias("step", "kept")).select("conv_id", "place", "step", F.col("kept.turn").alias("turn"), F.col("kept.key").alias("key"), F.col("kept.role").alias("new_role"))
-    texts = rows.dropDuplicates(["conv_id", "turn", "key"]).select(F.col("conv_id").alias("c"), F.col("turn").alias("t"), F.col("key").alias("k"), "role", "text")
-    same = (F.col("conv_id") == F.col("c")) & F.col("turn").eqNullSafe(F.col("t")) & (F.col("key") == F.col("k"))
-    repaired = kept.join(texts, same, "left").select("conv_id", "place", "step", F.coalesce("new_role", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = rows.dropDuplicates(["conv_id", "turn", "key"])
+    repaired = kept.join(texts, ["conv_id", "turn", "key"], "left").select("conv_id", "place", "step", F.coalesce("new_role", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     return Repair(audits, repaired)
 
 
