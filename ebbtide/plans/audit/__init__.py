@@ -21,7 +21,7 @@ from ebbtide.operators.ranking import (
 )
 from ebbtide.operators.split import semi_join
 from ebbtide.plans.common import tables
-from ebbtide.plans.settings import DEFAULT_AS_OF, FAILED_LOGIN_ARCHIVE_POLICY, LOGIN_NULL_COLUMNS
+from ebbtide.plans.settings import DEFAULT_AS_OF, FAILED_LOGIN_ARCHIVE_POLICY, LOGIN_ARCHIVE_POLICY, LOGIN_NULL_COLUMNS
 from ebbtide.sources.schemas import FAILED_LOGIN_FIELDS, SCHEMAS
 from ebbtide.sources.tables import Validated, load_validated, table_scan as scan
 
@@ -257,3 +257,23 @@ def service_account_activity(spark: SparkSession, root: str) -> DataFrame:
     return accounts.groupBy("customer_id", F.to_date("login_date").alias("login_day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("logins")
     )
+
+
+def archive_lag_by_customer(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per customer, how far the oldest live login is past the archive cutoff and how many logins stand before it.
+
+    A bounded archive pass looks at the lowest login ids only. ``logins_ahead``
+    counts the logins with an id below the customer's lowest overdue one, so a
+    customer with more than a pass examines is not reached while it stalls.
+    Logins without a customer form one row.
+    """
+    logins = tables(spark, root)["logins"]
+    limit = cutoff(as_of, LOGIN_ARCHIVE_POLICY.age)
+    overdue = logins.filter(older_than(F.col("login_date"), limit))
+    per_customer = overdue.groupBy("customer_id").agg(
+        F.min("login_date").alias("oldest_login_date"), F.count(F.lit(1)).cast("bigint").alias("overdue_logins"), F.min("login_id").alias("login_id")
+    )
+    # Ids are numbered within sorted ranges, so no task sees them all.
+    ahead = positions(logins.select("login_id"), [F.col("login_id").asc()]).select("login_id", (F.col("position") - 1).alias("logins_ahead"))
+    days = F.date_diff(limit.cast("date"), F.col("oldest_login_date").cast("date"))
+    return per_customer.join(ahead, "login_id").select("customer_id", "oldest_login_date", days.alias("days_overdue"), "overdue_logins", "logins_ahead")

@@ -18,7 +18,8 @@ from ebbtide.functions.calendar import cutoff, older_than, timestamp_minus_inter
 from ebbtide.functions.messages import format_affected_rows as affected_rows_message
 from ebbtide.operators.cascade import cascade_purge as cascade, derive_keys, removed_by_key, removed_counts
 from ebbtide.operators.purge import first_batch
-from ebbtide.operators.split import key_set, no_nulls, null_aware_anti_join as not_in, semi_join as in_keys
+from ebbtide.operators.report import union_all
+from ebbtide.operators.split import Split, is_true, key_set, no_nulls, null_aware_anti_join as not_in, semi_join as in_keys, split_where
 from ebbtide.plans.common import tables, whole_tables
 from ebbtide.plans.settings import (
     DEFAULT_AS_OF,
@@ -254,3 +255,59 @@ def timestamp_minus_interval(spark: SparkSession, root: str, months: int = 9) ->
     """Per detail, the instant nine calendar months before its last update, time of day kept."""
     details = tables(spark, root)["notification_details"]
     return details.select("detail_id", minus_interval(F.col("last_updated"), months=months).alias(f"minus_{months}m"))
+
+
+def leftover_splits(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, protected: Sequence[str] = PROTECTED_TEMPLATES) -> dict[str, Split]:
+    """Old rows that neither notification purge can reach, split from the rest of each table.
+
+    Both purges start from a child row's key. So they miss requests without
+    any child, and children without a key.
+    """
+    f = _frames(spark, root)
+    requests = f["notification_requests"]
+    due = split_where(requests, older_than(F.col("requested_at"), cutoff(as_of, NOTIFICATION_DETAIL_AGE, "timestamp"), inclusive=True))
+    children = key_set(f["notification_details"].select(KEY).unionByName(f["notification_errors"].select(KEY)), KEY)
+    lonely = due.removed.join(children, KEY, "left_anti").select(*requests.columns)
+    parents = due.removed.join(children, KEY, "left_semi").select(*requests.columns)
+    old_error = older_than(F.col("error_time"), cutoff(as_of, NOTIFICATION_ERROR_AGE, "timestamp"), inclusive=True)
+    return {
+        "notification_requests": Split(kept=due.kept.unionByName(parents), removed=lonely),
+        "notification_details": split_where(f["notification_details"], F.col(KEY).isNull() & purgeable_detail(as_of, protected)),
+        "notification_errors": split_where(f["notification_errors"], F.col(KEY).isNull() & old_error),
+    }
+
+
+def purge_notification_leftovers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, protected: Sequence[str] = PROTECTED_TEMPLATES) -> DataFrame:
+    """Every old notification row that neither purge can reach, with the time that makes it old."""
+    splits = leftover_splits(spark, root, as_of, protected)
+    detail = {"notification_details": F.col("detail_id")}
+    return union_all(
+        [
+            split.removed.select(F.lit(name).alias("table_name"), KEY, detail.get(name, F.lit(None).cast("bigint")).alias("detail_id"), F.col(EXPIRY_COLUMNS[name]).alias("row_time"))
+            for name, split in splits.items()
+        ]
+    )
+
+
+def run_purge_notification_leftovers(spark: SparkSession, root: str, run_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, str]:
+    """Purge the leftovers: survivors of the three tables, committed together."""
+    t = whole_tables(spark, root)
+    survivors = {name: split.kept for name, split in leftover_splits(spark, t, as_of).items()}
+    return write_tables(survivors, run_dir, [t.path(n) for n in NOTIFICATION_TABLES], EXPIRY_COLUMNS)
+
+
+def notification_purge_by_template(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, protected: Sequence[str] = PROTECTED_TEMPLATES) -> DataFrame:
+    """Detail rows that each notification purge removes, per template, and how many don't qualify themselves.
+
+    Such rows go because a sibling or an error condemns their key. Rows are
+    counted per key and template before they meet the keys to purge.
+    """
+    qualifies = is_true(purgeable_detail(as_of, protected))
+    details = tables(spark, root)["notification_details"].filter(F.col(KEY).isNotNull())
+    counts = details.groupBy(KEY, "template_name").agg(F.count(F.lit(1)).alias("_rows"), F.count(F.when(~qualifies, 1)).alias("_carried"))
+    parts = []
+    for purge, keys, carried in (("purge_notifications", stale_keys(spark, root, as_of, protected), "_carried"), ("purge_notification_errors", errored_keys(spark, root, as_of), "_rows")):
+        gone = counts.join(keys, KEY, "left_semi").groupBy("template_name").agg(F.sum("_rows").alias("rows_removed"), F.sum(carried).alias("rows_carried"))
+        is_protected = is_true(F.col("template_name").isin(list(protected))).alias("protected")
+        parts.append(gone.select(F.lit(purge).alias("purge"), "template_name", is_protected, "rows_removed", "rows_carried"))
+    return union_all(parts)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from ebbtide.functions.calendar import Age
 from ebbtide.operators.archive import ArchivePolicy, Exemption, PassCaps
+from ebbtide.operators.ownership import Parent
 from ebbtide.operators.purge import TtlRule
 
 # Run instant used when none is given: the 03:00 nightly run on the last day the tables cover.
@@ -66,6 +67,13 @@ NOTIFICATION_DETAIL_AGE = Age(months=9)
 NOTIFICATION_ERROR_AGE = Age(years=1)
 NOTIFICATION_TABLES = ("notification_details", "notification_errors", "notification_requests")
 
+# Tables without a customer id, and the rows that their own keys belong to.
+PARENTS = {
+    "invalid_reservations": Parent("reservations", "reserve_id"),
+    "notification_details": Parent("notification_requests", "notification_key"),
+    "notification_errors": Parent("notification_requests", "notification_key"),
+}
+
 # The column each table is aged by; writers sort rows by it within each file so later age
 # filters can skip row groups by their min/max statistics.
 EXPIRY_COLUMNS = {
