@@ -23,6 +23,8 @@ BUCKETS = 4096
 DIMENSIONS = 16
 #: Documents learned from, in all and at least wanted per language.
 SAMPLE_DOCS = 3000
+#: Languages learned at most.
+MAX_LANGUAGES = 1000
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -125,16 +127,18 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
+def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id", sample_docs: int = SAMPLE_DOCS, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     """Learn from about ``sample_docs`` labelled documents, the same number of each language as far as they go.
 
     Which documents are learned from follows from a hash of their key, so a
     rerun learns the same model. Rows without a language or text are left out.
+    Of more than ``max_languages`` languages, those with most documents are
+    learned. Without any, the model knows no language.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(key_col)).alias("h")).where("lang is not null and text is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(1000).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(max_languages).collect()}
     if not counts:
-        raise ValueError("no labelled text to learn a language from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 1.0, 1.0)
     each = sample_docs / len(counts)
     shares = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, each / n))))
     chosen = rows.where(F.pmod("h", F.lit(1_000_000)) < F.element_at(shares, F.col("lang")) * 1_000_000)
@@ -149,7 +153,8 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col
 def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its id, ``lang_pred``, the calibrated ``score`` and ``accepted``.
 
-    Null texts and texts without any letter are ``und`` with score 0.
+    Null texts and texts without any letter are ``und`` with score 0, and so
+    are all texts for a model that knows no language.
     ``accepted`` is false for these and for scores below the model's threshold.
     """
 
@@ -158,7 +163,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
             langs, scores = [], []
             for text, x in zip(batch.column(1), features(batch.column(1)), strict=True):
                 text = text.as_py()
-                if text is None or not _LETTER.search(text):
+                if not model.languages or text is None or not _LETTER.search(text):
                     langs.append(UNKNOWN)
                     scores.append(0.0)
                     continue

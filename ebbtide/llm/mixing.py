@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.llm.columns import unused
 from ebbtide.streaming.workdir import work_dir
 
 #: How often the most repeated source may be passed over for one pass of the least repeated.
@@ -116,5 +117,6 @@ def unit(*columns: str) -> Column:
 
 def mix_documents(docs: DataFrame, max_repeats: float = MAX_REPEATS, **limits) -> DataFrame:
     """The documents themselves, each as often as the schedule draws it, with their own columns."""
-    drawn = schedule(docs, max_repeats=max_repeats, **limits).select(F.col("unit").alias("_drawn"))
-    return docs.join(drawn, unit("doc_id", F.col("source").cast("string"), F.col("text").cast("string")) == F.col("_drawn")).drop("_drawn")
+    of = unused(docs, "drawn")
+    drawn = schedule(docs, max_repeats=max_repeats, **limits).select(F.col("unit").alias(of))
+    return docs.join(drawn, unit("doc_id", F.col("source").cast("string"), F.col("text").cast("string")) == F.col(of)).drop(of)

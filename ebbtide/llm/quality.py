@@ -140,6 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Learn from about ``sample_docs`` labelled documents, chosen by a hash of their id.
 
     Ids repeated in the labels count once; labels that are null are left out.
+    Without any labelled document nothing is learned, and every text scores 0.5.
     """
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("y")).where("doc_id is not null and y in (0, 1)").groupBy("doc_id").agg(F.max("y").alias("y"))
     share = min(1.0, sample_docs / max(1, known.count()))
@@ -168,7 +169,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     rows = sample.mapInArrow(described, "doc_id string, y int, x binary").collect()
     sample.unpersist()
     if not rows:
-        raise ValueError("no labelled document to learn from")
+        wide = DIMENSIONS + 1
+        return QualityModel(vectors, np.zeros(wide), np.ones(wide), [np.zeros((wide, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(())])
     rows.sort(key=lambda r: (r["doc_id"], bytes(r["x"])))
     x = np.array([np.frombuffer(r["x"], np.float32) for r in rows])
     return train(x, np.array([r["y"] for r in rows], float), vectors)

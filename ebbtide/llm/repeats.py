@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm import textbytes as tb
+from ebbtide.llm.columns import unused
 from ebbtide.streaming.workdir import work_dir
 
 MIN_BYTES = 400
@@ -205,6 +206,7 @@ def summarize(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", m
 
 def remove(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
     """The documents with repeated passages cut out of their text; all rows and other columns stay."""
-    less = cut(docs, id_col, text_col, min_bytes, as_text=True).select(F.col("row").alias("_row"), F.col("kept").alias("_kept"))
-    joined = docs.join(less, row_key(id_col, text_col) == F.col("_row"), "left")
-    return joined.withColumn(text_col, F.coalesce("_kept", text_col)).drop("_row", "_kept")
+    row, kept = unused(docs, "row"), unused(docs, "kept")
+    less = cut(docs, id_col, text_col, min_bytes, as_text=True).select(F.col("row").alias(row), F.col("kept").alias(kept))
+    joined = docs.join(less, row_key(id_col, text_col) == F.col(row), "left")
+    return joined.withColumn(text_col, F.coalesce(kept, text_col)).drop(row, kept)

@@ -68,6 +68,7 @@ def test_edits_continue_with_the_next_lower_id(docs, no_docs, rows):
     assert fingerprints.edit_sensitivity(no_docs).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_encoding_equals_the_tokenizers_library(docs, rows):
     from tokenizers import Tokenizer
 
@@ -80,6 +81,7 @@ def test_encoding_equals_the_tokenizers_library(docs, rows):
         assert (ids, theirs.decode(ids, skip_special_tokens=False)) in ours[i]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_random_strings_encode_exactly():
     import numpy as np
     from tokenizers import Tokenizer
@@ -158,10 +160,20 @@ def test_surge_and_dive_are_sought_on_the_whole_page(page, text):
     assert html_text.main_text(page) == text.replace(" \n", "\n").strip()
 
 
-@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_arrow_slices_keep_their_texts():
     from ebbtide.llm import textbytes as tb
 
     column = pa.array(["drop", "one two", None, "three"]).slice(1)
     data, at = tb.buffers(column)
     assert [bytes(data[i:j]) for i, j in zip(at[:-1], at[1:])] == [b"one two", b"", b"three"]
+
+
+def test_empty_tables_teach_nothing_and_have_empty_results(spark, docs, no_docs):
+    no_labels = spark.createDataFrame([], "doc_id bigint, quality int")
+    knows_nothing = quality.fit(no_docs, no_labels)
+    assert quality.score(no_docs, knows_nothing).count() == quality.accept(no_docs, knows_nothing).count() == 0
+    assert {(r.score, r.predicted) for r in quality.score(docs, quality.fit(docs, no_labels)).collect()} == {(0.5, 0)}
+    mute = language.fit(no_docs)
+    assert language.predict(no_docs, mute).count() == 0
+    assert {(r.lang_pred, r.score, r.accepted) for r in language.predict(docs, mute).collect()} == {("und", 0.0, False)}
+    assert html_text.extract(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
