@@ -7,7 +7,8 @@ long it must be depends on how crowded the region is: small regions compare all
 their members at the shallowest level, crowded ones go deeper, and where even
 the full depth leaves a crowd, each member meets its nearest neighbours. That
 joins crowds of copies quickly but leaves pairs out, so all members of crowded
-regions are also joined on their rarest shingles, which misses no pair.
+regions are also joined on their rarest shingles, which misses no pair. Where
+very many meet over such a shingle, they are compared in blocks inside tasks.
 Candidates whose signatures are far apart are dropped; all others are confirmed
 on the full sets, unless confirmed links already join their documents.
 """
@@ -17,11 +18,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm import textbytes as tb
+from ebbtide.llm.columns import unused
 from ebbtide.llm.components import components
 from ebbtide.streaming.workdir import work_dir
 
@@ -36,6 +39,10 @@ NEAREST = 2
 SLACK = 6.0
 #: Bytes that stand for one shingle when sets are compared.
 SHINGLE_BYTES = 5
+#: Sets that meet over a shingle before they count as a crowd; below, each set meets so many others at most.
+BUSY = 64
+#: Shingles in each of the two blocks of a crowd that a task compares.
+BLOCK_SHINGLES = 1 << 20
 #: Counters that share the work of estimating how frequent each shingle is.
 COUNTERS = 1 << 22
 
@@ -206,39 +213,41 @@ def _rarest(limit: int, frequency: np.ndarray):
             for lo in range(0, batch.num_rows, 1000):
                 part = batch.slice(lo, 1000)
                 firsts, sizes = [np.zeros(0, np.uint64)], []
-                for shingles in part.column(2):
+                for shingles in part.column(1):
                     found = _unpacked(shingles)
                     found = np.sort(frequency[found % np.uint64(COUNTERS)] << np.uint64(8 * SHINGLE_BYTES) | found)
                     firsts.append(found[: len(found) - -(-limit * len(found) // 100) + 1])
                     sizes.append(len(found))
                 lengths = np.array([len(f) for f in firsts[1:]])
                 place = np.concatenate([np.arange(n) for n in lengths])
-                ids, of = (np.repeat(part.column(i).to_numpy(), lengths) for i in (0, 1))
-                columns = [np.concatenate(firsts).view(np.int64), ids, of, np.repeat(np.array(sizes), lengths), place]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "set_id", "of", "n", "place"])
+                columns = [np.concatenate(firsts).view(np.int64), np.repeat(part.column(0).to_numpy(), lengths), np.repeat(np.array(sizes), lengths), place]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "set_id", "n", "place"])
 
     return rarest
 
 
-def _crowd_pairs(crowd: DataFrame, limit: int, folder: str) -> DataFrame:
-    """All pairs of sets in different components (``of``) that can be ``limit`` percent alike.
+def _first_shingles(crowd: DataFrame, limit: int, folder: str) -> DataFrame:
+    """Of each set the shingles of which sets ``limit`` percent alike must share one, if another set has them too.
 
     Shingles are put in one order, rare ones first. Two sets that are alike
     enough have their first common shingle so early in both that what follows
     can still hold the overlap they need. Text that a crowd shares comes late
-    in that order, so members of a crowd only meet over what is their own.
+    in that order, so sets that share nothing else don't meet.
     """
     spark = crowd.sparkSession
     counts = crowd.select("shingles").mapInArrow(_counted, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
     frequency = np.ones(COUNTERS, np.uint64)
     frequency[counts["counter"].to_numpy()] = np.minimum(counts["n"].to_numpy(), 2 ** (63 - 8 * SHINGLE_BYTES) - 1)
-    crowd.select("set_id", "of", "shingles").mapInArrow(_rarest(limit, frequency), "shingle bigint, set_id bigint, of bigint, n bigint, place bigint").write.parquet(f"{folder}/rarest")
+    crowd.select("set_id", "shingles").mapInArrow(_rarest(limit, frequency), "shingle bigint, set_id bigint, n bigint, place bigint").write.parquet(f"{folder}/rarest")
     rarest = spark.read.parquet(f"{folder}/rarest")
-
-    # Most shingles stand in one component only and meet nothing.
-    met = rarest.groupBy("shingle").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("shingle")
+    # Most shingles stand in one set only and meet nothing.
+    met = rarest.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("shingle")
     rarest.join(met, "shingle", "left_semi").write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+    return spark.read.parquet(f"{folder}/shared")
+
+
+def _pairs(shared: DataFrame, limit: int) -> DataFrame:
+    """All pairs of sets of different components (``of``) that can be ``limit`` percent alike."""
     side = lambda name: shared.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("set_id", "of", "n", "place")))
     # The smaller set needs more than this of its own shingles in common, so fewer of them can come first.
     small = side("a").where(f"(n_a - place_a) * {100 + limit} >= {2 * limit} * n_a")
@@ -248,6 +257,42 @@ def _crowd_pairs(crowd: DataFrame, limit: int, folder: str) -> DataFrame:
     return pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
 
 
+def _crowd_links(limit: int):
+    """Links that join the components of a crowd's sets, from comparing sets of one block with those of another.
+
+    Each set outside the largest component is compared with all others at once.
+    A link between components that others join already is left out, so there are
+    fewer links than sets.
+    """
+
+    def linked(sets: pd.DataFrame) -> pd.DataFrame:
+        shingles = [np.frombuffer(packed, np.uint8).reshape(-1, SHINGLE_BYTES) for packed in sets["shingles"]]
+        sizes = np.array([len(s) for s in shingles])
+        begins = np.cumsum(sizes) - sizes
+        values = np.pad(np.concatenate(shingles), ((0, 0), (0, 8 - SHINGLE_BYTES))).view(np.uint64).ravel()
+        places = np.unique(values, return_inverse=True)[1]
+        ids, block = sets["set_id"].to_numpy(), sets["block"].to_numpy()
+        across = sets["low"].iloc[0] != sets["high"].iloc[0]
+        component = np.unique(sets["of"].to_numpy(), return_inverse=True)[1]
+        largest = np.bincount(component).argmax()
+        own, found = np.zeros(places.max() + 1, bool), []
+        for i in np.flatnonzero(component != largest):
+            mine = places[begins[i] : begins[i] + sizes[i]]
+            own[mine] = True
+            common = np.add.reduceat(own[places], begins)
+            own[mine] = False
+            alike = (100 * common >= limit * (sizes + sizes[i] - common)) & (component != component[i])
+            if across:
+                alike &= block != block[i]
+            for j in np.flatnonzero(alike):
+                if component[j] != component[i]:
+                    found.append((ids[i], ids[j]))
+                    component[component == component[i]] = component[j]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return linked
+
+
 def _confirmed(limit: int):
     """Pairs whose sets have ``limit`` percent of their union in common."""
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,10 +327,11 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sh
 
     Rows that repeat both id and text count as one. Rows with a null id stay.
     """
-    gone = _grouped(docs, id_col, text_col, shingle_words, limit).where("not kept").select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_gone_text")).distinct()
-    named = docs.withColumn("_text", F.xxhash64(F.col(text_col).cast("string")))
-    left = named.join(gone, (F.col(id_col).cast("bigint") == F.col("_gone")) & (F.col("_text") == F.col("_gone_text")), "left_anti")
-    return left.dropDuplicates([id_col, "_text"]).drop("_text")
+    text, of, version = (unused(docs, name) for name in ("text_hash", "gone", "gone_text"))
+    gone = _grouped(docs, id_col, text_col, shingle_words, limit).where("not kept").select(F.col("doc_id").alias(of), F.col("text_hash").alias(version)).distinct()
+    named = docs.withColumn(text, F.xxhash64(F.col(text_col).cast("string")))
+    left = named.join(gone, (F.col(id_col).cast("bigint") == F.col(of)) & (F.col(text) == F.col(version)), "left_anti")
+    return left.dropDuplicates([id_col, text]).drop(text)
 
 
 def group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, limit: int = 80, folder: str | None = None) -> DataFrame:
@@ -354,9 +400,27 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, li
     part = lambda name: joined.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
     apart = near.join(best, ["a", "b"], "left_anti").join(part("a"), "a", "left").join(part("b"), "b", "left")
     apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    crowd = shingles.join(crowded, "set_id", "left_semi").join(part("set_id"), "set_id", "left").withColumn("of", F.coalesce("of_set_id", "set_id"))
-    apart = apart.union(likely(_crowd_pairs(crowd, limit, folder)).select("a", "b")).distinct()
-    found = components(first.union(confirm(apart)), f"{folder}/links")
+
+    confirm(apart).write.parquet(f"{folder}/second")
+    joined = components(first.union(spark.read.parquet(f"{folder}/second")), f"{folder}/joined-again")
+
+    shared = _first_shingles(shingles.join(crowded, "set_id", "left_semi"), limit, folder)
+    placed = lambda rows: rows.join(part("set_id"), "set_id", "left").withColumn("of", F.coalesce("of_set_id", "set_id")).drop("of_set_id")
+
+    # Sets that meet over a busy shingle form a crowd; they are compared in blocks, without a row for every pair.
+    busy = shared.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_id").alias("b")).where(F.col("n") > BUSY).select("shingle", "b")
+    crowds = components(shared.join(busy, "shingle").select(F.col("set_id").alias("a"), "b"), f"{folder}/crowds")
+    members = crowds.withColumnRenamed("id", "set_id").join(signs.select("set_id", "n_shingles"), "set_id")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    dealt = placed(members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).join(shingles, "set_id")
+    dealt.groupBy("component", "low", "high").applyInPandas(_crowd_links(limit), "a bigint, b bigint").write.parquet(f"{folder}/crowd-links")
+
+    calm = placed(shared.join(busy, "shingle", "left_anti"))
+    confirm(likely(_pairs(calm, limit)).select("a", "b")).write.parquet(f"{folder}/calm-links")
+    late = spark.read.parquet(f"{folder}/crowd-links", f"{folder}/calm-links")
+    found = components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(late), f"{folder}/found")
 
     named = sets.join(found.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     # Written first, so that the join below can split a component with very many members.

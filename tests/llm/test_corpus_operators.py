@@ -71,6 +71,40 @@ def test_one_document_of_each_group_stays(docs, no_docs):
     assert near_duplicates.keep_one(no_docs).count() == 0
 
 
+def test_crowds_just_below_the_limit_are_joined_exactly(spark, monkeypatch):
+    """Copies with so many changes that some pairs are links and most are not, compared in several small blocks."""
+    monkeypatch.setattr(near_duplicates, "BUSY", 8)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 4000)
+    rng = random.Random(12)
+    crowd = []
+    for _ in range(2):
+        base = prose(rng, 150).split()
+        for _ in range(90):
+            changed = list(base)
+            for at in rng.sample(range(150), rng.choice((2, 5, 8, 9, 10, 12))):
+                changed[at] = f"w{rng.randrange(10**6)}"
+            crowd.append(changed)
+    pairs = [frozenset(zip(w, w[1:])) for w in crowd]
+    parent = list(range(len(crowd)))
+    for i, a in enumerate(pairs):
+        for j in range(i):
+            if 100 * len(a & pairs[j]) >= 80 * len(a | pairs[j]) and parent[i] != parent[j]:
+                low, high = sorted((parent[i], parent[j]))
+                parent = [low if p == high else p for p in parent]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(crowd)], "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.group(docs, shingle_words=2).collect()}
+    assert 4 < len(set(parent)) < 150 and found == dict(enumerate(parent))
+
+
+@pytest.mark.parametrize("change", [near_duplicates.keep_one, repeats.remove, mixing.mix_documents])
+def test_a_callers_columns_may_have_any_name(docs, change):
+    names = "text_hash gone gone_text row kept drawn _text _gone _row _kept _drawn unit component core".split()
+    named = docs.select("doc_id", "text", "source", *(F.lit(n).alias(n) for n in names))
+    left = change(named)
+    assert left.columns == named.columns
+    assert {tuple(r)[3:] for r in left.collect()} == {tuple(names)}
+
+
 def test_a_shared_id_removes_no_other_text(spark):
     rng = random.Random(2)
     copied, unique = prose(rng, 80), prose(rng, 80)
