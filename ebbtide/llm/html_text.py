@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 BLOCK_LINES = 3
 #: Text length at which a block counts as a surge.
 SURGE = 80
+#: How many times as long as all articles another stretch must be to hold the main text in their stead.
+OUTWEIGHS = 4
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
 #: Elements whose content is no markup.
@@ -50,18 +52,22 @@ _SIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored", "promo", "promotion",
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "aside", "widget", "footer", "complementary", "contentinfo",
     "comment", "comments", "disqus", "replies", "respond", "cookie", "cookies", "consent", "notice", "notices", "alert", "popup", "modal",
-    "newsletter", "subscribe", "share", "sharing", "social", "related", "recommended", "search", "login", "signup", "pagination", "pager",
+    "newsletter", "subscribe", "share", "sharing", "social", "related", "recommended", "search", "login", "signup", "pagination", "pager", "gdpr", "privacy",
 }
+#: Words that say nothing beside one of those.
+_PLAIN_WORDS = {"area", "bar", "block", "body", "box", "container", "inner", "item", "list", "panel", "section", "site", "thread", "top", "bottom", "wrap", "wrapper"}
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def _doubtful(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element looks as if it held no main text; names count as a whole, so ``no-sidebar`` is no sidebar."""
+    """Whether an element looks as if it held no main text; all words of a name count, so ``no-sidebar`` is no sidebar."""
     if name == "form" or (name == "header" and not in_article):
         return True
-    if name in ("html", "body", "main", "article") or not attributes:
+    if name in ("html", "body", "main") or not attributes:
         return False
-    names = " ".join("".join(m) for m in _MARKED.findall(attributes)).lower().split()
-    return any(_SIDE_WORDS.issuperset(re.split(r"[-_]+", n)) for n in names)
+    names = " ".join("".join(m) for m in _MARKED.findall(attributes)).split()
+    words = [{w.lower() for w in _WORD.findall(n)} - _PLAIN_WORDS for n in names]
+    return any(w and w <= _SIDE_WORDS for w in words)
 
 
 @dataclass
@@ -71,6 +77,8 @@ class Page:
     lines: list[str] = field(default_factory=list)
     #: The article (or main element) each line stands in, counted from 1; 0: none.
     articles: list[int] = field(default_factory=list)
+    #: Whether each line is the page's title, an ``h1``.
+    titles: list[bool] = field(default_factory=list)
     #: First line, line after the last, and number of articles begun before, of each doubtful element.
     doubtful: list[list[int]] = field(default_factory=list)
 
@@ -90,6 +98,7 @@ def parse(page: str) -> Page:
         new = [line] * bool(line) + [""] * gap
         out.lines.extend(new)
         out.articles.extend([begun if within else 0] * len(new))
+        out.titles.extend([bool(line) and count["h1"] > 0] + [False] * (len(new) - 1) if new else [])
 
     def end(name: str, through: set[str] | None = None) -> None:
         """End the innermost element of a name and all in it, if only elements of ``through`` stand between."""
@@ -142,13 +151,13 @@ def parse(page: str) -> Page:
         elif name in _APART:
             close(0 if name in _BESIDE else BLOCK_LINES)
             kind = "?apart"
-        elif name in ("article", "main"):
-            close(BLOCK_LINES)
-            kind, begun, within = "?article", begun + (not within), within + 1
         elif _doubtful(name, found[3], within > 0):
             close()
             kind = "?doubtful"
             out.doubtful.append([len(out.lines), -1, begun])
+        elif name in ("article", "main"):
+            close(BLOCK_LINES)
+            kind, begun, within = "?article", begun + (not within), within + 1
         opened.append((name, kind, len(out.doubtful) - 1))
         count[name] += 1
         if kind:
@@ -159,8 +168,8 @@ def parse(page: str) -> Page:
     return out
 
 
-def _without_doubtful(page: Page) -> tuple[list[str], np.ndarray]:
-    """The lines and their articles, without doubtful elements that the page's main text can do without."""
+def _without_doubtful(page: Page) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The lines, their articles and whether they are titles, without doubtful elements that the page's main text can do without."""
     lengths, articles = np.array([len(line) for line in page.lines], np.int64), np.array(page.articles, np.int64)
     marked = np.where(articles > 0, lengths, 0)
     weights = marked if marked.any() else lengths
@@ -174,20 +183,22 @@ def _without_doubtful(page: Page) -> tuple[list[str], np.ndarray]:
         new = marked[begin:end][articles[begin:end] > begun].sum()
         if 2 * new <= marked.sum() and not (held >= SURGE and before[-1] - held < max(SURGE, held / 4)) or not held:
             keep[begin:end], done = False, end
-    return [line for line, k in zip(page.lines, keep, strict=True) if k], articles[keep]
+    return [line for line, k in zip(page.lines, keep, strict=True) if k], articles[keep], np.array(page.titles, bool)[keep]
 
 
 def main_text(page: str | None) -> str:
     """The main text of a page, one line per block; empty if it has none.
 
     It runs from the first stretch with a surge to the end of the last one, with
-    all short stretches between. A marked article (or main element) is evidence:
-    all of it counts as a surge if a part of it surges, or if articles hold half
-    of the page's text. A page without any surge is kept whole.
+    all short stretches between, and from the title on if that comes before. A
+    marked article (or main element) is evidence: all of it counts as a surge if a
+    part of it surges, or if articles hold half of the page's text. Text outside
+    such articles, say comments and notices, is then left out, however long,
+    unless one stretch of it outweighs them all. A page without any surge is kept whole.
     """
     if not page:
         return ""
-    found, articles = _without_doubtful(parse(page))
+    found, articles, titles = _without_doubtful(parse(page))
     lengths = np.array([len(line) for line in found] + [0] * BLOCK_LINES)
     total = np.concatenate(([0], np.cumsum(lengths)))
     blocks = total[BLOCK_LINES:] - total[:-BLOCK_LINES]
@@ -198,8 +209,15 @@ def main_text(page: str | None) -> str:
     trusted = {article for _, _, article, surge in stretches if article and surge}
     if 2 * lengths[: len(found)][articles > 0].sum() >= total[-1]:
         trusted |= set(articles[articles > 0].tolist())
+    inside = np.isin(articles, list(trusted))
+    outside = [total[end] - total[begin] for begin, end, article, _ in stretches if article not in trusted]
+    if trusted and max(outside, default=0) <= OUTWEIGHS * lengths[: len(found)][inside].sum():
+        return "\n".join(line for line, within in zip(found, inside, strict=True) if line and within)
     high = [s for s in stretches if s[3] or s[2] in trusted] or stretches
-    return "\n".join(line for line in found[high[0][0] : high[-1][1]] if line) if high else ""
+    if not high:
+        return ""
+    begin = min([high[0][0], *np.flatnonzero(titles)[-1:]])
+    return "\n".join(line for line in found[begin : high[-1][1]] if line)
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

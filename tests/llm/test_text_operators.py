@@ -148,9 +148,28 @@ def test_wrappers_and_missing_end_tags_lose_no_main_text(page, text):
     assert html_text.main_text(page) == text.replace(" \n", "\n").strip()
 
 
+@pytest.mark.parametrize(
+    "beside",
+    [
+        f'<div class="user-posts"><p>{LONG}</p></div>',
+        f'<ul class="commentList"><li>{LONG}<li>{LONG}</ul>',
+        f'<div class="gdpr-bar">{LONG}</div>',
+        f"<section><h3>3 Comments</h3><p>{LONG}</p><p>{LONG}</p></section>",
+        f'<article class="comment-body">{LONG}</article>',
+    ],
+)
+def test_an_article_is_all_of_the_main_text(beside):
+    article = f"<article><h1>Title</h1><p>{LONG}</p><p>Short end.</p></article>"
+    for page in (article + beside, beside + article, f"<body>{beside}{article}{beside}</body>"):
+        assert html_text.main_text(page) == f"Title\n{LONG.strip()}\nShort end."
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
+        (f"<h1>Title</h1><nav>Contents</nav><p>{LONG}</p>", f"Title\n{LONG}"),
+        (f"<h1>Title</h1><p>By us</p><nav>Contents</nav><p>{LONG}</p><footer>Us</footer>", f"Title\nBy us\n{LONG}"),
+        (f"<header><h1>Site</h1></header><p>{LONG}</p>", LONG),
         (f"<article>Teaser</article><div><p>{LONG}</p></div>", LONG),
         (f'<p>{LONG}</p><div class="ad">Buy</div><p>Short end.</p><footer>Us</footer>', f"{LONG}\nShort end."),
         (f"<p>{LONG}</p><nav>Menu</nav><p>Short.</p><nav>Menu</nav><p>{LONG}</p>", f"{LONG}\nShort.\n{LONG}"),
