@@ -8,7 +8,6 @@ the drain loop, previews and the write path build on the same operators.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +20,14 @@ from ebbtide.operators.archive import (
     aged_head_batch as aged_head_sweep,
     archive_move as move,
     capped_pass,
+    deleted_in_one_pass,
     flag_rows,
     release,
     keep_latest,
     merge_into_archive,
     surplus_batch as surplus_sweep,
     to_archive_shape,
+    within_reach,
 )
 from ebbtide.operators.ranking import lowest
 from ebbtide.operators.split import Split, split_where
@@ -143,13 +144,13 @@ def trim_listed_accounts_capped_pass(spark: SparkSession, root: str, accounts: E
 def archive_logins_capped_pass(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, caps: PassCaps = CAPPED_PASS) -> DataFrame:
     """Live logins one bounded archive pass deletes (100 customers, 500 + 500 ids, 1000 deletions)."""
     t = tables(spark, root)
-    return capped_pass(t["logins"], t["login_archive"], LOGIN_ARCHIVE_POLICY, as_of, caps).deleted
+    return deleted_in_one_pass(t["logins"], t["login_archive"], LOGIN_ARCHIVE_POLICY, as_of, caps)
 
 
 def archive_failed_logins_capped_pass(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, caps: PassCaps = CAPPED_PASS) -> DataFrame:
     """Failed logins one bounded archive pass deletes."""
     t = tables(spark, root)
-    return capped_pass(t["failed_logins"], t["failed_login_archive"], FAILED_LOGIN_ARCHIVE_POLICY, as_of, caps).deleted
+    return deleted_in_one_pass(t["failed_logins"], t["failed_login_archive"], FAILED_LOGIN_ARCHIVE_POLICY, as_of, caps)
 
 
 def drain_state(
@@ -163,40 +164,34 @@ def drain_state(
     """Repeat capped passes until one deletes nothing or ``max_passes`` ran.
 
     Returns the loop state: one row per key appended to the archive or
-    deleted from live, with ``kind`` and the ``pass`` that did it. The
-    sweeps only need ``(key, group, time)`` of live rows and ``(key,
-    archive date)`` of archive rows, so those narrow projections are
-    persisted once and every pass reads them. The loop state is two key
-    sets, appended and deleted, each bounded by the caps times the passes;
-    they are checkpointed to the shared checkpoint folder after every pass,
-    so lineage stays one pass deep. Live and archive of pass ``k`` are the
-    inputs minus / plus those keys.
+    deleted from live, with ``kind`` and the ``pass`` that did it. All passes
+    read a working set (see :func:`~ebbtide.operators.archive.within_reach`)
+    whose size follows from the caps and passes, not from the tables, which are
+    read a fixed number of times. The loop state is two key sets, appended and
+    deleted, each bounded by the caps times the passes; they are checkpointed
+    to the shared checkpoint folder after every pass, so lineage stays one pass
+    deep. Live and archive of pass ``k`` are the working set minus / plus those keys.
     """
     spark = live.sparkSession
     ensure_checkpoint_dir(spark)
     key, date_col = policy.key, policy.archive_date_col
     narrow = ArchivePolicy(**{**policy.__dict__, "null_columns": {}})
-    live_n = live.select(key, policy.group, policy.time_col).persist(StorageLevel.MEMORY_AND_DISK)
-    archive_n = archive.select(key, date_col).persist(StorageLevel.MEMORY_AND_DISK)
+    live_n, archive_n = within_reach(live, archive, policy, as_of, caps, max_passes)
     state = spark.createDataFrame([], f"{key} bigint, kind string, pass int")
-    try:
-        for k in range(1, max_passes + 1):
-            deleted_keys = state.filter(F.col("kind") == "deleted").select(key)
-            appended_keys = state.filter(F.col("kind") == "appended").select(key)
-            live_k = live_n.join(F.broadcast(deleted_keys), key, "left_anti").select(*live_n.columns)
-            appended = appended_keys.select(key, run_date(as_of).alias(date_col))
-            archive_k = archive_n.unionByName(appended)
-            step = capped_pass(live_k, archive_k, narrow, as_of, caps)
-            new = step.appended.select(key, F.lit("appended").alias("kind")).unionByName(
-                step.deleted.select(key, F.lit("deleted").alias("kind"))
-            )
-            state = state.unionByName(new.withColumn("pass", F.lit(k))).checkpoint(eager=True)
-            if state.filter((F.col("pass") == k) & (F.col("kind") == "deleted")).limit(1).count() == 0:
-                break
-        return state
-    finally:
-        live_n.unpersist()
-        archive_n.unpersist()
+    for k in range(1, max_passes + 1):
+        deleted_keys = state.filter(F.col("kind") == "deleted").select(key)
+        appended_keys = state.filter(F.col("kind") == "appended").select(key)
+        live_k = live_n.join(F.broadcast(deleted_keys), key, "left_anti").select(*live_n.columns)
+        appended = appended_keys.select(key, run_date(as_of).alias(date_col))
+        archive_k = archive_n.unionByName(appended)
+        step = capped_pass(live_k, archive_k, narrow, as_of, caps)
+        new = step.appended.select(key, F.lit("appended").alias("kind")).unionByName(
+            step.deleted.select(key, F.lit("deleted").alias("kind"))
+        )
+        state = state.unionByName(new.withColumn("pass", F.lit(k))).checkpoint(eager=True)
+        if state.filter((F.col("pass") == k) & (F.col("kind") == "deleted")).limit(1).count() == 0:
+            break
+    return state
 
 
 def drain(
