@@ -35,16 +35,17 @@ def owners(parent: DataFrame, key: str, customers: Customers) -> DataFrame:
     return rows.groupBy(key).agg(F.min(CUSTOMER).alias(CUSTOMER))
 
 
+def held_split(name: str, rows: DataFrame, frames: Mapping[str, DataFrame], parents: Mapping[str, Parent], customers: Customers) -> Split:
+    """Those of some rows of the table ``name`` that are held on chosen customers, split from the rest."""
+    if name in parents:
+        table, key = parents[name]
+        return delete_by_keys(rows, owners(frames[table], key, customers), key)
+    return split_where(rows, customers(F.col(CUSTOMER)))
+
+
 def held_splits(frames: Mapping[str, DataFrame], parents: Mapping[str, Parent], customers: Customers) -> dict[str, Split]:
     """Each table's rows that are held on chosen customers, split from the rest."""
-    out = {}
-    for name, df in frames.items():
-        if name in parents:
-            table, key = parents[name]
-            out[name] = delete_by_keys(df, owners(frames[table], key, customers), key)
-        else:
-            out[name] = split_where(df, customers(F.col(CUSTOMER)))
-    return out
+    return {name: held_split(name, df, frames, parents, customers) for name, df in frames.items()}
 
 
 def held_counts(frames: Mapping[str, DataFrame], parents: Mapping[str, Parent], customers: Customers, count_col: str) -> DataFrame:

@@ -7,7 +7,7 @@ the row shaping the archive jobs use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.calendar import cutoff, date_minus_years as minus_years, older_than
@@ -277,3 +277,34 @@ def archive_lag_by_customer(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     ahead = positions(logins.select("login_id"), [F.col("login_id").asc()]).select("login_id", (F.col("position") - 1).alias("logins_ahead"))
     days = F.date_diff(limit.cast("date"), F.col("oldest_login_date").cast("date"))
     return per_customer.join(ahead, "login_id").select("customer_id", "oldest_login_date", days.alias("days_overdue"), "overdue_logins", "logins_ahead")
+
+
+def failed_attempts_before_login(spark: SparkSession, root: str) -> DataFrame:
+    """Successful logins after failed attempts, with what failed since the customer's login before: possible takeovers.
+
+    Live and archived logins count alike, and copies in an archive change nothing.
+    A failed attempt belongs to its customer's next login, found within the same
+    day or else as the first one of a later day, so a busy account's rows are
+    never ordered in one task.
+    """
+    t = tables(spark, root)
+    day = F.to_date("login_date").alias("day")
+    known = "customer_id is not null and login_date is not null"
+    login = ["login_id", "customer_id", "login_date"]
+    successes = t["logins"].select(*login).unionByName(t["login_archive"].select(*login)).filter(known).distinct()
+    attempts = t["failed_logins"].select(*login, "ip_address").unionByName(t["failed_login_archive"].select(*login, "ip_address")).filter(known).distinct()
+
+    times = successes.select("customer_id", "login_date", day).distinct().withColumn("success", F.col("login_date"))
+    events = attempts.select("*", day).unionByName(times, allowMissingColumns=True)
+    # Latest first, so that the least success so far is the next one; attempts at the very time of a login are its own.
+    same_day = F.min("success").over(Window.partitionBy("customer_id", "day").orderBy(F.desc("login_date")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    later_days = Window.partitionBy("customer_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    per_day = events.groupBy("customer_id", "day").agg(F.min("success").alias("first"))
+    later = per_day.select("customer_id", "day", F.min("first").over(later_days).alias("later"))
+
+    failures = events.withColumn("same_day", same_day).filter("success is null").join(later, ["customer_id", "day"])
+    belongs = failures.select("customer_id", F.coalesce("same_day", "later").alias("success"), "login_id", "ip_address", "login_date").filter("success is not null")
+    counts = belongs.groupBy("customer_id", "success").agg(
+        F.count_distinct("login_id").alias("failed_attempts"), F.count_distinct("ip_address").alias("ip_addresses"), F.min("login_date").alias("first_failure")
+    )
+    return successes.join(counts.withColumnRenamed("success", "login_date"), ["customer_id", "login_date"]).select(*login, "failed_attempts", "ip_addresses", "first_failure")

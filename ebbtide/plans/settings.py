@@ -74,6 +74,12 @@ PARENTS = {
     "notification_errors": Parent("notification_requests", "notification_key"),
 }
 
+# Personal data: columns that a masked copy replaces, and free text that it leaves out.
+MASKED_COLUMNS = (
+    "customer_id", "contract_identity", "key_access_value", "recipient", "ip_address", "device_id", "api_key", "token_value", "recovery_code",
+)
+EMPTIED_COLUMNS = ("request_body", "payload", "error_message")
+
 # The column each table is aged by; writers sort rows by it within each file so later age
 # filters can skip row groups by their min/max statistics.
 EXPIRY_COLUMNS = {
