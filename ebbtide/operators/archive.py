@@ -286,9 +286,11 @@ def within_reach(live: DataFrame, archive: DataFrame, policy: ArchivePolicy, as_
 
 
 def deleted_in_one_pass(live: DataFrame, archive: DataFrame, policy: ArchivePolicy, as_of, caps: PassCaps) -> DataFrame:
-    """Live rows that one capped pass deletes: found among the rows within its reach, then fetched whole."""
-    narrow = replace(policy, null_columns={})
-    deleted = capped_pass(*within_reach(live, archive, policy, as_of, caps, 1), narrow, as_of, caps).deleted.select(policy.key)
+    """Live rows that one capped pass deletes: found on a narrow, stored copy of the table, then fetched whole."""
+    folder = work_dir(live.sparkSession, "capped-pass")
+    live.select(policy.key, policy.group, policy.time_col).write.parquet(f"{folder}/live")
+    rows, known = live.sparkSession.read.parquet(f"{folder}/live"), archive.select(policy.key, policy.archive_date_col)
+    deleted = capped_pass(rows, known, replace(policy, null_columns={}), as_of, caps).deleted.select(policy.key)
     # At most max_deletes keys: a bound fixed by the cap.
     return live.join(F.broadcast(deleted), policy.key, "left_semi").select(*live.columns)
 
