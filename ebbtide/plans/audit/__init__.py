@@ -26,39 +26,43 @@ from ebbtide.sources.schemas import FAILED_LOGIN_FIELDS, SCHEMAS
 from ebbtide.sources.tables import Validated, load_validated, table_scan as scan
 
 
-def _copies(archive: DataFrame) -> DataFrame:
-    """Per login id: copies, distinct archive dates and distinct whole rows.
+def _repeated(archive: DataFrame) -> DataFrame:
+    """Whole rows of the login ids stored more than once.
 
-    Identical rows are grouped first (NULLs compare equal in grouping), so
-    each level is a partially aggregated count.
+    Only ids are shuffled to find them, so rows of other ids never leave their scan.
     """
-    rows = archive.groupBy(*archive.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return rows.groupBy("login_id").agg(
-        F.sum("_n").cast("bigint").alias("copies"),
-        F.countDistinct("archive_date").cast("bigint").alias("archive_dates"),
-        F.count(F.lit(1)).cast("bigint").alias("_distinct_rows"),
-    )
+    ids = archive.groupBy("login_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    ids = ids.select(F.col("login_id").alias("_id"))
+    return archive.join(ids, archive["login_id"].eqNullSafe(ids["_id"]), "left_semi")
 
 
 def archive_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Archived logins stored more than once: copies, archive dates and whether all copies are identical."""
-    per_id = _copies(tables(spark, root)["login_archive"])
-    return per_id.filter(F.col("copies") > 1).select(
-        "login_id", "copies", "archive_dates", (F.col("_distinct_rows") == 1).alias("identical")
+    repeated = _repeated(tables(spark, root)["login_archive"])
+    # Identical rows are grouped first (NULLs compare equal in grouping), so each level is a partially aggregated count.
+    rows = repeated.groupBy(*repeated.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return rows.groupBy("login_id").agg(
+        F.sum("_n").cast("bigint").alias("copies"),
+        F.countDistinct("archive_date").cast("bigint").alias("archive_dates"),
+        (F.count(F.lit(1)) == 1).alias("identical"),
     )
 
 
 def integrity(name: str, archive: DataFrame, live: DataFrame) -> DataFrame:
-    """One row of archive health against its live table, from one aggregate."""
-    per_id = _copies(archive).filter(F.col("login_id").isNotNull())
+    """One row of archive health against its live table; archive rows without an id are not counted."""
+    archive = archive.filter(F.col("login_id").isNotNull())
     live_ids = live.select("login_id").filter(F.col("login_id").isNotNull()).distinct().withColumn("_live", F.lit(True))
-    marked = per_id.join(live_ids, "login_id", "left")
-    return marked.agg(
+    per_id = archive.groupBy("login_id").agg(F.count(F.lit(1)).alias("copies")).join(live_ids, "login_id", "left")
+    counts = per_id.agg(
+        F.sum("copies").alias("archive_rows"),
+        F.count(F.when(F.col("_live"), 1)).alias("live_also_archived"),
+        F.count(F.when(F.col("copies") > 1, 1)).alias("repeated_ids"),
+    )
+    copies = _repeated(archive).groupBy(*archive.columns).agg((F.count(F.lit(1)) - 1).alias("_extra"))
+    both = counts.unionByName(copies.agg(F.sum("_extra").alias("identical_extra_rows")), allowMissingColumns=True)
+    return both.agg(
         F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("archive_rows"),
-        F.count(F.when(F.col("_live"), 1)).cast("bigint").alias("live_also_archived"),
-        F.count(F.when(F.col("copies") > 1, 1)).cast("bigint").alias("repeated_ids"),
-        F.coalesce(F.sum(F.col("copies") - F.col("_distinct_rows")), F.lit(0)).cast("bigint").alias("identical_extra_rows"),
+        *(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in both.columns),
     )
 
 

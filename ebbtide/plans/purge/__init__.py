@@ -11,6 +11,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ebbtide.functions.calendar import Age, cutoff, date_minus_days as minus_days, date_minus_months as minus_months
 from ebbtide.operators.purge import apply_rule, budget_order, budgeted_purge as budgeted, drop_first_rows, first_batch, label_batches, ttl_purge as ttl
@@ -205,32 +206,41 @@ def run_statement(
         return _repeat_statement(frames, target, where, max_passes)
     matched = _matching(frames, target, where)
     order = [F.col(c).asc_nulls_first() for c in table.columns]
-    labelled, _ = label_batches(matched, order, batch, NO_END if max_passes is None else max_passes, "pass", lead=table.columns[0], lead_nulls_first=True)
-    kept = table.exceptAll(labelled.drop("pass"))
-    return Split(kept=kept, removed=labelled)
+    labelled, beyond = label_batches(matched, order, batch, NO_END if max_passes is None else max_passes, "pass", lead=table.columns[0], lead_nulls_first=True)
+    kept = _matching(frames, target, f"({where}\n) IS NOT TRUE")
+    return Split(kept=kept if max_passes is None else kept.unionByName(beyond), removed=labelled)
 
 
-def _matching(frames: dict[str, DataFrame], target: str, where: str) -> DataFrame:
-    """Rows of ``target`` that meet a condition which may name any of ``frames``."""
+def _matching(frames: dict[str, DataFrame], target: str, where: str, columns: str = "*") -> DataFrame:
+    """Rows of ``target`` that meet a condition; it and ``columns`` may name any of ``frames``."""
     named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
-    condition = where.replace("{", "{{").replace("}", "}}")
-    return frames[target].sparkSession.sql(f"WITH {named} SELECT * FROM {target} WHERE {condition}", **frames)
+    columns, where = (text.replace("{", "{{").replace("}", "}}") for text in (columns, where))
+    return frames[target].sparkSession.sql(f"WITH {named} SELECT {columns} FROM {target} WHERE {where}", **frames)
 
 
 def _repeat_statement(frames: dict[str, DataFrame], target: str, where: str, max_passes: int | None) -> Split:
-    """Delete what matches, again and again, each time from what the last pass left."""
+    """Delete what matches, again and again, each time from what the last pass left.
+
+    A pass writes its rows once, those that match apart from those that do not,
+    so the condition is evaluated once a pass and no rows are compared.
+    """
     table = frames[target]
     spark = table.sparkSession
     folder, kept, done = work_dir(spark, "statement"), table, 0
-    removed = table.limit(0).withColumn("pass", F.lit(0))
+    stored = T.StructType([*table.schema.fields, T.StructField("pass", T.IntegerType()), T.StructField("_ebb_hit", T.IntegerType())])
+
+    def passes() -> DataFrame:
+        return spark.read.schema(stored).parquet(folder)
+
     while max_passes is None or done < max_passes:
-        _matching(frames | {target: kept}, target, where).withColumn("pass", F.lit(done + 1)).write.parquet(f"{folder}/removed/{done}")
-        gone = spark.read.parquet(f"{folder}/removed/{done}")
-        if gone.isEmpty():
+        done += 1
+        marked = _matching(frames | {target: kept}, target, "TRUE", f"*, CASE WHEN ({where}\n) THEN 1 ELSE 0 END AS _ebb_hit")
+        marked.write.partitionBy("_ebb_hit").parquet(f"{folder}/pass={done}")
+        this = passes().filter(F.col("pass") == done)
+        kept = this.filter(F.col("_ebb_hit") == 0).drop("pass", "_ebb_hit")
+        if this.filter(F.col("_ebb_hit") == 1).isEmpty():
             break
-        kept.exceptAll(gone.drop("pass")).write.parquet(f"{folder}/kept/{done}")
-        kept, done = spark.read.parquet(f"{folder}/kept/{done}"), done + 1
-        removed = spark.read.parquet(*(f"{folder}/removed/{i}" for i in range(done)))
+    removed = passes().filter(F.col("_ebb_hit") == 1).drop("_ebb_hit") if done else table.limit(0).withColumn("pass", F.lit(0))
     return Split(kept=kept, removed=removed)
 
 

@@ -32,3 +32,14 @@ def test_statements_name_their_table_in_any_case(spark, small_dir):
     lowest = "login_id IN (SELECT login_id FROM LOGINS ORDER BY login_id LIMIT 10)"
     removed = purge.run_statement(spark, small_dir, "logins", lowest, max_passes=2).removed
     assert removed.agg(F.max("pass")).first()[0] == 2
+
+
+def test_statements_keep_rows_whose_condition_is_unknown(spark, small_dir):
+    logins = spark.read.parquet(f"{small_dir}/logins.parquet")
+    for where in ("provider_id > 2 -- a comment", "login_id NOT IN (SELECT login_id FROM login_archive) AND provider_id > 2"):
+        for cap in (None, 1):
+            split = purge.run_statement(spark, small_dir, "logins", where, batch=50, max_passes=cap)
+            removed = split.removed.drop("pass")
+            assert removed.count() > 0 and (cap is None or removed.count() <= 50)
+            both = split.kept.unionByName(removed)
+            assert both.exceptAll(logins).isEmpty() and logins.exceptAll(both).isEmpty()

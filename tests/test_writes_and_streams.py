@@ -13,6 +13,7 @@ from ebbtide.plans.purge import run_ttl_purge_all, ttl_purge_all
 from ebbtide.sources.schemas import SCHEMAS
 from ebbtide.sources.sinks import UnsafeDestination, assert_safe_destination, committed_tables
 from ebbtide.sources.tables import SchemaMismatch, load_validated, read_declared
+from ebbtide.streaming import newest
 from ebbtide.streaming.newest import run_newest_per_group
 from ebbtide.streaming.purge import run_purge_stream
 from tests.bags import bag
@@ -117,6 +118,18 @@ def test_stream_newest_survives_restart(spark, scratch_dir):
     assert sorted((r.customer_id, r.login_id) for r in final.collect()) == [(1, 3), (2, 4), (3, 6)]
 
 
+def test_stream_reads_its_last_snapshot_and_the_changes_since(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(newest, "FOLD_EVERY", 3)
+    src, state = f"{scratch_dir}/src", f"{scratch_dir}/state"
+    # Customer 1 has its newest login in the first file, customer 2 in the last but one.
+    days = [9, 1, 2, 3, 4, 5, 6, 1]
+    _login_files(spark, src, [[(10 * i + 1, 1, D(2024, 1, d)), (10 * i + 2, 2, D(2024, 2, i + 1 if i < 7 else 1))] for i, d in enumerate(days)])
+    found = run_newest_per_group(spark, f"{src}/*", SCHEMAS["logins"], state, "customer_id", "login_date", "login_id", 1)
+    assert sorted((r.customer_id, r.login_id) for r in found.collect()) == [(1, 1), (2, 62)]
+    read = {f.split(f"{state}/")[1].rpartition("/")[0] for f in found.inputFiles()}
+    assert read == {"snapshots/before=6", "changes/batch_id=6", "changes/batch_id=7"}
+
+
 def test_purge_stream_restart_without_loss_or_repeats(spark, scratch_dir):
     schema = SCHEMAS["tokens"]
     src = f"{scratch_dir}/tokens"
