@@ -1,24 +1,24 @@
-"""Passages that occur more than once in a corpus, found by sorting sampled suffixes.
-
-This follows the difference-cover way of building suffix arrays, cut down to
-what equal strings of ``min_bytes`` need:
-
-1. Sample. A cover is a set of positions such that two equal strings contain
-   sampled positions at the same places. The classic cover takes fixed residues
-   of the position; here the text itself decides (the byte whose following
-   bytes have the smallest hash in a window), which keeps the sample to about
-   one position in 128 instead of two in three. Around each sampled position
-   lie the strings that it stands for, as a triple: what comes before, the
-   sampled bytes, what comes after.
-2. Sort the triples by name. Equal names side by side mean repeated text; a
-   sampled piece that no other has means text that occurs once.
-3. Recurse where the sampled piece is shared but the triple is not, that is at
-   the borders of repeated passages, with ever shorter stretches.
-4. Merge the suffixes that are left between samples, by the name of their first
-   ``min_bytes`` bytes, and compare neighbours.
-
-Names are 64-bit hashes, so their order is arbitrary, but equal strings stand
-together all the same. Strings never cross the end of a document.
+"""Passages that occur more than once in a corpus, found from sampled positions.
+
+Like the difference-cover way of building suffix arrays, this compares all
+texts at sampled positions first and settles what lies between them after. It
+differs in how it samples and in that no order of suffixes is built, since equal
+strings of ``min_bytes`` are all that is sought:
+
+1. Sample. Two equal strings must hold sampled positions at the same places. A
+   difference cover takes fixed residues of the position; here the text itself
+   decides (the byte whose following bytes have the smallest hash in a window),
+   which samples about one position in 128. The best fixed cover for 400 bytes
+   samples one in 17, and one sort of those positions takes more disk than the texts.
+   Each sampled position stands for the strings around it.
+2. Group by name. A name is a 64-bit hash of a stretch of text. A sampled piece
+   that no other equals marks text that occurs once; where all that surrounds it
+   is equal too, the strings around it are repeated.
+3. Repeat this with ever shorter stretches where the piece is shared but its
+   surroundings are not, that is at the borders of repeated passages, down to
+   single strings of ``min_bytes`` bytes.
+
+Strings never cross the end of a document.
 """
 
 from __future__ import annotations
