@@ -7,19 +7,26 @@ first compare it with the file's own schema, so drift fails loudly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ebbtide.sources.schemas import SCHEMAS
 
 
-#: Footers read at the same time when every file of a load is checked.
+#: Footers that one task reads when every file of a table is checked.
+FOOTERS_PER_TASK = 200
+#: Files that Spark looks at one by one, at the same time.
 FOOTERS_AT_ONCE = 16
 
 
@@ -57,21 +64,45 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
+def _declared_in(file: str, schema: T.StructType) -> T.StructType:
+    """The columns that a file must hold itself; partition columns are part of its path."""
+    from_path = {part.partition("=")[0] for part in file.split("/") if "=" in part}
+    return T.StructType([f for f in schema.fields if f.name not in from_path])
+
+
+def _doubtful(spark: SparkSession, files: list[str], schema: T.StructType) -> list[str]:
+    """Files whose footers do not show that they match ``schema``, from one job that reads many footers per task."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doubtful = []
+            for file in batch.column(0).to_pylist():
+                try:
+                    store, path = FileSystem.from_uri(file)
+                    check_schema(from_arrow_schema(pq.read_schema(path, filesystem=store)), _declared_in(file, schema))
+                except Exception:
+                    # A mismatch, or a store that only Spark can open: Spark itself looks at the file then.
+                    doubtful.append(file)
+            yield pa.RecordBatch.from_arrays([pa.array(doubtful, pa.string())], names=["file"])
+
+    names = spark.createDataFrame([(f,) for f in files], "file string").repartition(-(-len(files) // FOOTERS_PER_TASK))
+    return [r.file for r in names.mapInArrow(read, "file string").collect()]
+
+
 def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Raise :class:`SchemaMismatch` unless every file at ``path`` matches ``schema``.
 
     A folder's schema is that of one of its files, and a column that another
-    file lacks reads as NULL there. Each footer is read by a small Spark job,
-    several at a time. Partition columns are part of the path, not of the file.
+    file lacks reads as NULL there. One job reads all footers; a file that it
+    cannot clear is then read by a small job of its own, several at a time.
     """
 
     def check(file: str) -> None:
-        from_path = {part.partition("=")[0] for part in file.split("/") if "=" in part}
-        declared = T.StructType([f for f in schema.fields if f.name not in from_path])
-        check_schema(spark.read.parquet(file).schema, declared, file)
+        check_schema(spark.read.parquet(unquote(file)).schema, _declared_in(unquote(file), schema), unquote(file))
 
+    files = list(spark.read.schema(schema).parquet(path).inputFiles())
     with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        list(pool.map(check, map(unquote, spark.read.schema(schema).parquet(path).inputFiles())))
+        list(pool.map(check, _doubtful(spark, files, schema) if len(files) > 1 else files))
 
 
 @dataclass(frozen=True)
@@ -80,8 +111,9 @@ class Tables:
 
     A table's location is ``pattern`` filled with the root and the name,
     unless ``locations`` names it explicitly (for example an archive kept
-    elsewhere as a folder partitioned by archive date). With ``whole``, a
-    table that stores columns beyond the declared ones is refused.
+    elsewhere as a folder partitioned by archive date). With ``whole``, for
+    jobs that rewrite tables, a table is refused if it stores columns beyond
+    the declared ones or if any of its files lacks a declared one.
     """
 
     spark: SparkSession
@@ -106,6 +138,7 @@ class Tables:
             extra = [c for c in self.spark.read.parquet(self.path(name)).columns if c not in df.columns]
             if extra:
                 raise SchemaMismatch(f"{self.path(name)}: undeclared columns {extra} would be lost")
+            check_files(self.spark, self.path(name), schema)
         return df
 
     def __getitem__(self, name: str) -> DataFrame:

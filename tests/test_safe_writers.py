@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbtide.plans import archive, nightly, notify, purge
-from ebbtide.sources import Tables
+from ebbtide.sources import Tables, tables as sources
 from ebbtide.sources.schemas import SCHEMAS
 from ebbtide.sources.sinks import UnsafeDestination, overlaps
 from ebbtide.sources.tables import SchemaMismatch, load_validated
@@ -99,6 +99,24 @@ def test_load_checks_every_file(spark, small_dir, scratch_dir):
             load_validated(spark, folder, schema, "login_id")
 
 
+def test_one_bad_file_among_good_ones_stops_a_writer(spark, small_dir, scratch_dir):
+    good = spark.read.parquet(f"{small_dir}/tokens.parquet")
+    good.repartition(3).write.parquet(f"{scratch_dir}/tokens.parquet")
+    good.limit(5).drop("status_id").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/tokens.parquet")
+    with pytest.raises(SchemaMismatch, match="status_id"):
+        purge.run_purge(spark, scratch_dir, "tokens", f"{scratch_dir}/out")
+    assert not os.path.exists(f"{scratch_dir}/out")
+
+
+def test_one_job_clears_all_good_files(spark, small_dir, scratch_dir):
+    spark.read.parquet(f"{small_dir}/login_archive.parquet").write.partitionBy("archive_date").parquet(f"{scratch_dir}/a b")
+    parts = spark.read.parquet(f"{scratch_dir}/a b").inputFiles()
+    assert len(parts) > 1 and sources._doubtful(spark, list(parts), SCHEMAS["login_archive"]) == []
+    for name, schema in SCHEMAS.items():
+        files = list(spark.read.parquet(f"{small_dir}/{name}.parquet").inputFiles())
+        assert sources._doubtful(spark, [*files, "unknown://store/file"], schema) == ["unknown://store/file"], name
+
+
 def test_nightly_run_keeps_its_instant_inputs_and_columns(spark, small_dir, mid_dir, scratch_dir):
     run = f"{scratch_dir}/run"
     nightly.run_nightly(spark, small_dir, run, "2026-06-30 03:00:00", stop_after=0)
